@@ -1,0 +1,4 @@
+"""DuckDB SQL stating what some jobs return, over the landed tables registered
+as views under their names.  Tests compare each job with its statement."""
+
+REFERENCE_SQL: dict[str, str] = {}
