@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera.params import PRICE_HISTORY_ASSET, RESEARCH_MONTH, RESEARCH_START, RESEARCH_VENUE
+from tessera.plans import audit, fundamentals, quality, research
 from tessera.warehouse import Warehouse
 
 
@@ -91,3 +93,245 @@ def monthly_beta(spark: SparkSession, root: str) -> DataFrame:
 def panel_build(spark: SparkSession, root: str) -> DataFrame:
     """The 24-column monthly research panel."""
     return _wh(spark, root).panel
+
+
+# -- quality ----------------------------------------------------------------
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality scores per instrument and dimension."""
+    return _wh(spark, root).quality_scores
+
+
+def quality_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Distribution of quality scores per dimension."""
+    return quality.quality_summary(_wh(spark, root).quality_scores)
+
+
+# -- audit --------------------------------------------------------------------
+def _stored_tables(w: Warehouse) -> dict[str, DataFrame]:
+    return {
+        "universe": w.dim_asset,
+        "price_history_ingest": w.raw_prices,
+        "split_ingest": w.raw_splits,
+        "dividend_ingest": w.raw_dividends,
+        "financials_load": w.financials,
+        "earnings_load": w.earnings,
+        "shares_outstanding_load": w.shares_outstanding,
+        "insider_load": w.insiders,
+        "etf_holdings_load": w.etf_holdings,
+        "fx_ingest": w.raw_fx,
+        "macro_ingest": w.macro,
+        "factor_ingest": w.factors,
+        "clean_prices": w.clean_prices,
+        "clean_fx": w.clean_fx,
+        "trading_calendar": w.trading_calendar,
+        "panel_build": w.panel,
+        "quality_scores": w.quality_scores,
+        "download_log": w.landed.download_log,
+    }
+
+
+def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Row count of every stored table of the build."""
+    return audit.table_row_counts(_stored_tables(_wh(spark, root)))
+
+
+def universe_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Instrument counts overall, per class and for the largest venues."""
+    return audit.universe_summary(_wh(spark, root).dim_asset)
+
+
+def audit_raw_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Audit of the raw price table."""
+    w = _wh(spark, root)
+    return audit.audit_raw_prices(w.raw_prices, w.dim_asset)
+
+
+def audit_flag_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Flag counts of the cleaned prices."""
+    w = _wh(spark, root)
+    return audit.audit_flag_counts(w.clean_prices, w.dim_asset)
+
+
+def audit_corporate_actions(spark: SparkSession, root: str) -> DataFrame:
+    """Audit of splits and dividends."""
+    w = _wh(spark, root)
+    return audit.audit_corporate_actions(w.raw_splits, w.raw_dividends, w.dim_asset)
+
+
+def audit_load_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Download outcomes per data type."""
+    return audit.audit_load_coverage(_wh(spark, root).landed.download_log)
+
+
+def audit_fx_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """FX coverage per currency pair."""
+    return audit.audit_fx_coverage(_wh(spark, root).raw_fx)
+
+
+def audit_missing_fx(spark: SparkSession, root: str) -> DataFrame:
+    """Instrument currencies without an FX series."""
+    w = _wh(spark, root)
+    return audit.audit_missing_fx(w.dim_asset, w.raw_fx)
+
+
+def audit_factor_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Factor coverage per region, model and frequency."""
+    return audit.audit_factor_coverage(_wh(spark, root).factors)
+
+
+def audit_panel(spark: SparkSession, root: str) -> DataFrame:
+    """Audit of the monthly panel."""
+    return audit.audit_panel(_wh(spark, root).panel)
+
+
+def audit_verdict(spark: SparkSession, root: str) -> DataFrame:
+    """Pass/fail verdict over the critical audit checks."""
+    w = _wh(spark, root)
+    return audit.audit_verdict(
+        audit.audit_raw_prices(w.raw_prices, w.dim_asset),
+        audit.audit_corporate_actions(w.raw_splits, w.raw_dividends, w.dim_asset),
+        audit.audit_missing_fx(w.dim_asset, w.raw_fx),
+    )
+
+
+# -- research -----------------------------------------------------------------
+def price_history(spark: SparkSession, root: str) -> DataFrame:
+    """One instrument's daily bars from a start date."""
+    return research.price_history(_wh(spark, root).raw_prices, PRICE_HISTORY_ASSET, RESEARCH_START)
+
+
+def panel_slice(spark: SparkSession, root: str) -> DataFrame:
+    """One venue's panel rows under the research filters."""
+    return research.panel_slice(_wh(spark, root).panel, RESEARCH_VENUE, RESEARCH_START)
+
+
+def cross_section_top(spark: SparkSession, root: str) -> DataFrame:
+    """Top five returns of one venue in one month."""
+    w = _wh(spark, root)
+    return research.cross_section_top(w.panel, w.dim_asset, RESEARCH_VENUE, RESEARCH_MONTH)
+
+
+def factor_pivot(spark: SparkSession, root: str) -> DataFrame:
+    """Wide daily US three-factor table."""
+    return research.factor_pivot(_wh(spark, root).factors, "FF3", "US", "daily", RESEARCH_START)
+
+
+def corporate_action_history(spark: SparkSession, root: str) -> DataFrame:
+    """Split history and recent dividends per instrument."""
+    w = _wh(spark, root)
+    return research.corporate_action_history(w.raw_splits, w.raw_dividends, w.dim_asset, RESEARCH_START)
+
+
+def exchange_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Venues ranked by raw price observations."""
+    w = _wh(spark, root)
+    return research.exchange_ranking(w.raw_prices, w.dim_asset, w.dim_exchange)
+
+
+def universe_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Instruments with prices per year and region group."""
+    w = _wh(spark, root)
+    return research.universe_growth(w.raw_prices, w.dim_asset, w.dim_exchange)
+
+
+def survivorship(spark: SparkSession, root: str) -> DataFrame:
+    """Active and delisted counts and the delisted share."""
+    return research.survivorship(_wh(spark, root).dim_asset)
+
+
+def exit_years(spark: SparkSession, root: str) -> DataFrame:
+    """Instruments per year of last raw price."""
+    return research.exit_years(_wh(spark, root).raw_prices)
+
+
+def history_depth(spark: SparkSession, root: str) -> DataFrame:
+    """Histograms of history depth per instrument."""
+    return research.history_depth(_wh(spark, root).raw_prices)
+
+
+def monthly_breadth(spark: SparkSession, root: str) -> DataFrame:
+    """Cross-sectional breadth per month and venue."""
+    return research.monthly_breadth(_wh(spark, root).panel)
+
+
+def return_moments(spark: SparkSession, root: str) -> DataFrame:
+    """Moments of the monthly return distribution."""
+    return research.return_moments(_wh(spark, root).panel)
+
+
+def return_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Density histogram of monthly returns."""
+    return research.return_histogram(_wh(spark, root).panel)
+
+
+def return_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Sorted returns at evenly spaced ranks with normal quantiles."""
+    return research.return_quantiles(_wh(spark, root).panel)
+
+
+def currency_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Currencies with the most instruments."""
+    return research.currency_ranking(_wh(spark, root).dim_asset)
+
+
+def approx_monthly_breadth(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct instruments per venue and month."""
+    w = _wh(spark, root)
+    return research.approx_monthly_breadth(w.raw_prices, w.dim_asset)
+
+
+def approx_return_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate per-month return quantiles."""
+    return research.approx_return_quantiles(_wh(spark, root).panel)
+
+
+def outlier_sensitivity(spark: SparkSession, root: str) -> DataFrame:
+    """Per-month outlier flags and means with and without them."""
+    return research.outlier_sensitivity(_wh(spark, root).panel)
+
+
+# -- fundamentals, macro, provenance ----------------------------------------
+def financials_load(spark: SparkSession, root: str) -> DataFrame:
+    """Statement line items as first reported."""
+    return _wh(spark, root).financials
+
+
+def earnings_load(spark: SparkSession, root: str) -> DataFrame:
+    """Earnings history per report date."""
+    return _wh(spark, root).earnings
+
+
+def shares_outstanding_load(spark: SparkSession, root: str) -> DataFrame:
+    """Shares outstanding history."""
+    return _wh(spark, root).shares_outstanding
+
+
+def insider_load(spark: SparkSession, root: str) -> DataFrame:
+    """Insider transactions from the latest payloads."""
+    return _wh(spark, root).insiders
+
+
+def etf_holdings_load(spark: SparkSession, root: str) -> DataFrame:
+    """ETF holdings from the latest payloads."""
+    return _wh(spark, root).etf_holdings
+
+
+def profile_flatten(spark: SparkSession, root: str) -> DataFrame:
+    """Wide profile row per instrument."""
+    return fundamentals.profile_flatten(_wh(spark, root).landed.fundamentals)
+
+
+def index_membership_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Membership intervals from holdings snapshots."""
+    return fundamentals.index_membership_as_of(_wh(spark, root).landed.fundamentals)
+
+
+def macro_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Long macro-indicator rows."""
+    return _wh(spark, root).macro
+
+
+def vintage_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Provenance manifest of landed payloads."""
+    lnd = _wh(spark, root).landed
+    return fundamentals.vintage_manifest(lnd.fundamentals, lnd.macro_series)

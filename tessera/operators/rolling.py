@@ -42,8 +42,12 @@ def trailing_sums(
     """
     tag = f"_b{size}"
     blk, off = f"{tag}_blk", f"{tag}_off"
-    out = df.withColumn(blk, F.floor(F.col(index) / F.lit(size))).withColumn(
-        off, F.col(index) % F.lit(size)
+    base = df.columns
+    out = df.select(
+        *base,
+        F.floor(F.col(index) / F.lit(size)).alias(blk),
+        (F.col(index) % F.lit(size)).alias(off),
+        *[F.coalesce(e.cast("double"), F.lit(0.0)).alias(f"{tag}_{n}_val") for n, e in exprs.items()],
     )
     w_pre = (
         Window.partitionBy(part, blk)
@@ -56,18 +60,17 @@ def trailing_sums(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     w_lag = Window.partitionBy(part).orderBy(F.col(index))
-    for name, expr in exprs.items():
-        out = out.withColumn(f"{tag}_{name}_val", F.coalesce(expr.cast("double"), F.lit(0.0)))
-    for name in exprs:
-        v = F.col(f"{tag}_{name}_val")
-        out = out.withColumn(f"{tag}_{name}_pre", F.sum(v).over(w_pre))
-        out = out.withColumn(f"{tag}_{name}_suf", F.sum(v).over(w_suf))
-    for name in exprs:
-        prev = F.lag(F.col(f"{tag}_{name}_suf"), size - 1).over(w_lag)
+    out = out.select(
+        *base, off,
+        *[F.sum(F.col(f"{tag}_{n}_val")).over(w_pre).alias(f"{tag}_{n}_pre") for n in exprs],
+        *[F.sum(F.col(f"{tag}_{n}_val")).over(w_suf).alias(f"{tag}_{n}_suf") for n in exprs],
+    )
+    totals = []
+    for n in exprs:
+        prev = F.lag(F.col(f"{tag}_{n}_suf"), size - 1).over(w_lag)
         carried = F.when(F.col(off) < F.lit(size - 1), prev)
-        out = out.withColumn(name, F.col(f"{tag}_{name}_pre") + F.coalesce(carried, F.lit(0.0)))
-    drop = [blk, off] + [f"{tag}_{n}_{s}" for n in exprs for s in ("val", "pre", "suf")]
-    return out.drop(*drop)
+        totals.append((F.col(f"{tag}_{n}_pre") + F.coalesce(carried, F.lit(0.0))).alias(n))
+    return out.select(*base, *totals)
 
 
 def frame_rows(size: int, index: str = "_rn") -> Column:

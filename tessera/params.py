@@ -26,6 +26,15 @@ class PanelSettings:
 
 DEFAULT_SETTINGS = PanelSettings()
 
+# Reference date of the quality scores: scores never read the wall clock.
+DEFAULT_AS_OF = _dt.date(2026, 1, 10)
+
+# Parameters of the example research queries.
+RESEARCH_VENUE = "USX"
+RESEARCH_START = _dt.date(2020, 1, 1)
+RESEARCH_MONTH = _dt.date(2024, 12, 1)
+PRICE_HISTORY_ASSET = "USX:BRDMX:etf"
+
 # Venue codes the symbol-list job never processes.
 UNIVERSE_SKIP_VENUES = ("FOREX", "CC", "COMM", "BOND", "MONEY")
 

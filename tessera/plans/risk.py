@@ -51,14 +51,14 @@ def daily_betas(
     mk = F.broadcast(market.select("region", "date", "rf", "r3_mkt", "sigma_m"))
     j = rows.join(mk, ["region", "date"])
     per_asset = Window.partitionBy("asset_id")
-    j = j.withColumn("_n_rows", F.count(F.lit(1)).over(per_asset)).filter(F.col("_n_rows") >= s.vol_min)
-    j = add_row_index(j, "asset_id", "date")
+    j = j.select("*", F.count(F.lit(1)).over(per_asset).alias("_n_rows")).filter(F.col("_n_rows") >= s.vol_min)
+    j = add_row_index(j.drop("_n_rows"), "asset_id", "date")
     w = Window.partitionBy("asset_id").orderBy("_rn")
     lr = F.log1p(F.col("daily_return"))
-    j = j.withColumn("_lr", lr)
-    j = j.withColumn(
-        "_r3",
-        F.when(F.col("_rn") >= 2, F.col("_lr") + F.lag("_lr", 1).over(w) + F.lag("_lr", 2).over(w)),
+    j = j.select("*", lr.alias("_lr"))
+    j = j.select(
+        "*",
+        F.when(F.col("_rn") >= 2, F.col("_lr") + F.lag("_lr", 1).over(w) + F.lag("_lr", 2).over(w)).alias("_r3"),
     )
     x = F.col("daily_return") - F.col("rf")
     x_ok = x.isNotNull()
@@ -98,9 +98,12 @@ def daily_betas(
         n_3day.alias("n_3day"),
     )
     beta_ts = F.try_divide(F.col("rho_im") * F.col("sigma_i"), F.col("sigma_m"))
-    out = out.withColumn("beta_local_ts", beta_ts).withColumn(
-        "beta_local",
-        F.lit(s.shrink_weight) * F.col("beta_local_ts") + F.lit((1 - s.shrink_weight) * s.shrink_prior),
+    out = out.select("*", beta_ts.alias("beta_local_ts"))
+    out = out.select(
+        "*",
+        (F.lit(s.shrink_weight) * F.col("beta_local_ts") + F.lit((1 - s.shrink_weight) * s.shrink_prior)).alias(
+            "beta_local"
+        ),
     )
     return out.select(*DAILY_BETA_COLUMNS)
 

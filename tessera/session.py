@@ -11,7 +11,12 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str | None = None, shuffle_partitions: int | None = None, app_name: str = "tessera") -> SparkSession:
+def build_session(
+    master: str | None = None,
+    shuffle_partitions: int | None = None,
+    app_name: str = "tessera",
+    driver_memory: str = "8g",
+) -> SparkSession:
     b = SparkSession.builder.appName(app_name)
     if master:
         b = b.master(master)
@@ -23,9 +28,34 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        "spark.driver.memory": driver_memory,
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     for k, v in conf.items():
         b = b.config(k, v)
     return b.getOrCreate()
+
+
+def checkpoint_dir(spark: SparkSession) -> str | None:
+    """The shared folder for reliable checkpoints, from the session's settings.
+
+    Uses the context's checkpoint directory, else ``spark.checkpoint.dir``.  Only
+    when neither is set and Spark runs in local mode is a fresh private folder
+    created, since a machine-local folder is not reachable from a cluster.
+    Returns None when no usable folder exists.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    conf = spark.conf.get("spark.checkpoint.dir", None)
+    if conf:
+        sc.setCheckpointDir(conf)
+        return sc.getCheckpointDir()
+    if sc.master.startswith("local"):
+        import tempfile
+
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tessera-checkpoint-"))
+        return sc.getCheckpointDir()
+    return None

@@ -9,25 +9,42 @@ reuses the common exchanges.  Nothing runs until an action is called.
 
 from __future__ import annotations
 
+import datetime as _dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.params import DEFAULT_SETTINGS, PanelSettings
+from tessera.params import DEFAULT_AS_OF, DEFAULT_SETTINGS, PanelSettings
 from tessera.plans import clean as clean_plan
 from tessera.plans import factors as factor_plan
-from tessera.plans import ingest, panel, returns, risk, universe
+from tessera.plans import fundamentals, ingest, macro, panel, returns, risk, universe
+from tessera.session import checkpoint_dir
 from tessera.sources.landed import Landed
 
 
 class Warehouse:
     """Derived tables over the landed inputs at ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, settings: PanelSettings = DEFAULT_SETTINGS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        settings: PanelSettings = DEFAULT_SETTINGS,
+        as_of: _dt.date = DEFAULT_AS_OF,
+        materialize: bool = True,
+    ):
         self.spark = spark
+        self.as_of = as_of
         self.root = root
         self.settings = settings
         self.landed = Landed(spark, root)
+        self.materialize = materialize and checkpoint_dir(spark) is not None
+
+    def _stored(self, df: DataFrame) -> DataFrame:
+        """A table later stages read many times: written once to the checkpoint
+        folder, so downstream plans start from it instead of re-planning (and
+        possibly re-running) its whole lineage."""
+        return df.checkpoint(eager=True) if self.materialize else df
 
     # -- dimensions -------------------------------------------------------
     @cached_property
@@ -40,7 +57,7 @@ class Warehouse:
 
     @cached_property
     def dim_asset(self) -> DataFrame:
-        return self.universe_built.unionByName(self.universe_special)
+        return self._stored(self.universe_built.unionByName(self.universe_special))
 
     @cached_property
     def dim_exchange(self) -> DataFrame:
@@ -49,7 +66,7 @@ class Warehouse:
     # -- raw facts --------------------------------------------------------
     @cached_property
     def raw_prices(self) -> DataFrame:
-        return ingest.price_history_ingest(self.landed.bars, self.settings)
+        return self._stored(ingest.price_history_ingest(self.landed.bars, self.settings))
 
     @cached_property
     def raw_splits(self) -> DataFrame:
@@ -65,16 +82,16 @@ class Warehouse:
 
     @cached_property
     def raw_fx(self) -> DataFrame:
-        return ingest.fx_ingest(self.landed.fx_quotes, self.fx_currencies, self.settings)
+        return self._stored(ingest.fx_ingest(self.landed.fx_quotes, self.fx_currencies, self.settings))
 
     @cached_property
     def factors(self) -> DataFrame:
-        return factor_plan.factor_ingest(self.landed.factor_files)
+        return self._stored(factor_plan.factor_ingest(self.landed.factor_files))
 
     # -- cleaned ----------------------------------------------------------
     @cached_property
     def clean_prices(self) -> DataFrame:
-        return clean_plan.clean_prices(self.raw_prices, self.dim_asset, self.settings)
+        return self._stored(clean_plan.clean_prices(self.raw_prices, self.dim_asset, self.settings))
 
     @cached_property
     def clean_fx(self) -> DataFrame:
@@ -82,7 +99,7 @@ class Warehouse:
 
     @cached_property
     def trading_calendar(self) -> DataFrame:
-        return clean_plan.trading_calendar(self.raw_prices, self.dim_asset)
+        return self._stored(clean_plan.trading_calendar(self.raw_prices, self.dim_asset))
 
     # -- returns, risk, panel ---------------------------------------------
     @cached_property
@@ -92,12 +109,12 @@ class Warehouse:
     @cached_property
     def market(self) -> DataFrame:
         s = self.settings
-        return factor_plan.market_series(self.factors, self.landed.venues, s.vol_window, s.vol_min)
+        return self._stored(factor_plan.market_series(self.factors, self.landed.venues, s.vol_window, s.vol_min))
 
     @cached_property
     def daily_betas(self) -> DataFrame:
         regions = risk.instrument_regions(self.dim_asset, self.landed.venues)
-        return risk.daily_betas(self.clean_prices, regions, self.market, self.settings)
+        return self._stored(risk.daily_betas(self.clean_prices, regions, self.market, self.settings))
 
     @cached_property
     def monthly_betas(self) -> DataFrame:
@@ -109,6 +126,40 @@ class Warehouse:
 
     @cached_property
     def panel(self) -> DataFrame:
-        return panel.panel_build(
-            self.monthly_returns, self.monthly_betas, self.rf_monthly, self.landed.venues, self.settings
+        return self._stored(
+            panel.panel_build(
+                self.monthly_returns, self.monthly_betas, self.rf_monthly, self.landed.venues, self.settings
+            )
         )
+
+    # -- quality ------------------------------------------------------------
+    @cached_property
+    def quality_scores(self) -> DataFrame:
+        from tessera.plans import quality
+
+        return quality.quality_scores(self.clean_prices, self.dim_asset, self.trading_calendar, self.as_of)
+
+    # -- fundamentals and macro ----------------------------------------------
+    @cached_property
+    def financials(self) -> DataFrame:
+        return fundamentals.financials_load(self.landed.fundamentals)
+
+    @cached_property
+    def earnings(self) -> DataFrame:
+        return fundamentals.earnings_load(self.landed.fundamentals)
+
+    @cached_property
+    def shares_outstanding(self) -> DataFrame:
+        return fundamentals.shares_outstanding_load(self.landed.fundamentals)
+
+    @cached_property
+    def insiders(self) -> DataFrame:
+        return fundamentals.insider_load(self.landed.fundamentals)
+
+    @cached_property
+    def etf_holdings(self) -> DataFrame:
+        return fundamentals.etf_holdings_load(self.landed.fundamentals)
+
+    @cached_property
+    def macro(self) -> DataFrame:
+        return macro.macro_ingest(self.landed.macro_series, self.landed.venues)
