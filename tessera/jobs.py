@@ -8,9 +8,11 @@ These are the entry points a scheduler or notebook calls; the logic lives in
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.params import PRICE_HISTORY_ASSET, RESEARCH_MONTH, RESEARCH_START, RESEARCH_VENUE
-from tessera.plans import audit, fundamentals, quality, research
+from tessera.plans import audit, fundamentals, gates, identity, ingest, pit, quality, refresh, research, risk, screens, worklists
+from tessera.streaming import loads
 from tessera.warehouse import Warehouse
 
 
@@ -335,3 +337,178 @@ def vintage_manifest(spark: SparkSession, root: str) -> DataFrame:
     """Provenance manifest of landed payloads."""
     lnd = _wh(spark, root).landed
     return fundamentals.vintage_manifest(lnd.fundamentals, lnd.macro_series)
+
+
+# -- ingest variants ----------------------------------------------------------
+def price_revision_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Last-write-wins bars with landing counts and a revision flag."""
+    return ingest.price_revision_upsert(_wh(spark, root).landed.bars)
+
+
+def price_bulk_update(spark: SparkSession, root: str) -> DataFrame:
+    """Bars added to the raw price table from the end-of-day bulk files."""
+    w = _wh(spark, root)
+    return ingest.price_bulk_update(w.landed.bulk_quotes, w.dim_asset, w.landed.venues, w.raw_prices)
+
+
+def ingest_worklist(spark: SparkSession, root: str) -> DataFrame:
+    """Instruments still to download per data type."""
+    w = _wh(spark, root)
+    return worklists.ingest_worklist(w.dim_asset, w.landed.venues, w.landed.download_log)
+
+
+def action_worklist(spark: SparkSession, root: str) -> DataFrame:
+    """Instruments whose splits or dividends are still to download."""
+    w = _wh(spark, root)
+    return worklists.action_worklist(w.dim_asset, w.landed.venues, w.landed.download_log)
+
+
+def purge_exchanges(spark: SparkSession, root: str) -> DataFrame:
+    """Rows to remove per blacklisted venue."""
+    w = _wh(spark, root)
+    return worklists.purge_exchanges(w.raw_prices, w.dim_asset, w.landed.venues, w.landed.download_log)
+
+
+# -- point in time -------------------------------------------------------------
+def pit_total_return(spark: SparkSession, root: str) -> DataFrame:
+    """Point-in-time daily total returns and index."""
+    return _wh(spark, root).pit.select(*pit.PIT_COLUMNS)
+
+
+def vendor_return_check(spark: SparkSession, root: str) -> DataFrame:
+    """Agreement of point-in-time and vendor-adjusted returns."""
+    w = _wh(spark, root)
+    return pit.vendor_return_check(w.pit, w.clean_prices)
+
+
+def monthly_compounded(spark: SparkSession, root: str) -> DataFrame:
+    """Compounded monthly returns with month-end FX."""
+    w = _wh(spark, root)
+    return pit.monthly_compounded(w.pit, w.dim_asset, w.clean_fx)
+
+
+def fx_consistency(spark: SparkSession, root: str) -> DataFrame:
+    """Direct x inverse USD quote residuals."""
+    return pit.fx_consistency(_wh(spark, root).landed.fx_quotes)
+
+
+def lagged_market_cap(spark: SparkSession, root: str) -> DataFrame:
+    """Beginning-of-month market value per instrument-month."""
+    return _wh(spark, root).mktcap
+
+
+def liquidity_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly liquidity per instrument."""
+    w = _wh(spark, root)
+    return pit.liquidity_flags(w.clean_prices, w.shares_outstanding)
+
+
+def fundamentals_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Statement figures public before each panel month."""
+    return _wh(spark, root).fundamentals_as_of
+
+
+def delisting_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Delisting returns on each delisted instrument's final month."""
+    w = _wh(spark, root)
+    return pit.delisting_returns(w.panel, w.landed.delistings)
+
+
+def global_beta(spark: SparkSession, root: str) -> DataFrame:
+    """Month-end beta against the Global market."""
+    w = _wh(spark, root)
+    regions = risk.instrument_regions(w.dim_asset, w.landed.venues, region_override="Global")
+    daily = risk.daily_betas(w.clean_prices, regions, w.market, w.settings)
+    m = risk.monthly_beta(daily)
+    return m.select("asset_id", "month", F.col("beta_local").alias("beta_global"))
+
+
+# -- screens, identity, gates ---------------------------------------------------
+def static_screen(spark: SparkSession, root: str) -> DataFrame:
+    """Common-equity classification by type and name tokens."""
+    return screens.static_screen(_wh(spark, root).dim_asset)
+
+
+def dynamic_screens(spark: SparkSession, root: str) -> DataFrame:
+    """Bitmask screens of daily returns."""
+    return screens.dynamic_screens(_wh(spark, root).clean_prices)
+
+
+def listing_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """Listing intervals split at long gaps."""
+    return identity.listing_intervals(_wh(spark, root).raw_prices)
+
+
+def entity_resolution(spark: SparkSession, root: str) -> DataFrame:
+    """Permanent security entities over listing intervals."""
+    return _wh(spark, root).entities
+
+
+def primary_listing(spark: SparkSession, root: str) -> DataFrame:
+    """Primary line and company grouping per instrument."""
+    w = _wh(spark, root)
+    return identity.primary_listing(w.entities, w.dim_asset, w.landed.venues, w.raw_prices)
+
+
+def integrity_gate(spark: SparkSession, root: str) -> DataFrame:
+    """Structural integrity checks over the built tables."""
+    w = _wh(spark, root)
+    return gates.integrity_gate(w.raw_prices, w.dim_asset, w.raw_splits, w.raw_dividends, w.panel, w.raw_fx)
+
+
+def coverage_gate(spark: SparkSession, root: str) -> DataFrame:
+    """Per-instrument coverage against a weekday calendar."""
+    return gates.coverage_gate(_wh(spark, root).clean_prices)
+
+
+def factor_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """Lag correlations and the anchor check of the market factor."""
+    w = _wh(spark, root)
+    return gates.factor_alignment(w.panel, w.factors)
+
+
+def factor_reconstruction(spark: SparkSession, root: str) -> DataFrame:
+    """Own market, size and value factors against the published ones."""
+    w = _wh(spark, root)
+    fa = w.fundamentals_as_of.filter(
+        (F.col("statement_type") == "Balance_Sheet") & (F.col("line_item") == "totalStockholderEquity")
+    )
+    book = fa.groupBy("asset_id", "month").agg(
+        F.max_by("value", F.struct("report_date", F.col("period_type") == "quarterly")).alias("book_equity")
+    )
+    return gates.factor_reconstruction(w.panel, w.mktcap, book, w.factors)
+
+
+def placeholder_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of repeated prices or zero volume."""
+    return gates.placeholder_runs(_wh(spark, root).raw_prices)
+
+
+# -- streams, refresh and the full load ------------------------------------------
+def bars_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """The raw price table built by streaming the landed bars."""
+    table, _ = loads.bars_stream_ingest(spark, root)
+    return table
+
+
+def bulk_quotes_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Bulk-quote rows appended by the streaming daily update."""
+    w = _wh(spark, root)
+    table, _ = loads.bulk_quotes_stream(spark, root, w.dim_asset, w.landed.venues, w.raw_prices)
+    return table
+
+
+def load_status_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Running download status per instrument and data type."""
+    table, _ = loads.load_status_stream(spark, root)
+    return table
+
+
+def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The panel after applying the bulk update, recomputed only for instruments with new bars."""
+    return refresh.daily_refresh(_wh(spark, root))
+
+
+def download_smart(spark: SparkSession, root: str) -> DataFrame:
+    """Run the full load into a fresh store and report rows per written table."""
+    return refresh.download_smart(_wh(spark, root))

@@ -265,7 +265,8 @@ def return_quantiles(panel: DataFrame, points: int = 2000) -> DataFrame:
     n, mu, sd = (stats.select(c).scalar() for c in ("n", "mu", "sd"))
     ranges, buckets = rank_ranges(r, "value")
     idx = panel.sparkSession.range(points).select(F.col("id").cast("int").alias("i")).filter(n > 0)
-    targets = targets.select("i", F.floor((F.col("i").cast("long") * (n - 1)) / F.lit(points - 1)).cast("long").alias("rank"))
+    num = F.col("i").cast("long") * (n - 1)
+    targets = idx.select("i", ((num - num % F.lit(points - 1)) / F.lit(points - 1)).cast("long").alias("rank"))
     v = values_at_ranks(ranges, buckets, targets, "rank", "sample_value")
     p = (F.col("rank") + F.lit(0.5)) / n
     return v.select("i", "rank", "sample_value", (mu + sd * norm_ppf(p)).alias("normal_quantile"))

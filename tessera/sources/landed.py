@@ -96,7 +96,10 @@ def stream_landed(spark: SparkSession, root: str, name: str, max_files: int | No
     reader = spark.readStream.schema(LANDED_SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(landed_path(root, name))
+    # A glob (matching exactly the landed file or folder) makes the file
+    # source list it as data rather than treat it as a partition base folder.
+    path = landed_path(root, name)
+    return reader.parquet(path[:-1] + "[" + path[-1] + "]")
 
 
 class Landed:

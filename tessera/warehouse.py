@@ -40,6 +40,15 @@ class Warehouse:
         self.landed = Landed(spark, root)
         self.materialize = materialize and checkpoint_dir(spark) is not None
 
+    def with_raw_prices(self, raw_prices: DataFrame) -> "Warehouse":
+        """A warehouse over the same inputs whose raw price table is replaced."""
+        child = Warehouse(self.spark, self.root, self.settings, self.as_of, self.materialize)
+        for shared in ("universe_built", "universe_special", "dim_asset", "factors", "raw_fx", "market"):
+            if shared in self.__dict__:
+                child.__dict__[shared] = self.__dict__[shared]
+        child.__dict__["raw_prices"] = raw_prices
+        return child
+
     def _stored(self, df: DataFrame) -> DataFrame:
         """A table later stages read many times: written once to the checkpoint
         folder, so downstream plans start from it instead of re-planning (and
@@ -163,3 +172,29 @@ class Warehouse:
     @cached_property
     def macro(self) -> DataFrame:
         return macro.macro_ingest(self.landed.macro_series, self.landed.venues)
+
+    # -- point in time and identity ---------------------------------------------
+    @cached_property
+    def pit(self) -> DataFrame:
+        from tessera.plans import pit
+
+        return self._stored(pit.pit_total_return(self.raw_prices, self.raw_splits, self.raw_dividends))
+
+    @cached_property
+    def mktcap(self) -> DataFrame:
+        from tessera.plans import pit
+
+        return pit.lagged_market_cap(self.clean_prices, self.shares_outstanding)
+
+    @cached_property
+    def fundamentals_as_of(self) -> DataFrame:
+        from tessera.plans import pit
+
+        return pit.fundamentals_as_of(self.panel, self.financials)
+
+    @cached_property
+    def entities(self) -> DataFrame:
+        from tessera.plans import identity
+
+        iv = identity.listing_intervals(self.raw_prices)
+        return identity.entity_resolution(identity.interval_isins(iv, self.landed.listings, self.dim_asset))
