@@ -84,17 +84,22 @@ dim_asset AS (SELECT * FROM universe_build UNION ALL SELECT * FROM universe_spec
 """
 
 RAW_PRICES_CTE = """
+raw_nan AS (
+  SELECT asset_id, date,
+    CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
+    CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
+    CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
+    CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
+    CASE WHEN isnan(adjusted_close) THEN NULL ELSE adjusted_close END AS adjusted_close,
+    volume, landed_at, batch_id
+  FROM bars WHERE date BETWEEN DATE '1985-01-01' AND DATE '2025-12-31'
+),
 raw_prices AS (
   SELECT asset_id, date, open, high, low, close, adjusted_close, volume FROM (
-    SELECT asset_id, date,
-      CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
-      CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
-      CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
-      CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
-      CASE WHEN isnan(adjusted_close) THEN NULL ELSE adjusted_close END AS adjusted_close,
-      volume,
-      row_number() OVER (PARTITION BY asset_id, date ORDER BY landed_at, batch_id) AS rn
-    FROM bars WHERE date BETWEEN DATE '1985-01-01' AND DATE '2025-12-31')
+    SELECT *, row_number() OVER (PARTITION BY asset_id, date ORDER BY landed_at NULLS FIRST, batch_id NULLS FIRST,
+      open NULLS FIRST, high NULLS FIRST, low NULLS FIRST, close NULLS FIRST, adjusted_close NULLS FIRST,
+      volume NULLS FIRST) AS rn
+    FROM raw_nan)
   WHERE rn = 1
 )
 """
@@ -140,7 +145,9 @@ fx_inv AS (
 ),
 fx_raw AS (
   SELECT date, base_currency, quote_currency, open, high, low, close, adjusted_close, volume FROM (
-    SELECT *, row_number() OVER (PARTITION BY date, base_currency, quote_currency ORDER BY landed_at) AS rn
+    SELECT *, row_number() OVER (PARTITION BY date, base_currency, quote_currency ORDER BY landed_at NULLS FIRST,
+      open NULLS FIRST, high NULLS FIRST, low NULLS FIRST, close NULLS FIRST, adjusted_close NULLS FIRST,
+      volume NULLS FIRST) AS rn
     FROM (SELECT * FROM fx_direct UNION ALL SELECT * FROM fx_inv)) WHERE rn = 1
 ),
 clean_fx AS (
@@ -189,7 +196,7 @@ MONTHLY_RETURNS_SQL = _with(UNIVERSE_CTE, RAW_PRICES_CTE, CLEAN_PRICES_CTE, FX_C
 
 SPLIT_INGEST_SQL = """
 SELECT asset_id, date, split AS split_ratio FROM (
-  SELECT *, row_number() OVER (PARTITION BY asset_id, date ORDER BY landed_at, split) AS rn
+  SELECT *, row_number() OVER (PARTITION BY asset_id, date ORDER BY landed_at NULLS FIRST, split NULLS FIRST) AS rn
   FROM splits WHERE date BETWEEN DATE '1970-01-01' AND DATE '2025-12-31') WHERE rn = 1
 """
 
@@ -293,7 +300,8 @@ WHERE c.asset_id NOT IN (SELECT asset_id FROM done WHERE data_type = t.data_type
 FX_CONSISTENCY_SQL = """
 WITH q AS (
   SELECT base_currency, quote_currency, date, CASE WHEN isnan(close) THEN NULL ELSE close END AS close FROM (
-    SELECT *, row_number() OVER (PARTITION BY base_currency, quote_currency, date ORDER BY landed_at) AS rn
+    SELECT *, row_number() OVER (PARTITION BY base_currency, quote_currency, date ORDER BY landed_at NULLS FIRST,
+      CASE WHEN isnan(close) THEN NULL ELSE close END NULLS FIRST) AS rn
     FROM fx_quotes) WHERE rn = 1
 )
 SELECT d.base_currency AS currency, d.date, d.close AS direct_rate, i.close AS inverse_rate,
