@@ -7,7 +7,7 @@ building blocks are CTE constants; each query constant is a complete statement.
 
 from __future__ import annotations
 
-# Vendor type -> asset class, exact match.
+# Vendor type to asset class, exact match.
 _CLASS_CASE = """CASE vendor_type
   WHEN 'Common Stock' THEN 'equity' WHEN 'Preferred Stock' THEN 'equity'
   WHEN 'ETF' THEN 'etf' WHEN 'Fund' THEN 'fund' WHEN 'FUND' THEN 'fund'
@@ -350,3 +350,178 @@ REFERENCE_SQL: dict[str, str] = {
     "fx_consistency": FX_CONSISTENCY_SQL,
     "placeholder_runs": PLACEHOLDER_RUNS_SQL,
 }
+
+
+FACTOR_CTE = """
+ff AS (SELECT * FROM factor_files WHERE model IN ('FF3', 'FF5', 'MOM')),
+ff_b AS (SELECT file_name, min(line_no) FILTER (WHERE regexp_matches(trim(line), '^[0-9]')) AS s FROM ff GROUP BY 1),
+ff_e AS (
+  SELECT f.file_name, b.s,
+         min(f.line_no) FILTER (WHERE f.line_no > b.s AND NOT regexp_matches(trim(f.line), '^[0-9]')) AS e
+  FROM ff f JOIN ff_b b USING (file_name) GROUP BY 1, 2
+),
+ff_rows AS (
+  SELECT f.file_name, f.line_no, f.frequency, f.region, f.model, list_transform(string_split(f.line, ','), lambda x: trim(x)) AS fl
+  FROM ff f JOIN ff_e b USING (file_name) WHERE f.line_no >= b.s AND (b.e IS NULL OR f.line_no < b.e)
+),
+ff_long AS (
+  SELECT file_name, line_no, frequency, region, model,
+    CASE WHEN NOT regexp_matches(fl[1], '^[0-9]+$') THEN NULL
+         WHEN length(fl[1]) = 8 THEN CAST(try_strptime(fl[1], '%Y%m%d') AS DATE)
+         WHEN length(fl[1]) = 6 THEN CAST(try_strptime(fl[1] || '01', '%Y%m%d') AS DATE) END AS date,
+    (CASE len(fl) - 1 WHEN 1 THEN ['umd'] WHEN 2 THEN ['umd', 'rf'] WHEN 4 THEN ['mkt_rf', 'smb', 'hml', 'rf']
+       WHEN 6 THEN ['mkt_rf', 'smb', 'hml', 'rmw', 'cma', 'rf'] END)[pos - 1] AS factor_name,
+    TRY_CAST(fl[pos] AS DOUBLE) / 100 AS value
+  FROM (SELECT *, unnest(range(2, len(fl) + 1)) AS pos FROM ff_rows)
+),
+q_f AS (SELECT * FROM factor_files WHERE model = 'Q'),
+q_h AS (SELECT file_name, min(line_no) AS h FROM q_f GROUP BY 1),
+q_rows AS (
+  SELECT f.file_name, f.line_no, f.frequency, f.region, f.model,
+         list_transform(string_split(hl.line, ','), lambda x: lower(trim(x))) AS hdr,
+         list_transform(string_split(f.line, ','), lambda x: trim(x)) AS fl
+  FROM q_f f JOIN q_h USING (file_name) JOIN q_f hl ON hl.file_name = f.file_name AND hl.line_no = q_h.h
+  WHERE f.line_no > q_h.h AND trim(f.line) <> ''
+),
+q_long AS (
+  SELECT file_name, line_no, frequency, region, model,
+    CAST(try_strptime(TRY_CAST(fl[list_position(hdr, 'year')] AS INTEGER) || '-' ||
+                      TRY_CAST(fl[list_position(hdr, 'month')] AS INTEGER) || '-1', '%Y-%m-%d') AS DATE) AS date,
+    n AS factor_name,
+    TRY_CAST(fl[list_position(hdr, col)] AS DOUBLE) / 100 AS value
+  FROM (SELECT *, unnest([list_filter(hdr, lambda x: contains(x, 'mkt'))[1], 'r_me', 'r_ia', 'r_roe', 'r_eg']) AS col,
+               unnest(['q_mkt', 'q_me', 'q_ia', 'q_roe', 'q_eg']) AS n FROM q_rows)
+),
+t_f AS (SELECT * FROM factor_files WHERE model = 'Spread'),
+t_h AS (SELECT file_name, min(line_no) AS h FROM t_f GROUP BY 1),
+t_long AS (
+  SELECT f.file_name, f.line_no, f.frequency, f.region, f.model,
+    CASE WHEN regexp_matches(trim(split_part(f.line, ',', 1)), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+         THEN CAST(try_strptime(trim(split_part(f.line, ',', 1)), '%Y-%m-%d') AS DATE) END AS date,
+    'ted' AS factor_name, TRY_CAST(trim(split_part(f.line, ',', 2)) AS DOUBLE) AS value
+  FROM t_f f JOIN t_h USING (file_name) WHERE f.line_no > t_h.h AND trim(f.line) <> ''
+),
+factor_ingest AS (
+  SELECT date, frequency, region, model, factor_name, value FROM (
+    SELECT *, row_number() OVER (PARTITION BY date, frequency, region, model, factor_name
+                                 ORDER BY file_name, line_no, value) AS rn
+    FROM (SELECT * FROM ff_long UNION ALL SELECT * FROM q_long UNION ALL SELECT * FROM t_long)
+    WHERE date IS NOT NULL AND factor_name IS NOT NULL AND value IS NOT NULL AND NOT isnan(value))
+  WHERE rn = 1
+)
+"""
+
+MARKET_CTE = """
+mk_daily AS (
+  SELECT region, date, factor_name, value FROM (
+    SELECT *, row_number() OVER (PARTITION BY region, date, factor_name
+                                 ORDER BY CASE model WHEN 'FF3' THEN 0 ELSE 1 END, value) AS rn
+    FROM factor_ingest WHERE frequency = 'daily' AND model IN ('FF3', 'FF5') AND factor_name IN ('mkt_rf', 'rf'))
+  WHERE rn = 1
+),
+mk_regions AS (SELECT DISTINCT coalesce(beta_region, 'Global') AS region FROM venues UNION SELECT 'Global'),
+mk_src AS (
+  SELECT region, CASE WHEN region IN (SELECT region FROM mk_daily WHERE factor_name = 'mkt_rf') THEN region
+                      ELSE 'Global' END AS src FROM mk_regions
+),
+mk_ser AS (
+  SELECT s.region, m.date, m.value AS mkt_rf, coalesce(f.value, 0) AS rf
+  FROM mk_src s JOIN mk_daily m ON m.region = s.src AND m.factor_name = 'mkt_rf'
+  LEFT JOIN mk_daily f ON f.region = s.region AND f.date = m.date AND f.factor_name = 'rf'
+),
+market_series AS (
+  SELECT region, date, mkt_rf, rf,
+    CASE WHEN row_number() OVER w >= 3 THEN sum(ln(1 + mkt_rf + rf)) OVER (w ROWS 2 PRECEDING) END AS r3_mkt,
+    CASE WHEN count(mkt_rf) OVER (w ROWS 251 PRECEDING) >= 120 THEN stddev_samp(mkt_rf) OVER (w ROWS 251 PRECEDING) END AS sigma_m
+  FROM mk_ser WINDOW w AS (PARTITION BY region ORDER BY date)
+)
+"""
+
+BETA_CTE = """
+b_reg AS (
+  SELECT d.asset_id, coalesce(v.beta_region, 'Global') AS region FROM dim_asset d
+  LEFT JOIN venues v ON v.exchange_code = d.exchange_code
+  WHERE d.exchange_code NOT IN ('FOREX', 'CC', 'INDX', 'COMM', 'BOND', 'MONEY')
+),
+b_j AS (
+  SELECT c.asset_id, c.date, c.daily_return, m.rf, m.r3_mkt, m.sigma_m
+  FROM clean_prices c JOIN b_reg r ON r.asset_id = c.asset_id JOIN market_series m ON m.region = r.region AND m.date = c.date
+  WHERE c.adjusted_close > 0
+),
+b_j2 AS (
+  SELECT *, count(*) OVER (PARTITION BY asset_id) AS nr, row_number() OVER w AS rn, daily_return - rf AS x,
+    CASE WHEN row_number() OVER w >= 3 THEN ln(1 + daily_return) + lag(ln(1 + daily_return), 1) OVER w
+                                            + lag(ln(1 + daily_return), 2) OVER w END AS r3
+  FROM b_j WINDOW w AS (PARTITION BY asset_id ORDER BY date)
+),
+b_w AS (
+  SELECT asset_id, date, sigma_m, rn,
+    count(x) OVER w1 AS nx, stddev_samp(x) OVER w1 AS sx,
+    count(r3 * r3_mkt) OVER w2 AS np, corr(r3, r3_mkt) OVER w2 AS c, count(r3) OVER w2 AS n3,
+    var_samp(CASE WHEN r3_mkt IS NOT NULL THEN r3 END) OVER w2 AS va,
+    var_samp(CASE WHEN r3 IS NOT NULL THEN r3_mkt END) OVER w2 AS vb
+  FROM b_j2 WHERE nr >= 120
+  WINDOW w1 AS (PARTITION BY asset_id ORDER BY date ROWS 251 PRECEDING),
+         w2 AS (PARTITION BY asset_id ORDER BY date ROWS 1259 PRECEDING)
+),
+daily_betas AS (
+  SELECT asset_id, date, sigma_i, sigma_m, rho_im, rho_im * sigma_i / sigma_m AS beta_local_ts,
+         0.6 * (rho_im * sigma_i / sigma_m) + 0.4 AS beta_local, n_daily, n_3day
+  FROM (SELECT asset_id, date, sigma_m,
+          CASE WHEN nx >= 120 THEN sx END AS sigma_i,
+          CASE WHEN np >= 750 AND va > 0 AND vb > 0 AND NOT isnan(c) THEN c END AS rho_im,
+          CASE WHEN least(rn, 252) >= 120 THEN CAST(nx AS INTEGER) END AS n_daily,
+          CASE WHEN least(rn, 1260) >= 750 THEN CAST(n3 AS INTEGER) END AS n_3day
+        FROM b_w)
+),
+monthly_beta AS (
+  SELECT * FROM (
+    SELECT asset_id, CAST(date_trunc('month', date) AS DATE) AS month,
+      arg_max(beta_local, date) FILTER (WHERE beta_local IS NOT NULL) AS beta_local,
+      arg_max(beta_local_ts, date) FILTER (WHERE beta_local_ts IS NOT NULL) AS beta_local_ts,
+      arg_max(sigma_i, date) FILTER (WHERE sigma_i IS NOT NULL) AS sigma_i,
+      arg_max(sigma_m, date) FILTER (WHERE sigma_m IS NOT NULL) AS sigma_m,
+      arg_max(rho_im, date) FILTER (WHERE rho_im IS NOT NULL) AS rho_im,
+      arg_max(n_daily, date) FILTER (WHERE n_daily IS NOT NULL) AS n_daily,
+      arg_max(n_3day, date) FILTER (WHERE n_3day IS NOT NULL) AS n_3day
+    FROM daily_betas GROUP BY ALL)
+  WHERE beta_local IS NOT NULL AND sigma_i IS NOT NULL
+)
+"""
+
+PANEL_CTE = """
+p_rf AS (
+  SELECT region, CAST(date_trunc('month', date) AS DATE) AS month, sum(value) AS rf_month
+  FROM mk_daily WHERE factor_name = 'rf' GROUP BY ALL
+),
+panel_build AS (
+  SELECT m.asset_id, m.month, m.exchange_code, m.asset_class, m.currency, m.return_local,
+    m.return_local - coalesce(r.rf_month, 0) AS excess_return_local, m.return_usd,
+    m.return_usd - coalesce(r.rf_month, 0) AS excess_return_usd, m.return_eur, m.return_eur AS excess_return_eur,
+    b.beta_local, b.beta_local_ts, b.sigma_i, b.sigma_m, b.rho_im, CAST(NULL AS DOUBLE) AS beta_global,
+    m.median_price_local, m.mean_volume, m.trading_days, CAST(NULL AS DOUBLE) AS turnover_ratio, b.n_daily, b.n_3day,
+    CASE WHEN b.beta_local IS NULL THEN 'no_beta' WHEN abs(m.return_local) > 2 THEN 'extreme'
+         WHEN m.trading_days < 10 THEN 'thin' ELSE 'clean' END AS data_quality_flag
+  FROM monthly_returns m
+  LEFT JOIN monthly_beta b ON b.asset_id = m.asset_id AND b.month = m.month
+  LEFT JOIN venues v ON v.exchange_code = m.exchange_code
+  LEFT JOIN p_rf r ON r.region = coalesce(v.rf_region, 'Global') AND r.month = m.month
+  WHERE m.exchange_code NOT IN ('FOREX', 'CC', 'INDX', 'COMM', 'BOND', 'MONEY')
+)
+"""
+
+_PANEL_CHAIN = (UNIVERSE_CTE, RAW_PRICES_CTE, CLEAN_PRICES_CTE, FX_CTE, MONTHLY_CTE, FACTOR_CTE, MARKET_CTE, BETA_CTE, PANEL_CTE)
+
+FACTOR_INGEST_SQL = _with(FACTOR_CTE) + "SELECT * FROM factor_ingest"
+MARKET_SERIES_SQL = _with(FACTOR_CTE, MARKET_CTE) + "SELECT * FROM market_series"
+DAILY_BETAS_SQL = _with(UNIVERSE_CTE, RAW_PRICES_CTE, CLEAN_PRICES_CTE, FACTOR_CTE, MARKET_CTE, BETA_CTE) + "SELECT * FROM daily_betas"
+MONTHLY_BETA_SQL = _with(UNIVERSE_CTE, RAW_PRICES_CTE, CLEAN_PRICES_CTE, FACTOR_CTE, MARKET_CTE, BETA_CTE) + "SELECT * FROM monthly_beta"
+PANEL_BUILD_SQL = _with(*_PANEL_CHAIN) + "SELECT * FROM panel_build"
+
+REFERENCE_SQL.update({
+    "factor_ingest": FACTOR_INGEST_SQL,
+    "market_series": MARKET_SERIES_SQL,
+    "daily_betas": DAILY_BETAS_SQL,
+    "monthly_beta": MONTHLY_BETA_SQL,
+    "panel_build": PANEL_BUILD_SQL,
+})

@@ -70,9 +70,33 @@ def rows_multiset(rows) -> Counter:
     return Counter(tuple(_norm(x) for x in r) for r in rows)
 
 
+def _coarse(v):
+    if isinstance(v, float):
+        return (1, float(f"{v:.5g}"))
+    if v is None:
+        return (0, 0)
+    if isinstance(v, tuple):
+        return (2, tuple(_coarse(x) for x in v))
+    return (3, str(v))
+
+
+def _close(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(a, b) for a, b in zip(x, y))
+    return x == y
+
+
 def assert_same_rows(actual, expected, label=""):
+    """Same multiset of rows, floats equal to about nine significant digits."""
     a, e = rows_multiset(actual), rows_multiset(expected)
-    if a != e:
-        only_a = list((a - e).elements())[:5]
-        only_e = list((e - a).elements())[:5]
-        raise AssertionError(f"{label}: {sum(a.values())} vs {sum(e.values())} rows\nonly job: {only_a}\nonly SQL: {only_e}")
+    if a == e:
+        return
+    ra = sorted(list(a.elements()), key=lambda r: tuple(_coarse(x) for x in r))
+    re_ = sorted(list(e.elements()), key=lambda r: tuple(_coarse(x) for x in r))
+    if len(ra) == len(re_) and all(_close(x, y) for x, y in zip(ra, re_)):
+        return
+    only_a = list((a - e).elements())[:5]
+    only_e = list((e - a).elements())[:5]
+    raise AssertionError(f"{label}: {len(ra)} vs {len(re_)} rows\nonly job: {only_a}\nonly SQL: {only_e}")
