@@ -525,3 +525,271 @@ REFERENCE_SQL.update({
     "monthly_beta": MONTHLY_BETA_SQL,
     "panel_build": PANEL_BUILD_SQL,
 })
+
+DIVIDEND_INGEST_SQL = """
+WITH d AS (
+  SELECT asset_id, date, CASE WHEN isnan(value) THEN NULL ELSE value END AS value, unadjusted_value, currency,
+    CASE WHEN regexp_matches(trim(declaration_date), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+         THEN CAST(try_strptime(trim(declaration_date), '%Y-%m-%d') AS DATE) END AS declaration_date,
+    CASE WHEN regexp_matches(trim(record_date), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+         THEN CAST(try_strptime(trim(record_date), '%Y-%m-%d') AS DATE) END AS record_date,
+    CASE WHEN regexp_matches(trim(payment_date), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+         THEN CAST(try_strptime(trim(payment_date), '%Y-%m-%d') AS DATE) END AS payment_date,
+    period, landed_at
+  FROM dividends WHERE date BETWEEN DATE '1970-01-01' AND DATE '2025-12-31'
+)
+SELECT asset_id, date, value, unadjusted_value, currency, declaration_date, record_date, payment_date, period FROM (
+  SELECT *, row_number() OVER (PARTITION BY asset_id, date, value ORDER BY landed_at NULLS FIRST,
+    unadjusted_value NULLS FIRST, currency NULLS FIRST, declaration_date NULLS FIRST, record_date NULLS FIRST,
+    payment_date NULLS FIRST, period NULLS FIRST) AS rn
+  FROM d WHERE value IS NOT NULL) WHERE rn = 1
+"""
+
+PRICE_REVISION_UPSERT_SQL = """
+WITH b AS (
+  SELECT asset_id, date,
+    CASE WHEN isnan(open) THEN NULL ELSE open END AS open, CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
+    CASE WHEN isnan(low) THEN NULL ELSE low END AS low, CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
+    CASE WHEN isnan(adjusted_close) THEN NULL ELSE adjusted_close END AS adjusted_close, volume, landed_at, batch_id
+  FROM bars WHERE date BETWEEN DATE '1985-01-01' AND DATE '2025-12-31'
+),
+k AS (
+  SELECT asset_id, date, count(*) AS n_landings,
+         count(DISTINCT (open, high, low, close, adjusted_close, volume)) > 1 AS revised
+  FROM b GROUP BY 1, 2
+),
+l AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY asset_id, date ORDER BY landed_at DESC NULLS LAST,
+      batch_id DESC NULLS LAST, open DESC NULLS LAST, high DESC NULLS LAST, low DESC NULLS LAST,
+      close DESC NULLS LAST, adjusted_close DESC NULLS LAST, volume DESC NULLS LAST) AS rn FROM b) WHERE rn = 1
+)
+SELECT l.asset_id, l.date, open, high, low, close, adjusted_close, volume, n_landings, revised
+FROM l JOIN k USING (asset_id, date)
+"""
+
+_BULK_CTE = """
+bq AS (
+  SELECT q.*, m.asset_id FROM bulk_quotes q
+  JOIN (SELECT exchange_code, ticker AS code, asset_id FROM (
+          SELECT *, row_number() OVER (PARTITION BY exchange_code, ticker ORDER BY NOT is_active NULLS FIRST, asset_id) AS rn
+          FROM dim_asset) WHERE rn = 1) m USING (exchange_code, code)
+  WHERE q.exchange_code NOT IN ('FOREX', 'CC', 'INDX', 'COMM', 'BOND', 'MONEY', 'GBOND')
+    AND q.exchange_code NOT IN (SELECT exchange_code FROM venues WHERE blacklisted)
+),
+bq_best AS (
+  SELECT asset_id, date, open, high, low, close, adjusted_close, volume FROM (
+    SELECT asset_id, date, CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
+      CASE WHEN isnan(high) THEN NULL ELSE high END AS high, CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
+      CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
+      CASE WHEN isnan(adjusted_close) THEN NULL ELSE adjusted_close END AS adjusted_close, volume, landed_at
+    FROM bq)
+  QUALIFY row_number() OVER (PARTITION BY asset_id, date ORDER BY landed_at NULLS FIRST, open NULLS FIRST,
+      high NULLS FIRST, low NULLS FIRST, close NULLS FIRST, adjusted_close NULLS FIRST, volume NULLS FIRST) = 1
+),
+bulk_added AS (
+  SELECT * FROM bq_best b WHERE NOT EXISTS (SELECT 1 FROM raw_prices r WHERE r.asset_id = b.asset_id AND r.date = b.date)
+)
+"""
+
+PRICE_BULK_UPDATE_SQL = _with(UNIVERSE_CTE, RAW_PRICES_CTE, _BULK_CTE) + "SELECT * FROM bulk_added"
+
+PURGE_EXCHANGES_SQL = _with(UNIVERSE_CTE, RAW_PRICES_CTE) + """
+, t AS (SELECT exchange_code FROM venues WHERE blacklisted),
+p AS (SELECT d.exchange_code, count(*) AS price_rows FROM raw_prices r JOIN dim_asset d USING (asset_id)
+      WHERE d.exchange_code IN (SELECT exchange_code FROM t) GROUP BY 1),
+l AS (SELECT exchange_code, count(*) AS log_rows FROM download_log WHERE exchange_code IN (SELECT exchange_code FROM t) GROUP BY 1)
+SELECT p.exchange_code, p.price_rows, coalesce(l.log_rows, 0) AS log_rows FROM p LEFT JOIN l USING (exchange_code)
+WHERE p.price_rows > 0
+"""
+
+UNIVERSE_SUMMARY_SQL = _with(UNIVERSE_CTE) + """
+, g AS (
+  SELECT 'all' AS grouping, 'all' AS group_value, count(*) AS n_total, count(*) FILTER (WHERE is_active) AS n_active FROM dim_asset
+  UNION ALL
+  SELECT 'asset_class', asset_class, count(*), count(*) FILTER (WHERE is_active) FROM dim_asset GROUP BY asset_class
+  UNION ALL
+  SELECT 'exchange_code', exchange_code, n, a FROM (
+    SELECT exchange_code, count(*) AS n, count(*) FILTER (WHERE is_active) AS a,
+           row_number() OVER (ORDER BY count(*) DESC, exchange_code) AS r
+    FROM dim_asset GROUP BY exchange_code) WHERE r <= 20
+)
+SELECT grouping, group_value, n_total, n_active, n_total - n_active AS n_inactive FROM g
+"""
+
+AUDIT_CORPORATE_ACTIONS_SQL = _with(UNIVERSE_CTE) + """
+, s AS (SELECT * FROM (""" + SPLIT_INGEST_SQL + """) WHERE asset_id IN (SELECT asset_id FROM dim_asset)),
+d AS (SELECT * FROM (""" + DIVIDEND_INGEST_SQL + """) WHERE asset_id IN (SELECT asset_id FROM dim_asset))
+SELECT (SELECT count(*) FROM s) AS n_splits, (SELECT count(DISTINCT asset_id) FROM s) AS n_split_assets,
+       (SELECT count(*) FROM d) AS n_dividends, (SELECT count(DISTINCT asset_id) FROM d) AS n_dividend_assets,
+       (SELECT count(*) FROM d WHERE value > 99000) AS n_sentinel_dividends
+"""
+
+AUDIT_FX_COVERAGE_SQL = _with(UNIVERSE_CTE, FX_CTE) + """
+, g AS (SELECT base_currency, quote_currency, count(*) AS n_days, min(date) AS min_date, max(date) AS max_date
+        FROM fx_raw GROUP BY 1, 2)
+SELECT base_currency, quote_currency, n_days, min_date, max_date,
+  CAST(CASE WHEN quote_currency = 'USD' THEN row_number() OVER (
+    PARTITION BY quote_currency = 'USD' ORDER BY n_days DESC, base_currency) END AS INTEGER) AS days_rank
+FROM g
+"""
+
+AUDIT_FACTOR_COVERAGE_SQL = _with(FACTOR_CTE) + """
+SELECT region, model, frequency, count(*) AS n_obs, min(date) AS min_date, max(date) AS max_date
+FROM factor_ingest GROUP BY 1, 2, 3
+"""
+
+AUDIT_PANEL_SQL = _with(*_PANEL_CHAIN) + """
+SELECT count(*) AS n_rows, count(DISTINCT asset_id) AS n_assets, min(month) AS min_month, max(month) AS max_month,
+  avg(return_local) AS mean_return, avg(beta_local) AS mean_beta,
+  count(*) FILTER (WHERE return_local IS NULL) AS null_return, count(*) FILTER (WHERE beta_local IS NULL) AS null_beta
+FROM panel_build
+"""
+
+EXCHANGE_RANKING_SQL = _with(UNIVERSE_CTE, RAW_PRICES_CTE) + """
+, g AS (
+  SELECT d.exchange_code, count(DISTINCT r.asset_id) AS instruments, count(*) AS observations,
+         min(r.date) AS first_date, max(r.date) AS last_date
+  FROM raw_prices r JOIN dim_asset d USING (asset_id) GROUP BY 1
+)
+SELECT CAST(rank AS INTEGER) AS rank, exchange_code, exchange_name, region, instruments, observations, first_date, last_date
+FROM (SELECT g.*, v.exchange_name, v.region, row_number() OVER (ORDER BY observations DESC, exchange_code) AS rank
+      FROM g JOIN venues v USING (exchange_code)
+      WHERE v.exchange_code NOT IN ('FOREX', 'CC', 'COMM', 'BOND', 'MONEY'))
+WHERE rank <= 20
+"""
+
+UNIVERSE_GROWTH_SQL = _with(UNIVERSE_CTE, RAW_PRICES_CTE) + """
+, c AS (
+  SELECT CAST(year(r.date) AS INTEGER) AS year,
+         CASE WHEN v.region IN ('North America', 'Europe', 'Asia-Pacific') THEN v.region ELSE 'Other' END AS region_group,
+         count(DISTINCT r.asset_id) AS n_assets
+  FROM raw_prices r JOIN dim_asset d USING (asset_id) JOIN venues v ON v.exchange_code = d.exchange_code
+  WHERE v.region IS NOT NULL AND r.date IS NOT NULL
+    AND v.exchange_code NOT IN ('FOREX', 'CC', 'COMM', 'BOND', 'MONEY')
+  GROUP BY 1, 2
+)
+SELECT y.year, g.region_group, coalesce(c.n_assets, 0) AS n_assets
+FROM (SELECT DISTINCT year FROM c) y CROSS JOIN (SELECT DISTINCT region_group FROM c) g
+LEFT JOIN c USING (year, region_group)
+"""
+
+PRICE_HISTORY_SQL = _with(RAW_PRICES_CTE) + """
+SELECT date, open, high, low, close, adjusted_close, volume FROM raw_prices
+WHERE asset_id = 'USX:BRDMX:etf' AND date >= DATE '2020-01-01'
+"""
+
+PANEL_SLICE_SQL = _with(*_PANEL_CHAIN) + """
+SELECT asset_id, month, return_local, beta_local FROM panel_build
+WHERE exchange_code = 'USX' AND month >= DATE '2020-01-01' AND data_quality_flag IN ('clean', 'no_beta')
+  AND return_local BETWEEN -1.0 AND 2.0
+"""
+
+CROSS_SECTION_TOP_SQL = _with(*_PANEL_CHAIN) + """
+SELECT CAST(rank AS INTEGER) AS rank, asset_id, name, return_local, beta_local, median_price_local, mean_volume FROM (
+  SELECT p.*, d.name, row_number() OVER (ORDER BY p.return_local DESC, p.asset_id) AS rank
+  FROM panel_build p JOIN dim_asset d USING (asset_id)
+  WHERE p.exchange_code = 'USX' AND p.month = DATE '2024-12-01' AND p.data_quality_flag IN ('clean', 'no_beta')
+    AND p.return_local BETWEEN -1.0 AND 2.0)
+WHERE rank <= 5
+"""
+
+FACTOR_PIVOT_SQL = _with(FACTOR_CTE) + """
+SELECT date, max(value) FILTER (WHERE factor_name = 'mkt_rf') AS mkt_rf, max(value) FILTER (WHERE factor_name = 'smb') AS smb,
+       max(value) FILTER (WHERE factor_name = 'hml') AS hml, max(value) FILTER (WHERE factor_name = 'rf') AS rf
+FROM factor_ingest WHERE model = 'FF3' AND region = 'US' AND frequency = 'daily' AND date >= DATE '2020-01-01'
+GROUP BY date
+"""
+
+MONTHLY_BREADTH_SQL = _with(*_PANEL_CHAIN) + """
+, per AS (SELECT month, exchange_code, count(DISTINCT asset_id) AS n_assets FROM panel_build GROUP BY 1, 2),
+tot AS (SELECT month, CAST(NULL AS VARCHAR) AS exchange_code, sum(n_assets) AS n_assets FROM per GROUP BY 1)
+SELECT month, exchange_code, CAST(n_assets AS BIGINT) AS n_assets, false AS is_peak FROM per
+UNION ALL
+SELECT month, exchange_code, CAST(n_assets AS BIGINT), row_number() OVER (ORDER BY n_assets DESC, month) = 1 FROM tot
+"""
+
+RETURN_MOMENTS_SQL = _with(*_PANEL_CHAIN) + """
+, r AS (SELECT return_local AS x FROM panel_build WHERE return_local IS NOT NULL AND return_local BETWEEN -1.0 AND 2.0),
+m AS (SELECT count(*) AS n, avg(x) AS mu FROM r),
+c AS (SELECT m.n, m.mu, avg((x - m.mu) ^ 2) AS m2, avg((x - m.mu) ^ 3) AS m3, avg((x - m.mu) ^ 4) AS m4
+      FROM r, m GROUP BY m.n, m.mu)
+SELECT n, CASE WHEN n > 0 THEN mu END AS mean, CASE WHEN n > 0 THEN sqrt(m2) END AS std,
+  CASE WHEN n >= 3 AND m2 > 0 THEN (m3 / m2 ^ 1.5) * sqrt(n * (n - 1.0)) / (n - 2.0) END AS skew,
+  CASE WHEN n >= 4 AND m2 > 0 THEN ((n + 1.0) * (m4 / (m2 * m2) - 3) + 6) * (n - 1.0) / ((n - 2.0) * (n - 3.0)) END AS kurt
+FROM c
+"""
+
+OUTLIER_SENSITIVITY_SQL = _with(*_PANEL_CHAIN) + """
+, r AS (SELECT month, return_local AS x FROM panel_build WHERE return_local IS NOT NULL),
+b AS (SELECT month, quantile_cont(x, 0.01) AS p01, quantile_cont(x, 0.99) AS p99 FROM r GROUP BY 1)
+SELECT month, count(*) AS n, any_value(p01) AS p01, any_value(p99) AS p99,
+  count(*) FILTER (WHERE x < p01 OR x > p99) AS n_outliers, avg(x) AS mean_all,
+  avg(x) FILTER (WHERE NOT (x < p01 OR x > p99)) AS mean_trimmed, avg(least(greatest(x, p01), p99)) AS mean_winsorized
+FROM r JOIN b USING (month) GROUP BY month
+"""
+
+QUALITY_CTE = """
+q_cal AS (""" + TRADING_CALENDAR_SQL.split("WITH", 1)[1].split(", days AS", 1)[0].strip() + """),
+q_days AS (
+  SELECT DISTINCT d.exchange_code, r.date FROM raw_prices r JOIN dim_asset d USING (asset_id)
+  WHERE d.exchange_code NOT IN ('FOREX','CC','INDX','COMM','BOND','MONEY') AND r.date IS NOT NULL
+),
+q_t AS (SELECT exchange_code, count(*) AS t FROM q_days GROUP BY 1),
+q_s AS (
+  SELECT c.asset_id, min(date) AS first_date, max(date) AS last_date, count(*) AS n,
+         count(*) FILTER (WHERE return_flag = 'extreme') AS e, count(*) FILTER (WHERE return_flag = 'sentinel') AS s
+  FROM clean_prices c GROUP BY 1
+),
+q_w AS (
+  SELECT q.*, coalesce(t.t, 0) AS t, (last_date - first_date) / 365.25 AS years, DATE '2026-01-10' - last_date AS age
+  FROM q_s q LEFT JOIN dim_asset d USING (asset_id) LEFT JOIN q_t t ON t.exchange_code = d.exchange_code
+),
+q_v AS (
+  SELECT asset_id, n, e, s,
+    CASE WHEN t > 0 THEN (CASE WHEN first_date >= DATE '2026-01-10' THEN 0.0 ELSE least(n / t, 1.0) END)
+         ELSE least(n / (252.0 * greatest(years, 0.1)), 1.0) END AS completeness,
+    CASE WHEN n <= 1 THEN 0.0 ELSE 1.0 - e / (n - 1.0) END AS consistency,
+    CASE WHEN age <= 5 THEN 1.0 WHEN age <= 30 THEN 0.8 WHEN age <= 90 THEN 0.6 WHEN age <= 365 THEN 0.3 ELSE 0.1 END AS timeliness,
+    greatest(1.0 - 10.0 * s / n, 0.0) AS accuracy,
+    CASE WHEN years >= 20 THEN 1.0 WHEN years >= 10 THEN 0.8 WHEN years >= 5 THEN 0.6 WHEN years >= 2 THEN 0.4
+         WHEN years >= 1 THEN 0.2 ELSE 0.1 END AS depth
+  FROM q_w
+),
+quality_scores AS (
+  SELECT asset_id, dimension, floor(score * 10000 + 0.5) / 10000 AS score,
+         'n_obs=' || n || ', extreme=' || e || ', sentinel=' || s AS detail
+  FROM (SELECT *, 0.30 * completeness + 0.25 * consistency + 0.15 * timeliness + 0.20 * accuracy + 0.10 * depth AS total FROM q_v)
+  UNPIVOT (score FOR dimension IN (completeness, consistency, timeliness, accuracy, depth, total))
+)
+"""
+QUALITY_CTE = QUALITY_CTE.replace('q_cal AS (' + TRADING_CALENDAR_SQL.split("WITH", 1)[1].split(", days AS", 1)[0].strip() + '),\n', "")
+
+QUALITY_SCORES_SQL = _with(UNIVERSE_CTE, RAW_PRICES_CTE, CLEAN_PRICES_CTE, QUALITY_CTE) + "SELECT * FROM quality_scores"
+QUALITY_SUMMARY_SQL = _with(UNIVERSE_CTE, RAW_PRICES_CTE, CLEAN_PRICES_CTE, QUALITY_CTE) + """
+SELECT dimension, avg(score) AS mean_score, median(score) AS median_score, min(score) AS min_score,
+       max(score) AS max_score, quantile_cont(score, 0.1) AS p10_score
+FROM quality_scores GROUP BY dimension
+"""
+
+REFERENCE_SQL.update({
+    "dividend_ingest": DIVIDEND_INGEST_SQL,
+    "price_revision_upsert": PRICE_REVISION_UPSERT_SQL,
+    "price_bulk_update": PRICE_BULK_UPDATE_SQL,
+    "purge_exchanges": PURGE_EXCHANGES_SQL,
+    "universe_summary": UNIVERSE_SUMMARY_SQL,
+    "audit_corporate_actions": AUDIT_CORPORATE_ACTIONS_SQL,
+    "audit_fx_coverage": AUDIT_FX_COVERAGE_SQL,
+    "audit_factor_coverage": AUDIT_FACTOR_COVERAGE_SQL,
+    "audit_panel": AUDIT_PANEL_SQL,
+    "exchange_ranking": EXCHANGE_RANKING_SQL,
+    "universe_growth": UNIVERSE_GROWTH_SQL,
+    "price_history": PRICE_HISTORY_SQL,
+    "panel_slice": PANEL_SLICE_SQL,
+    "cross_section_top": CROSS_SECTION_TOP_SQL,
+    "factor_pivot": FACTOR_PIVOT_SQL,
+    "monthly_breadth": MONTHLY_BREADTH_SQL,
+    "return_moments": RETURN_MOMENTS_SQL,
+    "outlier_sensitivity": OUTLIER_SENSITIVITY_SQL,
+    "quality_scores": QUALITY_SCORES_SQL,
+    "quality_summary": QUALITY_SUMMARY_SQL,
+})
