@@ -793,3 +793,206 @@ REFERENCE_SQL.update({
     "quality_scores": QUALITY_SCORES_SQL,
     "quality_summary": QUALITY_SUMMARY_SQL,
 })
+
+AUDIT_VERDICT_SQL = _with(UNIVERSE_CTE, RAW_PRICES_CTE, FX_CTE) + """
+, a AS (SELECT count(*) FILTER (WHERE adjusted_close IS NULL) AS nn, count(*) FILTER (WHERE adjusted_close <= 0) AS np
+        FROM raw_prices WHERE asset_id IN (SELECT asset_id FROM dim_asset)),
+dv AS (SELECT count(*) AS ns FROM (""" + DIVIDEND_INGEST_SQL + """) WHERE value > 99000
+       AND asset_id IN (SELECT asset_id FROM dim_asset)),
+mf AS (SELECT count(*) AS nm FROM (SELECT DISTINCT currency FROM dim_asset WHERE currency IS NOT NULL AND currency <> 'USD'
+        AND (CASE currency WHEN 'GBX' THEN 'GBP' WHEN 'ILA' THEN 'ILS' ELSE currency END) NOT IN (SELECT base_currency FROM fx_raw))),
+c AS (
+  SELECT 'null_adjusted_close' AS "check", nn AS n, nn = 0 AS passed FROM a
+  UNION ALL SELECT 'nonpositive_adjusted_close', np, np <= 100 FROM a
+  UNION ALL SELECT 'sentinel_dividends', ns, ns = 0 FROM dv
+  UNION ALL SELECT 'currencies_without_fx', nm, nm = 0 FROM mf
+)
+SELECT "check", CAST(n AS BIGINT) AS n, passed FROM c
+UNION ALL SELECT 'verdict', CAST(count(*) FILTER (WHERE NOT passed) AS BIGINT), count(*) FILTER (WHERE NOT passed) = 0 FROM c
+"""
+
+HISTORY_DEPTH_SQL = _with(RAW_PRICES_CTE) + """
+, per AS (SELECT asset_id, CAST(year(max(date)) - year(min(date)) AS DOUBLE) AS years, CAST(count(*) AS DOUBLE) AS trading_days
+          FROM raw_prices GROUP BY 1),
+v AS (SELECT 'years' AS measure, years AS x, 40 AS bins FROM per WHERE years IS NOT NULL
+      UNION ALL SELECT 'trading_days', trading_days, 50 FROM per),
+s AS (SELECT measure, min(x) AS lo, max(x) AS hi, any_value(bins) AS bins, median(x) AS med FROM v GROUP BY 1),
+b AS (SELECT v.measure, CASE WHEN s.hi > s.lo THEN least(CAST(floor((x - s.lo) / ((s.hi - s.lo) / s.bins)) AS BIGINT) + 1, s.bins) ELSE 1 END AS bin
+      FROM v JOIN s USING (measure)),
+g AS (SELECT measure, bin, count(*) AS n FROM b GROUP BY 1, 2),
+grid AS (SELECT measure, CAST(unnest(range(1, bins + 1)) AS INTEGER) AS bin, lo, hi, bins, med FROM s)
+SELECT grid.measure, grid.bin, lo + (grid.bin - 1) * ((hi - lo) / bins) AS lower, lo + grid.bin * ((hi - lo) / bins) AS upper,
+       coalesce(g.n, 0) AS n_assets, med AS median
+FROM grid LEFT JOIN g ON g.measure = grid.measure AND g.bin = grid.bin
+"""
+
+RETURN_QUANTILES_SQL = _with(*_PANEL_CHAIN) + """
+, r AS (SELECT return_local AS x FROM panel_build WHERE return_local IS NOT NULL AND return_local BETWEEN -1.0 AND 2.0),
+s AS (SELECT count(*) AS n, avg(x) AS mu, stddev_pop(x) AS sd FROM r),
+o AS (SELECT x, row_number() OVER (ORDER BY x) - 1 AS k FROM r),
+t AS (SELECT CAST(i AS INTEGER) AS i, CAST((i * (n - 1)) // 1999 AS BIGINT) AS rank, n, mu, sd
+      FROM s, range(2000) g(i) WHERE n > 0)
+SELECT t.i, t.rank, o.x AS sample_value, NULL AS normal_quantile FROM t JOIN o ON o.k = t.rank
+"""
+
+STATIC_SCREEN_SQL = _with(UNIVERSE_CTE) + """
+, w AS (SELECT asset_id, vendor_type, regexp_extract_all(upper(coalesce(name, '')), '[\\pL\\p{Nd}]+') AS ws FROM dim_asset),
+r AS (
+  SELECT asset_id, CASE
+    WHEN vendor_type IS NULL OR vendor_type <> 'Common Stock' THEN 'type'
+    WHEN len(list_filter(ws, lambda x: starts_with(x, 'PREF'))) > 0 THEN 'PREF'
+    WHEN list_has_any(ws, ['WARRANT', 'WARRANTS']) THEN 'WARRANT'
+    WHEN list_has_any(ws, ['RIGHT', 'RIGHTS']) THEN 'RIGHT'
+    WHEN list_has_any(ws, ['UNIT', 'UNITS']) THEN 'UNIT'
+    WHEN list_has_any(ws, ['ETF', 'ETFS']) THEN 'ETF'
+    WHEN list_has_any(ws, ['FUND', 'FUNDS']) THEN 'FUND'
+    WHEN list_has_any(ws, ['BOND', 'BONDS']) THEN 'BOND'
+    WHEN list_has_any(ws, ['DUPLICATE']) THEN 'DUPLICATE'
+    WHEN list_has_any(ws, ['ADR', 'ADRS']) THEN 'ADR' END AS screen_reason
+  FROM w
+)
+SELECT asset_id, screen_reason IS NULL AS is_common_equity, screen_reason FROM r
+"""
+
+DYNAMIC_SCREENS_SQL = _with(UNIVERSE_CTE, RAW_PRICES_CTE, CLEAN_PRICES_CTE) + """
+, a AS (
+  SELECT asset_id, date, close, daily_return,
+    coalesce(lag(close) OVER w < 1.0, false) AS low,
+    lag(daily_return) OVER w AS p, lead(daily_return) OVER w AS q,
+    CASE WHEN close IS NOT DISTINCT FROM lag(close) OVER w THEN 0 ELSE 1 END AS brk
+  FROM clean_prices WINDOW w AS (PARTITION BY asset_id ORDER BY date)
+),
+b AS (SELECT *, sum(brk) OVER (PARTITION BY asset_id ORDER BY date ROWS UNBOUNDED PRECEDING) AS run FROM a),
+c AS (SELECT *, count(*) OVER (PARTITION BY asset_id, run) AS run_len,
+  coalesce(p IS NOT NULL AND daily_return IS NOT NULL AND greatest(p, daily_return) >= 3 AND (1 + p) * (1 + daily_return) - 1 < 0.5, false)
+  OR coalesce(q IS NOT NULL AND daily_return IS NOT NULL AND greatest(daily_return, q) >= 3 AND (1 + daily_return) * (1 + q) - 1 < 0.5, false) AS rev
+  FROM b)
+SELECT asset_id, date, daily_return, CASE WHEN rev THEN NULL ELSE daily_return END AS screened_return,
+  CAST((CASE WHEN low THEN 1 ELSE 0 END) + (CASE WHEN rev THEN 2 ELSE 0 END)
+     + (CASE WHEN coalesce(abs(daily_return) > 2.0, false) THEN 4 ELSE 0 END) + (CASE WHEN run_len >= 5 THEN 8 ELSE 0 END) AS INTEGER) AS flags
+FROM c
+"""
+
+COVERAGE_GATE_SQL = _with(UNIVERSE_CTE, RAW_PRICES_CTE, CLEAN_PRICES_CTE) + """
+, s AS (SELECT asset_id, min(date) AS f, max(date) AS l, count(*) AS n,
+               count(*) FILTER (WHERE return_flag = 'sentinel') AS ns FROM clean_prices GROUP BY 1),
+days AS (SELECT asset_id, CAST(unnest(generate_series(f, l, INTERVAL 1 DAY)) AS DATE) AS d FROM s),
+wd AS (SELECT d.asset_id, d.d, c.date IS NOT NULL AS has FROM days d
+       LEFT JOIN clean_prices c ON c.asset_id = d.asset_id AND c.date = d.d WHERE isodow(d.d) <= 5),
+g AS (SELECT *, sum(CASE WHEN has THEN 1 ELSE 0 END) OVER (PARTITION BY asset_id ORDER BY d ROWS UNBOUNDED PRECEDING) AS grp FROM wd),
+gaps AS (SELECT asset_id, max(k) AS max_gap FROM (SELECT asset_id, grp, count(*) FILTER (WHERE NOT has) AS k FROM g GROUP BY 1, 2) GROUP BY 1),
+e AS (SELECT asset_id, count(*) AS expected FROM wd GROUP BY 1)
+SELECT s.asset_id, coalesce(e.expected, 0) AS expected, s.n AS n_rows,
+       CASE WHEN coalesce(e.expected, 0) = 0 THEN NULL ELSE s.n / e.expected END AS completeness,
+       coalesce(gaps.max_gap, 0) AS max_gap, s.ns / s.n AS sentinel_share
+FROM s LEFT JOIN e USING (asset_id) LEFT JOIN gaps USING (asset_id)
+"""
+
+PIT_CTE = """
+pit_priced AS (SELECT asset_id, date, close FROM raw_prices WHERE close > 0),
+pit_sp AS (
+  SELECT asset_id, date, TRY_CAST(regexp_extract(split_ratio, '^\\s*([0-9]*\\.?[0-9]+)\\s*[/:]\\s*([0-9]*\\.?[0-9]+)\\s*$', 1) AS DOUBLE) AS a,
+         TRY_CAST(regexp_extract(split_ratio, '^\\s*([0-9]*\\.?[0-9]+)\\s*[/:]\\s*([0-9]*\\.?[0-9]+)\\s*$', 2) AS DOUBLE) AS b
+  FROM (""" + SPLIT_INGEST_SQL + """)
+),
+pit_ev AS (
+  SELECT asset_id, date, a / b AS factor, CAST(NULL AS DOUBLE) AS amount FROM pit_sp WHERE a > 0 AND b > 0
+  UNION ALL
+  SELECT asset_id, date, NULL, amt FROM (SELECT asset_id, date,
+     coalesce(CASE WHEN isnan(unadjusted_value) THEN NULL ELSE unadjusted_value END, value) AS amt
+     FROM (""" + DIVIDEND_INGEST_SQL + """)) WHERE amt IS NOT NULL AND amt <= 99000
+),
+pit_roll AS (
+  SELECT e.asset_id, (SELECT min(p.date) FROM pit_priced p WHERE p.asset_id = e.asset_id AND p.date >= e.date) AS date,
+         e.factor, e.amount
+  FROM pit_ev e
+),
+pit_agg AS (SELECT asset_id, date, product(factor) AS sf, sum(amount) AS dv FROM pit_roll WHERE date IS NOT NULL GROUP BY 1, 2),
+pit_j AS (
+  SELECT p.asset_id, p.date, p.close, coalesce(a.sf, 1.0) AS split_factor, coalesce(a.dv, 0.0) AS dividend,
+         lag(p.close) OVER (PARTITION BY p.asset_id ORDER BY p.date) AS prev_close
+  FROM pit_priced p LEFT JOIN pit_agg a USING (asset_id, date)
+),
+pit AS (
+  SELECT *, (close + dividend) * split_factor / prev_close - 1 AS total_return FROM pit_j
+),
+pit_total_return AS (
+  SELECT asset_id, date, close, split_factor, dividend, total_return,
+    coalesce(product(1 + total_return) OVER (PARTITION BY asset_id ORDER BY date ROWS UNBOUNDED PRECEDING), 1.0) AS tr_index
+  FROM pit
+)
+"""
+
+PIT_TOTAL_RETURN_SQL = _with(RAW_PRICES_CTE, PIT_CTE) + "SELECT * FROM pit_total_return"
+
+VENDOR_RETURN_CHECK_SQL = _with(UNIVERSE_CTE, RAW_PRICES_CTE, CLEAN_PRICES_CTE, PIT_CTE) + """
+, pr AS (SELECT p.asset_id, p.total_return AS a, c.daily_return AS b FROM pit p JOIN clean_prices c USING (asset_id, date)
+         WHERE p.total_return IS NOT NULL AND c.daily_return IS NOT NULL),
+g AS (SELECT asset_id, count(*) AS n_pairs, corr(a, b) AS c, var_samp(a) AS va, var_samp(b) AS vb,
+             count(*) FILTER (WHERE abs(a - b) > 0.01) AS n_divergent FROM pr GROUP BY 1),
+sp AS (SELECT asset_id, count(*) AS n_splits,
+              count(*) FILTER (WHERE close * split_factor / prev_close BETWEEN 0.5 AND 2) AS n_splits_shown
+       FROM pit WHERE split_factor <> 1 GROUP BY 1)
+SELECT asset_id, n_pairs, rho AS corr, coalesce(rho > 0.999, false) AS passed, n_divergent,
+       coalesce(n_splits, 0) AS n_splits, coalesce(n_splits_shown, 0) AS n_splits_shown
+FROM (SELECT *, CASE WHEN n_pairs >= 3 AND va > 0 AND vb > 0 AND NOT isnan(c) THEN c END AS rho FROM g)
+LEFT JOIN sp USING (asset_id)
+"""
+
+DELISTING_RETURNS_SQL = _with(*_PANEL_CHAIN) + """
+, last AS (SELECT asset_id, max(month) AS month, arg_max(return_local, month) AS return_local FROM panel_build GROUP BY 1),
+d AS (SELECT l.asset_id, l.month, x.reason, x.venue_group, l.return_local,
+         CASE WHEN isnan(x.delisting_return) THEN NULL ELSE x.delisting_return END AS vendor,
+         CASE WHEN x.reason = 'performance' AND x.venue_group = 'nyse_amex' THEN -0.30
+              WHEN x.reason = 'performance' AND x.venue_group IN ('nasdaq', 'otc') THEN -0.55 END AS imputed
+      FROM delistings x JOIN last l USING (asset_id))
+SELECT asset_id, month, reason, venue_group, return_local, coalesce(vendor, imputed) AS delisting_return,
+  CASE WHEN vendor IS NOT NULL THEN 'vendor' WHEN imputed IS NOT NULL THEN 'imputed' ELSE 'none' END AS delisting_flag,
+  CASE WHEN coalesce(vendor, imputed) IS NULL THEN return_local
+       ELSE (1 + return_local) * (1 + coalesce(vendor, imputed)) - 1 END AS return_with_delisting
+FROM d
+"""
+
+FACTOR_ALIGNMENT_SQL = _with(*_PANEL_CHAIN) + """
+, m AS (SELECT month, avg(excess_return_usd) AS m FROM panel_build
+        WHERE exchange_code = 'USX' AND data_quality_flag IN ('clean', 'no_beta') AND return_local BETWEEN -1.0 AND 2.0
+        GROUP BY 1 HAVING avg(excess_return_usd) IS NOT NULL),
+f AS (SELECT date AS fm, value AS f FROM factor_ingest WHERE region = 'US' AND model = 'FF3' AND frequency = 'monthly' AND factor_name = 'mkt_rf'),
+l AS (SELECT CAST(unnest(range(-3, 4)) AS INTEGER) AS lag),
+j AS (SELECT l.lag, m.m, f.f FROM l JOIN f ON true JOIN m ON m.month = CAST(f.fm + to_months(l.lag) AS DATE)),
+g AS (SELECT l.lag, count(j.m) AS n, corr(j.m, j.f) AS c, var_samp(j.m) AS va, var_samp(j.f) AS vb
+      FROM l LEFT JOIN j USING (lag) GROUP BY l.lag),
+lr AS (SELECT lag, n, CASE WHEN n >= 3 AND va > 0 AND vb > 0 AND NOT isnan(c) THEN c END AS corr FROM g),
+an AS (SELECT (SELECT f FROM f WHERE fm = DATE '2020-03-01') AS anchor)
+SELECT lag, CAST(n AS BIGINT) AS n, corr, CAST(NULL AS DOUBLE) AS anchor, CAST(NULL AS BOOLEAN) AS passed FROM lr
+UNION ALL
+SELECT NULL, NULL, NULL, anchor,
+  coalesce(abs(anchor + 0.1335) <= 0.005 AND (SELECT corr FROM lr WHERE lag = 0) >= 0.95, false) FROM an
+"""
+
+GLOBAL_BETA_SQL = _with(UNIVERSE_CTE, RAW_PRICES_CTE, CLEAN_PRICES_CTE, FACTOR_CTE, MARKET_CTE,
+                        BETA_CTE.replace("coalesce(v.beta_region, 'Global') AS region", "'Global' AS region")) + \
+    "SELECT asset_id, month, beta_local AS beta_global FROM monthly_beta"
+
+LOAD_STATUS_STREAM_SQL = """
+SELECT asset_id, data_type, count(*) AS n_attempts, arg_max(status, (started_at, status)) AS last_status,
+  bool_or(status = 'ok') AS ever_ok, min(started_at) FILTER (WHERE status = 'ok') AS first_ok_at,
+  arg_min(record_count, (started_at, record_count)) FILTER (WHERE status = 'ok') AS ok_records
+FROM download_log GROUP BY 1, 2
+"""
+
+REFERENCE_SQL.update({
+    "audit_verdict": AUDIT_VERDICT_SQL,
+    "history_depth": HISTORY_DEPTH_SQL,
+    "static_screen": STATIC_SCREEN_SQL,
+    "dynamic_screens": DYNAMIC_SCREENS_SQL,
+    "coverage_gate": COVERAGE_GATE_SQL,
+    "pit_total_return": PIT_TOTAL_RETURN_SQL,
+    "vendor_return_check": VENDOR_RETURN_CHECK_SQL,
+    "delisting_returns": DELISTING_RETURNS_SQL,
+    "factor_alignment": FACTOR_ALIGNMENT_SQL,
+    "global_beta": GLOBAL_BETA_SQL,
+    "load_status_stream": LOAD_STATUS_STREAM_SQL,
+    "bars_stream_ingest": PRICE_HISTORY_INGEST_SQL,
+    "bulk_quotes_stream": PRICE_BULK_UPDATE_SQL,
+})
