@@ -417,8 +417,7 @@ def delisting_returns(spark: SparkSession, root: str) -> DataFrame:
 def global_beta(spark: SparkSession, root: str) -> DataFrame:
     """Month-end beta against the Global market."""
     w = _wh(spark, root)
-    regions = risk.instrument_regions(w.dim_asset, w.landed.venues, region_override="Global")
-    daily = risk.daily_betas(w.clean_prices, regions, w.market, w.settings)
+    daily = risk.daily_betas(w.clean_prices, w.landed.venues, w.market, w.settings, region_override="Global")
     m = risk.monthly_beta(daily)
     return m.select("asset_id", "month", F.col("beta_local").alias("beta_global"))
 

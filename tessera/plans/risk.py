@@ -26,28 +26,46 @@ DAILY_BETA_COLUMNS = [
 BETA_STAT_COLUMNS = ["beta_local", "beta_local_ts", "sigma_i", "sigma_m", "rho_im", "n_daily", "n_3day"]
 
 
+def venue_of(asset_id_col: str = "asset_id"):
+    """An instrument's venue: the first ``:``-separated part of its ``asset_id``."""
+    return F.split(F.col(asset_id_col), ":").getItem(0)
+
+
+def venue_regions(venues: DataFrame, region_override: str | None = None) -> DataFrame:
+    """Venue code -> market region (its beta region, or Global).
+
+    The venue registry is a fixed-size table, so this map is always broadcast.
+    """
+    region = F.lit(region_override) if region_override is not None else F.coalesce("beta_region", F.lit("Global"))
+    return venues.select("exchange_code", region.alias("region"))
+
+
 def instrument_regions(dim_asset: DataFrame, venues: DataFrame, region_override: str | None = None) -> DataFrame:
-    """Each eligible instrument's market region: its venue's beta region, or Global."""
-    eligible = dim_asset.filter(~F.col("exchange_code").isin(*NON_EQUITY_VENUES)).select(
-        "asset_id", "exchange_code"
-    )
-    if region_override is not None:
-        return eligible.select("asset_id", F.lit(region_override).alias("region"))
-    v = F.broadcast(venues.select("exchange_code", "beta_region"))
-    return eligible.join(v, "exchange_code", "left").select(
-        "asset_id", F.coalesce("beta_region", F.lit("Global")).alias("region")
+    """Each eligible instrument's market region (for inspection and reports)."""
+    eligible = dim_asset.filter(~F.col("exchange_code").isin(*NON_EQUITY_VENUES)).select("asset_id", "exchange_code")
+    return eligible.join(F.broadcast(venue_regions(venues, region_override)), "exchange_code", "left").select(
+        "asset_id", F.coalesce("region", F.lit(region_override or "Global")).alias("region")
     )
 
 
 def daily_betas(
     clean: DataFrame,
-    regions: DataFrame,
+    venues: DataFrame,
     market: DataFrame,
     s: PanelSettings = DEFAULT_SETTINGS,
+    region_override: str | None = None,
 ) -> DataFrame:
-    """Rolling beta statistics per instrument and market day."""
-    rows = clean.filter(F.col("adjusted_close") > 0).select("asset_id", "date", "daily_return")
-    rows = rows.join(regions, "asset_id")
+    """Rolling beta statistics per instrument and market day.
+
+    The instrument's region comes from its venue (the ``asset_id`` prefix) via
+    the broadcast venue registry, so no per-instrument table is joined.
+    """
+    rows = clean.filter(F.col("adjusted_close") > 0).select(
+        "asset_id", "date", "daily_return", venue_of().alias("exchange_code")
+    ).filter(~F.col("exchange_code").isin(*NON_EQUITY_VENUES))
+    rows = rows.join(F.broadcast(venue_regions(venues, region_override)), "exchange_code", "left").select(
+        "asset_id", "date", "daily_return", F.coalesce("region", F.lit(region_override or "Global")).alias("region")
+    )
     mk = F.broadcast(market.select("region", "date", "rf", "r3_mkt", "sigma_m"))
     j = rows.join(mk, ["region", "date"])
     per_asset = Window.partitionBy("asset_id")

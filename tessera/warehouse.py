@@ -75,7 +75,7 @@ class Warehouse:
     # -- raw facts --------------------------------------------------------
     @cached_property
     def raw_prices(self) -> DataFrame:
-        return self._stored(ingest.price_history_ingest(self.landed.bars, self.settings))
+        return ingest.price_history_ingest(self.landed.bars, self.settings)
 
     @cached_property
     def raw_splits(self) -> DataFrame:
@@ -91,7 +91,7 @@ class Warehouse:
 
     @cached_property
     def raw_fx(self) -> DataFrame:
-        return self._stored(ingest.fx_ingest(self.landed.fx_quotes, self.fx_currencies, self.settings))
+        return ingest.fx_ingest(self.landed.fx_quotes, self.fx_currencies, self.settings)
 
     @cached_property
     def factors(self) -> DataFrame:
@@ -108,7 +108,7 @@ class Warehouse:
 
     @cached_property
     def trading_calendar(self) -> DataFrame:
-        return self._stored(clean_plan.trading_calendar(self.raw_prices, self.dim_asset))
+        return clean_plan.trading_calendar(self.raw_prices, self.dim_asset)
 
     # -- returns, risk, panel ---------------------------------------------
     @cached_property
@@ -122,8 +122,7 @@ class Warehouse:
 
     @cached_property
     def daily_betas(self) -> DataFrame:
-        regions = risk.instrument_regions(self.dim_asset, self.landed.venues)
-        return self._stored(risk.daily_betas(self.clean_prices, regions, self.market, self.settings))
+        return risk.daily_betas(self.clean_prices, self.landed.venues, self.market, self.settings)
 
     @cached_property
     def monthly_betas(self) -> DataFrame:

@@ -96,8 +96,7 @@ def test_small_window_betas(spark):
     dim = _dim(spark, [("X:A:equity", "X", "USD")])
     cl = clean.clean_prices(_raw(spark, "X:A:equity", series), dim)
     s = PanelSettings(vol_window=3, vol_min=3, corr_window=4, corr_min=3)
-    regions = risk.instrument_regions(dim, venues.withColumn("blacklisted", F.lit(False)))
-    b = risk.daily_betas(cl, regions, market, s).orderBy("date").collect()
+    b = risk.daily_betas(cl, venues, market, s).orderBy("date").collect()
     assert [r.beta_local for r in b[:4]] == [None] * 4
     assert [round(r.rho_im, 9) for r in b[4:]] == [1.0, 1.0]
     assert [round(r.beta_local, 6) for r in b[4:]] == [1.612020, 1.605151]
@@ -113,7 +112,7 @@ def test_flat_price_gives_null_correlation(spark):
     dim = _dim(spark, [("X:A:equity", "X", "USD")])
     cl = clean.clean_prices(_raw(spark, "X:A:equity", [(d, 5.0) for d in days]), dim)
     s = PanelSettings(vol_window=3, vol_min=3, corr_window=4, corr_min=3)
-    b = risk.daily_betas(cl, risk.instrument_regions(dim, venues), factors.market_series(f, venues, 3, 3), s).collect()
+    b = risk.daily_betas(cl, venues, factors.market_series(f, venues, 3, 3), s).collect()
     assert all(r.rho_im is None for r in b)
 
 
