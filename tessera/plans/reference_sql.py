@@ -996,3 +996,158 @@ REFERENCE_SQL.update({
     "bars_stream_ingest": PRICE_HISTORY_INGEST_SQL,
     "bulk_quotes_stream": PRICE_BULK_UPDATE_SQL,
 })
+
+# Lenient number: a JSON number or numeric string; anything else NULL.
+_NUM = "(CASE WHEN isnan(TRY_CAST(trim({x}) AS DOUBLE)) THEN NULL ELSE TRY_CAST(trim({x}) AS DOUBLE) END)"
+# Strict YYYY-MM-DD date.
+_DATE = ("(CASE WHEN regexp_matches(trim({x}), '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') "
+         "THEN CAST(try_strptime(trim({x}), '%Y-%m-%d') AS DATE) END)")
+
+
+def _num(x: str) -> str:
+    return _NUM.format(x=x)
+
+
+def _date(x: str) -> str:
+    return _DATE.format(x=x)
+
+
+PAYLOAD_CTE = """
+pj AS (
+  SELECT asset_id, landed_at, CAST(payload AS JSON) AS j FROM fundamentals
+  WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'
+),
+pj_latest AS (SELECT * FROM pj QUALIFY landed_at = max(landed_at) OVER (PARTITION BY asset_id))
+"""
+
+EARNINGS_LOAD_SQL = _with(PAYLOAD_CTE) + f"""
+, e AS (
+  SELECT p.asset_id, p.landed_at, h.key, h.value AS v FROM pj p, json_each(p.j, '$.Earnings.History') h
+  WHERE json_type(p.j, '$.Earnings.History') = 'OBJECT' AND h.type = 'OBJECT'
+),
+r AS (
+  SELECT asset_id, landed_at,
+    {_date("CASE WHEN json_extract_string(v, '$.reportDate') IS NOT NULL AND json_extract_string(v, '$.reportDate') <> '' THEN json_extract_string(v, '$.reportDate') ELSE key END")} AS report_date,
+    {_num("json_extract_string(v, '$.epsActual')")} AS eps_actual,
+    {_num("json_extract_string(v, '$.epsEstimate')")} AS eps_estimate,
+    {_num("json_extract_string(v, '$.epsDifference')")} AS eps_difference,
+    {_num("json_extract_string(v, '$.surprisePercent')")} AS surprise_pct
+  FROM e
+)
+SELECT asset_id, report_date, eps_actual, eps_estimate, eps_difference, surprise_pct FROM r WHERE report_date IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY asset_id, report_date ORDER BY landed_at, eps_actual NULLS FIRST,
+  eps_estimate NULLS FIRST, eps_difference NULLS FIRST, surprise_pct NULLS FIRST) = 1
+"""
+
+SHARES_OUTSTANDING_LOAD_SQL = _with(PAYLOAD_CTE) + f"""
+, e AS (
+  SELECT p.asset_id, p.landed_at, s.prio, m.key, m.value AS v
+  FROM pj p, (VALUES (0, '$.outstandingShares.quarterly'), (1, '$.outstandingShares.annual')) s(prio, path),
+       json_each(p.j, s.path) m
+  WHERE json_type(p.j, s.path) = 'OBJECT' AND m.type = 'OBJECT'
+),
+r AS (
+  SELECT asset_id, landed_at, prio,
+    {_date("CASE WHEN json_extract_string(v, '$.dateFormatted') IS NOT NULL AND json_extract_string(v, '$.dateFormatted') <> '' THEN json_extract_string(v, '$.dateFormatted') ELSE key END")} AS date,
+    {_num("json_extract_string(v, '$.sharesMln')")} AS shares_mln,
+    TRY_CAST(trunc({_num("json_extract_string(v, '$.shares')")}) AS BIGINT) AS shares_raw
+  FROM e
+)
+SELECT asset_id, date, shares_mln, shares_raw FROM r WHERE date IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY asset_id, date ORDER BY landed_at, prio, shares_mln NULLS FIRST, shares_raw NULLS FIRST) = 1
+"""
+
+FINANCIALS_LOAD_SQL = _with(PAYLOAD_CTE) + f"""
+, secs AS (
+  SELECT st, pt, '$.Financials.' || st || '.' || pt AS path
+  FROM (VALUES ('Balance_Sheet'), ('Income_Statement'), ('Cash_Flow')) a(st), (VALUES ('quarterly'), ('yearly')) b(pt)
+),
+ent AS (
+  SELECT p.asset_id, p.landed_at, s.st AS statement_type, s.pt AS period_type, e.key AS report_key, e.value AS entry
+  FROM pj p, secs s, json_each(p.j, s.path) e
+  WHERE json_type(p.j, s.path) = 'OBJECT' AND e.type = 'OBJECT'
+),
+items AS (
+  SELECT n.asset_id, n.landed_at, n.statement_type, n.period_type, {_date("n.report_key")} AS report_date,
+    {_date("json_extract_string(n.entry, '$.filing_date')")} AS filing_date,
+    json_extract_string(n.entry, '$.currency_symbol') AS currency_symbol,
+    i.key AS line_item, {_num("json_extract_string(i.value, '$')")} AS value
+  FROM ent n, json_each(n.entry) i
+  WHERE i.key NOT IN ('date', 'filing_date', 'currency_symbol')
+)
+SELECT asset_id, report_date, period_type, statement_type, line_item, filing_date, currency_symbol, value FROM items
+WHERE report_date IS NOT NULL AND value IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY asset_id, report_date, period_type, statement_type, line_item
+  ORDER BY landed_at, filing_date NULLS FIRST, currency_symbol NULLS FIRST, value) = 1
+"""
+
+INSIDER_LOAD_SQL = _with(PAYLOAD_CTE) + f"""
+, t AS (
+  SELECT p.asset_id, e.value AS v FROM pj_latest p, json_each(p.j, '$.InsiderTransactions') e
+  WHERE json_type(p.j, '$.InsiderTransactions') IN ('OBJECT', 'ARRAY') AND e.type = 'OBJECT'
+)
+SELECT asset_id,
+  coalesce({_date("json_extract_string(v, '$.date')")}, {_date("json_extract_string(v, '$.transactionDate')")}) AS date,
+  json_extract_string(v, '$.ownerName') AS owner_name, json_extract_string(v, '$.transactionType') AS transaction_type,
+  TRY_CAST(trunc({_num("json_extract_string(v, '$.transactionShares')")}) AS BIGINT) AS shares,
+  {_num("json_extract_string(v, '$.transactionValue')")} AS value,
+  json_extract_string(v, '$.ownerTitle') AS owner_title, json_extract_string(v, '$.securityName') AS security_name
+FROM t
+WHERE coalesce({_date("json_extract_string(v, '$.date')")}, {_date("json_extract_string(v, '$.transactionDate')")}) IS NOT NULL
+"""
+
+ETF_HOLDINGS_LOAD_SQL = _with(PAYLOAD_CTE) + f"""
+, h AS (
+  SELECT p.asset_id, e.value AS v FROM pj_latest p, json_each(p.j, '$.ETF_Data.Holdings') e
+  WHERE json_type(p.j, '$.ETF_Data.Holdings') = 'OBJECT' AND e.type = 'OBJECT'
+)
+SELECT asset_id, json_extract_string(v, '$.Code') AS holding_code, json_extract_string(v, '$.Name') AS holding_name,
+  json_extract_string(v, '$.ISIN') AS holding_isin, {_num("json_extract_string(v, '$.\"Assets_%\"')")} AS weight_pct,
+  json_extract_string(v, '$.Sector') AS sector, json_extract_string(v, '$.Country') AS country,
+  json_extract_string(v, '$.Asset_Class') AS asset_class
+FROM h
+"""
+
+MACRO_INGEST_SQL = f"""
+WITH p AS (
+  SELECT country_iso2, indicator, landed_at, CAST(payload AS JSON) AS j FROM macro_series
+  WHERE country_iso2 IN (SELECT country_iso2 FROM venues WHERE country_iso2 IS NOT NULL AND country_iso2 <> 'XX')
+    AND json_valid(payload) AND json_type(payload) = 'ARRAY'
+),
+e AS (
+  SELECT p.country_iso2, p.indicator, p.landed_at, CAST(x.key AS BIGINT) AS pos, x.value AS v
+  FROM p, json_each(p.j) x WHERE x.type = 'OBJECT'
+),
+r AS (
+  SELECT country_iso2, indicator, landed_at, pos,
+    {_date("coalesce(json_extract_string(v, '$.Date'), json_extract_string(v, '$.date'))")} AS date,
+    coalesce(json_extract_string(v, '$.Period'), json_extract_string(v, '$.period')) AS period,
+    {_num("coalesce(json_extract_string(v, '$.Value'), json_extract_string(v, '$.value'))")} AS value
+  FROM e
+)
+SELECT country_iso2, indicator, date, period, value FROM r WHERE date IS NOT NULL AND value IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY country_iso2, indicator, date ORDER BY landed_at, pos) = 1
+"""
+
+VINTAGE_MANIFEST_SQL = """
+WITH u AS (
+  SELECT 'fundamentals' AS source, asset_id AS request, landed_at, payload FROM fundamentals
+  UNION ALL
+  SELECT 'macro_series', country_iso2 || ':' || indicator, landed_at, payload FROM macro_series
+)
+SELECT source, request, landed_at, CAST(landed_at AS DATE) AS vintage, sha256(payload) AS sha256,
+  CAST(octet_length(encode(payload)) AS BIGINT) AS n_bytes,
+  CAST(CASE WHEN NOT json_valid(payload) THEN NULL WHEN json_type(payload) = 'OBJECT' THEN len(json_keys(payload))
+            WHEN json_type(payload) = 'ARRAY' THEN json_array_length(payload) END AS BIGINT) AS n_elements
+FROM u
+"""
+
+REFERENCE_SQL.update({
+    "earnings_load": EARNINGS_LOAD_SQL,
+    "shares_outstanding_load": SHARES_OUTSTANDING_LOAD_SQL,
+    "financials_load": FINANCIALS_LOAD_SQL,
+    "insider_load": INSIDER_LOAD_SQL,
+    "etf_holdings_load": ETF_HOLDINGS_LOAD_SQL,
+    "macro_ingest": MACRO_INGEST_SQL,
+    "vintage_manifest": VINTAGE_MANIFEST_SQL,
+})
