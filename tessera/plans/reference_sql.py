@@ -1151,3 +1151,166 @@ REFERENCE_SQL.update({
     "macro_ingest": MACRO_INGEST_SQL,
     "vintage_manifest": VINTAGE_MANIFEST_SQL,
 })
+
+
+def _count_of(name: str, sql: str) -> str:
+    return f"SELECT '{name}' AS table_name, (SELECT count(*) FROM ({sql})) AS row_count"
+
+
+TABLE_ROW_COUNTS_SQL = "\nUNION ALL\n".join([
+    _count_of("universe", _with(UNIVERSE_CTE) + "SELECT * FROM dim_asset"),
+    _count_of("price_history_ingest", PRICE_HISTORY_INGEST_SQL),
+    _count_of("split_ingest", SPLIT_INGEST_SQL),
+    _count_of("dividend_ingest", DIVIDEND_INGEST_SQL),
+    _count_of("financials_load", FINANCIALS_LOAD_SQL),
+    _count_of("earnings_load", EARNINGS_LOAD_SQL),
+    _count_of("shares_outstanding_load", SHARES_OUTSTANDING_LOAD_SQL),
+    _count_of("insider_load", INSIDER_LOAD_SQL),
+    _count_of("etf_holdings_load", ETF_HOLDINGS_LOAD_SQL),
+    _count_of("fx_ingest", FX_INGEST_SQL),
+    _count_of("macro_ingest", MACRO_INGEST_SQL),
+    _count_of("factor_ingest", FACTOR_INGEST_SQL),
+    _count_of("clean_prices", CLEAN_PRICES_SQL),
+    _count_of("clean_fx", CLEAN_FX_SQL),
+    _count_of("trading_calendar", TRADING_CALENDAR_SQL),
+    _count_of("panel_build", PANEL_BUILD_SQL),
+    _count_of("quality_scores", QUALITY_SCORES_SQL),
+    "SELECT 'download_log' AS table_name, (SELECT count(*) FROM download_log) AS row_count",
+])
+
+DOWNLOAD_SMART_SQL = "\nUNION ALL\n".join([
+    _count_of("universe", _with(UNIVERSE_CTE) + "SELECT * FROM dim_asset"),
+    _count_of("price_history_ingest", PRICE_HISTORY_INGEST_SQL),
+    _count_of("split_ingest", SPLIT_INGEST_SQL),
+    _count_of("dividend_ingest", DIVIDEND_INGEST_SQL),
+    _count_of("fx_ingest", FX_INGEST_SQL),
+    _count_of("factor_ingest", FACTOR_INGEST_SQL),
+    _count_of("macro_ingest", MACRO_INGEST_SQL),
+])
+
+INTEGRITY_GATE_SQL = _with(*_PANEL_CHAIN) + f"""
+, sp AS ({SPLIT_INGEST_SQL}), dv AS ({DIVIDEND_INGEST_SQL}),
+c AS (
+  SELECT 'raw_price_duplicate_keys' AS "check", (SELECT count(*) FROM raw_prices) - (SELECT count(*) FROM (SELECT DISTINCT asset_id, date FROM raw_prices)) AS n
+  UNION ALL SELECT 'raw_price_orphans', (SELECT count(*) FROM raw_prices WHERE asset_id NOT IN (SELECT asset_id FROM dim_asset))
+  UNION ALL SELECT 'raw_price_null_core', (SELECT count(*) FROM raw_prices WHERE date IS NULL OR close IS NULL OR adjusted_close IS NULL)
+  UNION ALL SELECT 'split_orphans', (SELECT count(*) FROM sp WHERE asset_id NOT IN (SELECT asset_id FROM dim_asset))
+  UNION ALL SELECT 'dividend_orphans', (SELECT count(*) FROM dv WHERE asset_id NOT IN (SELECT asset_id FROM dim_asset))
+  UNION ALL SELECT 'panel_duplicate_keys', (SELECT count(*) FROM panel_build) - (SELECT count(*) FROM (SELECT DISTINCT asset_id, month FROM panel_build))
+  UNION ALL SELECT 'panel_orphans', (SELECT count(*) FROM panel_build WHERE asset_id NOT IN (SELECT asset_id FROM dim_asset))
+  UNION ALL SELECT 'fx_duplicate_keys', (SELECT count(*) FROM fx_raw) - (SELECT count(*) FROM (SELECT DISTINCT date, base_currency, quote_currency FROM fx_raw))
+)
+SELECT "check", CAST(n AS BIGINT) AS n_violations, n = 0 AS passed FROM c
+"""
+
+CORPORATE_ACTION_HISTORY_SQL = _with(UNIVERSE_CTE) + f"""
+, s AS (SELECT asset_id, count(*) AS n_splits, min(date) AS first_split_date, max(date) AS last_split_date,
+               list(split_ratio ORDER BY date) AS split_ratios
+        FROM ({SPLIT_INGEST_SQL}) WHERE asset_id IN (SELECT asset_id FROM dim_asset) GROUP BY 1),
+d AS (SELECT asset_id, count(*) AS n_dividends, avg(value) AS mean_dividend
+      FROM ({DIVIDEND_INGEST_SQL}) WHERE date >= DATE '2020-01-01' AND asset_id IN (SELECT asset_id FROM dim_asset) GROUP BY 1)
+SELECT asset_id, a.name, n_splits, first_split_date, last_split_date, split_ratios, n_dividends, mean_dividend
+FROM s FULL OUTER JOIN d USING (asset_id) JOIN dim_asset a USING (asset_id)
+"""
+
+_SHARES_CTE = f"""
+shares AS (SELECT asset_id, date, coalesce(CAST(shares_raw AS DOUBLE), shares_mln * 1e6) AS shares
+           FROM ({SHARES_OUTSTANDING_LOAD_SQL})),
+me AS (
+  SELECT asset_id, CAST(date_trunc('month', date) AS DATE) AS month, max(date) AS d, arg_max(close, date) AS close_end,
+    count(*) AS n_days, count(*) FILTER (WHERE volume = 0) AS n_zero_volume, sum(volume) AS vsum,
+    avg(abs(daily_return) / (close * volume)) FILTER (WHERE daily_return IS NOT NULL AND close * volume > 0) AS amihud
+  FROM clean_prices GROUP BY ALL
+),
+me_sh AS (SELECT me.*, s.shares FROM me ASOF LEFT JOIN shares s ON me.asset_id = s.asset_id AND me.d >= s.date)
+"""
+
+LAGGED_MARKET_CAP_SQL = _with(UNIVERSE_CTE, RAW_PRICES_CTE, CLEAN_PRICES_CTE, PAYLOAD_CTE, _SHARES_CTE) + """
+SELECT a.asset_id, a.month, a.close_end, a.shares, a.close_end * a.shares AS mktcap_end,
+       b.close_end * b.shares AS mktcap_beg
+FROM me_sh a LEFT JOIN me_sh b ON b.asset_id = a.asset_id AND CAST(b.month + INTERVAL 1 MONTH AS DATE) = a.month
+"""
+
+LIQUIDITY_FLAGS_SQL = _with(UNIVERSE_CTE, RAW_PRICES_CTE, CLEAN_PRICES_CTE, PAYLOAD_CTE, _SHARES_CTE) + """
+SELECT asset_id, month, n_days, n_zero_volume, amihud,
+       CASE WHEN shares IS NULL OR shares = 0 THEN NULL ELSE vsum / shares END AS turnover_ratio
+FROM me_sh
+"""
+
+MONTHLY_COMPOUNDED_SQL = _with(UNIVERSE_CTE, RAW_PRICES_CTE, FX_CTE, PIT_CTE) + """
+, m AS (
+  SELECT asset_id, CAST(date_trunc('month', date) AS DATE) AS month, max(date) AS end_date,
+         CASE WHEN count(total_return) > 0 THEN product(1 + total_return) - 1 END AS return_local
+  FROM pit_total_return GROUP BY ALL
+),
+m2 AS (
+  SELECT m.*, lag(end_date) OVER (PARTITION BY m.asset_id ORDER BY month) AS prev_end, d.currency,
+         CASE d.currency WHEN 'GBX' THEN 'GBP' WHEN 'ILA' THEN 'ILS' ELSE d.currency END AS fc
+  FROM m LEFT JOIN dim_asset d USING (asset_id)
+),
+usd AS (SELECT base_currency AS fc, date, rate FROM clean_fx WHERE quote_currency = 'USD'),
+e AS (SELECT m2.*, u.rate AS fx_end FROM m2 ASOF LEFT JOIN usd u ON u.fc = m2.fc AND m2.end_date >= u.date),
+p AS (SELECT e.*, u.rate AS fx_prev FROM e ASOF LEFT JOIN usd u ON u.fc = e.fc AND e.prev_end >= u.date)
+SELECT asset_id, month, end_date, return_local,
+  CASE WHEN currency = 'USD' THEN return_local ELSE (1 + return_local) * fx_end / fx_prev - 1 END AS return_usd
+FROM p
+"""
+
+RETURN_HISTOGRAM_SQL = _with(*_PANEL_CHAIN) + """
+, r AS (SELECT return_local AS x FROM panel_build WHERE return_local IS NOT NULL AND return_local BETWEEN -1.0 AND 2.0),
+s AS (SELECT count(*) AS n, min(x) AS lo, max(x) AS hi, avg(x) AS mu, stddev_pop(x) AS sd FROM r),
+b AS (SELECT CASE WHEN s.hi > s.lo THEN least(CAST(floor((x - s.lo) / ((s.hi - s.lo) / 200)) AS BIGINT) + 1, 200) ELSE 1 END AS bin
+      FROM r, s),
+g AS (SELECT bin, count(*) AS c FROM b GROUP BY 1),
+grid AS (SELECT CAST(unnest(range(1, CASE WHEN hi > lo THEN 201 ELSE 2 END)) AS INTEGER) AS bin, n, lo, hi, mu, sd FROM s WHERE n > 0),
+h AS (SELECT grid.*, (hi - lo) / 200 AS w, coalesce(g.c, 0) AS n_in_bin FROM grid LEFT JOIN g USING (bin))
+SELECT bin, CASE WHEN hi > lo THEN lo + (bin - 1) * w ELSE lo END AS lower, CASE WHEN hi > lo THEN lo + bin * w ELSE hi END AS upper,
+  n_in_bin, CASE WHEN hi > lo THEN n_in_bin / (n * w) END AS density,
+  CASE WHEN sd > 0 THEN exp(-0.5 * (((CASE WHEN hi > lo THEN lo + (bin - 0.5) * w ELSE lo END) - mu) / sd) ^ 2) / (sd * sqrt(2 * pi())) END AS normal_density
+FROM h
+"""
+
+INDEX_MEMBERSHIP_AS_OF_SQL = _with(PAYLOAD_CTE) + """
+, snaps AS (
+  SELECT asset_id, landed_at, CAST(landed_at AS DATE) AS snap_date, j,
+         row_number() OVER (PARTITION BY asset_id ORDER BY landed_at) AS s_idx
+  FROM pj WHERE json_type(j, '$.ETF_Data.Holdings') = 'OBJECT'
+),
+mem AS (SELECT DISTINCT s.asset_id, s.s_idx, s.snap_date, e.key AS member FROM snaps s, json_each(s.j, '$.ETF_Data.Holdings') e),
+runs AS (SELECT *, s_idx - row_number() OVER (PARTITION BY asset_id, member ORDER BY s_idx) AS grp FROM mem),
+r AS (SELECT asset_id, member, min(snap_date) AS start_date, max(s_idx) AS last_idx FROM runs GROUP BY asset_id, member, grp)
+SELECT r.asset_id, r.member, r.start_date, n.snap_date AS end_date
+FROM r LEFT JOIN snaps n ON n.asset_id = r.asset_id AND n.s_idx = r.last_idx + 1
+"""
+
+FUNDAMENTALS_AS_OF_SQL = _with(*_PANEL_CHAIN) + f"""
+, f AS (
+  SELECT *, greatest(rd, coalesce(filing_date, rd)) AS available_date FROM (
+    SELECT *, CAST(report_date + CASE WHEN period_type = 'quarterly' THEN INTERVAL 3 MONTH ELSE INTERVAL 6 MONTH END AS DATE) AS rd
+    FROM ({FINANCIALS_LOAD_SQL}))
+)
+SELECT p.asset_id, p.month, f.period_type, f.statement_type, f.line_item, f.report_date, f.available_date, f.value
+FROM panel_build p JOIN f ON f.asset_id = p.asset_id AND f.available_date < p.month
+QUALIFY row_number() OVER (PARTITION BY p.asset_id, p.month, f.period_type, f.statement_type, f.line_item
+                           ORDER BY f.report_date DESC) = 1
+"""
+
+_REFRESH_CLEAN = CLEAN_PRICES_CTE.replace("FROM raw_prices", "FROM raw_all")
+DAILY_REFRESH_SQL = _with(
+    UNIVERSE_CTE, RAW_PRICES_CTE, _BULK_CTE, "raw_all AS (SELECT * FROM raw_prices UNION ALL SELECT * FROM bulk_added)",
+    _REFRESH_CLEAN, FX_CTE, MONTHLY_CTE, FACTOR_CTE, MARKET_CTE, BETA_CTE, PANEL_CTE,
+) + "SELECT * FROM panel_build"
+
+REFERENCE_SQL.update({
+    "table_row_counts": TABLE_ROW_COUNTS_SQL,
+    "download_smart": DOWNLOAD_SMART_SQL,
+    "integrity_gate": INTEGRITY_GATE_SQL,
+    "corporate_action_history": CORPORATE_ACTION_HISTORY_SQL,
+    "lagged_market_cap": LAGGED_MARKET_CAP_SQL,
+    "liquidity_flags": LIQUIDITY_FLAGS_SQL,
+    "monthly_compounded": MONTHLY_COMPOUNDED_SQL,
+    "return_histogram": RETURN_HISTOGRAM_SQL,
+    "index_membership_as_of": INDEX_MEMBERSHIP_AS_OF_SQL,
+    "fundamentals_as_of": FUNDAMENTALS_AS_OF_SQL,
+    "daily_refresh": DAILY_REFRESH_SQL,
+})

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -29,6 +30,8 @@ def _duck_rows(con, sql, columns):
     for rec in df.itertuples(index=False):
         row = []
         for v in rec:
+            if isinstance(v, np.ndarray):
+                v = tuple(v.tolist())
             if isinstance(v, pd.Timestamp):
                 v = v.to_pydatetime()
                 if v.time() == dt.time(0) and v.tzinfo is None:
