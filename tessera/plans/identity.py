@@ -75,13 +75,13 @@ def entity_resolution(intervals_with_isin: DataFrame) -> DataFrame:
     )
     w = Window.partitionBy("asset_id").orderBy("interval_no")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
-    after = w.rowsBetween(1, Window.unboundedFollowing)
+    after = Window.partitionBy("asset_id").orderBy(F.desc("interval_no")).rowsBetween(Window.unboundedPreceding, -1)
     iv = iv.select(
         "*",
         F.lag("node").over(w).alias("prev_node"),
         F.lag("isin").over(w).alias("prev_isin"),
         F.last("isin", ignorenulls=True).over(before).alias("known_before"),
-        F.first("isin", ignorenulls=True).over(after).alias("known_after"),
+        F.last("isin", ignorenulls=True).over(after).alias("known_after"),
     )
     left = F.coalesce("prev_isin", "known_before")
     right = F.coalesce("isin", "known_after")

@@ -34,9 +34,12 @@ def _roll_forward(priced: DataFrame, events: DataFrame) -> DataFrame:
     e = events.select("asset_id", "date", F.lit(0).alias("_side"), F.lit(None).cast("date").alias("_pd"),
                       "factor", "amount")
     u = p.unionByName(e)
-    w = (Window.partitionBy("asset_id").orderBy("date", "_side")
-         .rowsBetween(Window.currentRow, Window.unboundedFollowing))
-    rolled = u.select("*", F.first("_pd", ignorenulls=True).over(w).alias("roll_date"))
+    # Walk each history backwards (a priced day sorts before an event on the
+    # same date), so a running last-non-NULL is the next priced day on or
+    # after the event: linear, unlike an unbounded-following frame.
+    w = (Window.partitionBy("asset_id").orderBy(F.desc("date"), F.desc("_side"))
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    rolled = u.select("*", F.last("_pd", ignorenulls=True).over(w).alias("roll_date"))
     return rolled.filter((F.col("_side") == 0) & F.col("roll_date").isNotNull()).select(
         "asset_id", F.col("roll_date").alias("date"), "factor", "amount"
     )
