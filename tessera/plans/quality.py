@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions import round_half_up
+from tessera.operators.order_stats import grouped_quantiles
 from tessera.params import QUALITY_WEIGHTS
 
 
@@ -79,13 +80,17 @@ def quality_scores(clean: DataFrame, dim_asset: DataFrame, calendar: DataFrame,
 def quality_summary(scores: DataFrame) -> DataFrame:
     """Per dimension: mean, median, min, max and interpolated 10th percentile.
 
-    One group per dimension holds one score per instrument, so the exact
-    percentiles are bounded by the instrument count.
+    Exact percentiles come from bucketed rank ranges, so no task gathers all
+    of a dimension's scores.
     """
-    return scores.groupBy("dimension").agg(
-        F.avg("score").alias("mean_score"),
-        F.median("score").alias("median_score"),
-        F.min("score").alias("min_score"),
-        F.max("score").alias("max_score"),
-        F.percentile("score", 0.1).alias("p10_score"),
+    basic = scores.groupBy("dimension").agg(
+        F.avg("score").alias("mean_score"), F.min("score").alias("min_score"), F.max("score").alias("max_score")
+    )
+    q = grouped_quantiles(scores, ["dimension"], "score", [0.5, 0.1])
+    q = q.groupBy("dimension").agg(
+        F.max(F.when(F.col("p") == 0.5, F.col("value"))).alias("median_score"),
+        F.max(F.when(F.col("p") == 0.1, F.col("value"))).alias("p10_score"),
+    )
+    return basic.join(q, "dimension", "left").select(
+        "dimension", "mean_score", "median_score", "min_score", "max_score", "p10_score"
     )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.stats import norm_pdf, norm_ppf
-from tessera.operators.order_stats import rank_ranges, values_at_ranks
+from tessera.operators.order_stats import grouped_quantiles, rank_ranges, values_at_ranks
 from tessera.params import MAIN_REGION_GROUPS
 
 
@@ -172,7 +172,9 @@ def history_depth(raw_prices: DataFrame, year_bins: int = 40, day_bins: int = 50
     for measure, bins in (("years", year_bins), ("trading_days", day_bins)):
         v = per.select(F.col(measure).alias("value")).filter(F.col("value").isNotNull())
         h = _equal_width_histogram(v, measure, bins)
-        med = v.agg(F.median("value").alias("median")).select(F.lit(measure).alias("measure"), "median")
+        med = grouped_quantiles(v.withColumn("measure", F.lit(measure)), ["measure"], "value", [0.5]).select(
+            "measure", F.col("value").alias("median")
+        )
         h = h.join(F.broadcast(med), "measure")
         out = h if out is None else out.unionByName(h)
     return out.select("measure", "bin", F.col("lower").cast("double"), F.col("upper").cast("double"),
@@ -312,12 +314,14 @@ def approx_return_quantiles(panel: DataFrame, probs=(0.01, 0.05, 0.25, 0.5, 0.75
 def outlier_sensitivity(panel: DataFrame, low_q: float = 0.01, high_q: float = 0.99) -> DataFrame:
     """Per month: percentile bounds, outlier count, and means with and without outliers.
 
-    A month's group holds one return per instrument, so its exact percentiles
-    are bounded by the cross-section size.
+    The bounds are exact interpolated percentiles from bucketed rank ranges, so
+    a month's cross-section is never gathered into one task.
     """
     p = panel.filter(F.col("return_local").isNotNull()).select("month", F.col("return_local").alias("r"))
-    b = p.groupBy("month").agg(
-        F.percentile("r", low_q).alias("p01"), F.percentile("r", high_q).alias("p99")
+    q = grouped_quantiles(p, ["month"], "r", [low_q, high_q])
+    b = q.groupBy("month").agg(
+        F.max(F.when(F.col("p") == low_q, F.col("value"))).alias("p01"),
+        F.max(F.when(F.col("p") == high_q, F.col("value"))).alias("p99"),
     )
     j = p.join(b, "month")
     out = (F.col("r") < F.col("p01")) | (F.col("r") > F.col("p99"))

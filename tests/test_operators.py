@@ -13,7 +13,7 @@ from tessera.functions import lenient_date, lenient_double, lenient_long
 from tessera.functions.stats import norm_ppf
 from tessera.operators.asof import asof_lookup, fill_daily
 from tessera.operators.keyed import first_per_key, insert_if_absent, last_per_key, upsert
-from tessera.operators.order_stats import rank_ranges, values_at_ranks
+from tessera.operators.order_stats import grouped_quantiles, rank_ranges, values_at_ranks
 from tessera.operators.rolling import add_row_index, trailing_sums
 
 
@@ -103,3 +103,24 @@ def test_lenient_casts(spark):
     assert [r[1] for r in got] == [None, None, None, 12.7, None, -3.9, 5.0, None]
     d = spark.createDataFrame([("2020-02-29",), ("0000-00-00",), ("",), ("2020-02-30",), ("2020-1-5",), (None,)], "s string")
     assert [r[0] for r in d.select(lenient_date("s")).collect()] == [dt.date(2020, 2, 29), None, None, None, None, None]
+
+
+def test_grouped_quantiles_match_interpolated_percentiles(spark):
+    rng = random.Random(11)
+    rows = [("a", rng.choice([0.0, 1.0, 2.5]) if rng.random() < 0.4 else rng.gauss(0, 3)) for _ in range(301)]
+    rows += [("b", 5.0)] + [("c", x) for x in (1.0, 2.0)] + [("a", None)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    probs = [0.0, 0.01, 0.1, 0.5, 0.99, 1.0]
+    got = {(r.g, r.p): r.value for r in grouped_quantiles(df, ["g"], "x", probs, n_buckets=8).collect()}
+
+    def interp(xs, p):
+        xs = sorted(xs)
+        pos = p * (len(xs) - 1)
+        lo = int(pos)
+        hi = min(lo + 1, len(xs) - 1)
+        return xs[lo] + (pos - lo) * (xs[hi] - xs[lo])
+
+    for g in ("a", "b", "c"):
+        xs = [x for gg, x in rows if gg == g and x is not None]
+        for p in probs:
+            assert got[(g, p)] == pytest.approx(interp(xs, p), rel=1e-12, abs=1e-12)
