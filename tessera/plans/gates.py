@@ -58,14 +58,24 @@ def weekdays_before(d: Column) -> Column:
 
 def coverage_gate(clean: DataFrame) -> DataFrame:
     """Per instrument coverage against a Monday-Friday stand-in calendar."""
+    per_asset = Window.partitionBy("asset_id")
+    c = clean.select(
+        "asset_id", "date", "return_flag",
+        F.min("date").over(per_asset).alias("first"), F.max("date").over(per_asset).alias("last"),
+    )
+    # Gaps are measured between rows that bound stand-in days: weekday rows and
+    # the history's first and last rows.  A weekend row is not a stand-in day,
+    # so it does not interrupt a run of missing weekdays.
+    weekday = F.dayofweek("date").between(2, 6)
+    bounds = c.filter(weekday | (F.col("date") == F.col("first")) | (F.col("date") == F.col("last")))
     w = Window.partitionBy("asset_id").orderBy("date")
-    c = clean.select("asset_id", "date", "return_flag", F.lag("date").over(w).alias("prev"))
+    bounds = bounds.select("asset_id", "date", F.lag("date").over(w).alias("prev"))
     gap = weekdays_before(F.col("date")) - weekdays_before(F.date_add("prev", 1))
+    gaps = bounds.groupBy("asset_id").agg(F.coalesce(F.max(gap), F.lit(0)).alias("max_gap"))
     g = c.groupBy("asset_id").agg(
-        F.min("date").alias("first"), F.max("date").alias("last"), F.count(F.lit(1)).alias("n_rows"),
-        F.coalesce(F.max(gap), F.lit(0)).alias("max_gap"),
+        F.first("first").alias("first"), F.first("last").alias("last"), F.count(F.lit(1)).alias("n_rows"),
         F.count_if(F.col("return_flag") == "sentinel").alias("n_sentinel"),
-    )
+    ).join(gaps, "asset_id")
     expected = weekdays_before(F.date_add("last", 1)) - weekdays_before(F.col("first"))
     return g.select(
         "asset_id", expected.cast("bigint").alias("expected"), "n_rows",

@@ -147,7 +147,9 @@ def fx_ingest(fx_quotes: DataFrame, currencies: DataFrame, s: PanelSettings = DE
     direct = q.filter(F.col("quote_currency") == "USD").join(
         want.withColumnRenamed("currency", "base_currency"), "base_currency", "left_semi"
     )
-    has_direct = direct.select("base_currency").distinct()
+    # Whether a currency has its own USD series is decided over all of its
+    # quotes, not only those inside the sample window.
+    has_direct = fx_quotes.filter(F.col("quote_currency") == "USD").select("base_currency").distinct()
     inverse_src = (
         q.filter(F.col("base_currency") == "USD")
         .join(want.withColumnRenamed("currency", "quote_currency"), "quote_currency", "left_semi")

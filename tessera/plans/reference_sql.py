@@ -141,7 +141,7 @@ fx_inv AS (
     1.0 / NULLIF(open, 0) AS open, 1.0 / NULLIF(low, 0) AS high, 1.0 / NULLIF(high, 0) AS low,
     1.0 / NULLIF(close, 0) AS close, 1.0 / NULLIF(adjusted_close, 0) AS adjusted_close, volume, landed_at
   FROM fx_q WHERE base_currency = 'USD' AND quote_currency IN (SELECT c FROM fx_set)
-    AND quote_currency NOT IN (SELECT base_currency FROM fx_direct)
+    AND quote_currency NOT IN (SELECT base_currency FROM fx_quotes WHERE quote_currency = 'USD')
 ),
 fx_raw AS (
   SELECT date, base_currency, quote_currency, open, high, low, close, adjusted_close, volume FROM (

@@ -191,3 +191,14 @@ def test_legacy_csv_import(spark, tmp_path):
     assert (u.asset_id, u.isin, u.is_active) == ("US:AAA:equity", None, True)
     assert [(r.asset_id, r.close, r.volume) for r in t["prices"].collect()] == [("US:AAA:equity", 10.0, 100)]
     assert t["splits"].count() == 1 and t["dividends"].collect()[0].value == 0.5
+
+
+def test_weekend_row_does_not_break_a_gap(spark):
+    c = spark.createDataFrame(
+        [("X:A:equity", D(2024, 1, 3), "clean"), ("X:A:equity", D(2024, 1, 6), "clean"),
+         ("X:A:equity", D(2024, 1, 10), "clean")],
+        "asset_id string, date date, return_flag string",
+    )
+    r = gates.coverage_gate(c).collect()[0]
+    # Missing stand-in days: Thu 4, Fri 5, Mon 8, Tue 9 -- one run of four.
+    assert (r.expected, r.max_gap) == (6, 4)
