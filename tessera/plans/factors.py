@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import lenient_date
 from tessera.operators.keyed import first_per_key
+from tessera.operators.rolling import add_row_index, sample_std, trailing_sums
 from tessera.params import FF_COLUMNS_BY_COUNT, Q_FACTOR_COLUMNS
 
 FACTOR_COLUMNS = ["date", "frequency", "region", "model", "factor_name", "value"]
@@ -156,14 +157,23 @@ def market_series(
     )
     series = src.join(mkt.withColumnRenamed("region", "src"), "src").select("region", "date", "mkt_rf")
     series = series.join(rf, ["region", "date"], "left").withColumn("rf", F.coalesce("rf", F.lit(0.0)))
-    w = Window.partitionBy("region").orderBy("date")
-    w3 = w.rowsBetween(-2, 0)
-    wv = w.rowsBetween(-(vol_window - 1), 0)
-    lr = F.log1p(F.col("mkt_rf") + F.col("rf"))
+    # Frames count rows.  The volatility frame uses linear block sums rather
+    # than a sliding frame that is re-aggregated for every row.
+    series = add_row_index(series, "region", "date")
+    w = Window.partitionBy("region").orderBy("_rn")
+    series = series.select("*", F.log1p(F.col("mkt_rf") + F.col("rf")).alias("_lr"))
+    series = series.select(
+        "*", F.when(F.col("_rn") >= 2, F.col("_lr") + F.lag("_lr", 1).over(w) + F.lag("_lr", 2).over(w)).alias("r3_mkt")
+    )
+    ok = F.col("mkt_rf").isNotNull()
+    series = trailing_sums(
+        series, "region", vol_window,
+        {"_n": F.when(ok, F.lit(1.0)), "_s": F.col("mkt_rf"), "_ss": F.col("mkt_rf") * F.col("mkt_rf")},
+    )
+    n = F.col("_n")
     return series.select(
-        "region", "date", "mkt_rf", "rf",
-        F.when(F.row_number().over(w) >= 3, F.sum(lr).over(w3)).alias("r3_mkt"),
-        F.when(F.count("mkt_rf").over(wv) >= vol_min, F.stddev_samp("mkt_rf").over(wv)).alias("sigma_m"),
+        "region", "date", "mkt_rf", "rf", "r3_mkt",
+        F.when(n >= vol_min, sample_std(n, F.col("_s"), F.col("_ss"))).alias("sigma_m"),
     )
 
 
