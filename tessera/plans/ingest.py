@@ -83,6 +83,11 @@ def split_ingest(splits: DataFrame, s: PanelSettings = DEFAULT_SETTINGS) -> Data
     )
 
 
+def split_counts(raw_splits: DataFrame) -> DataFrame:
+    """Per instrument: split events loaded."""
+    return raw_splits.groupBy("asset_id").agg(F.count(F.lit(1)).alias("n_events"))
+
+
 DIVIDEND_COLUMNS = [
     "asset_id", "date", "value", "unadjusted_value", "currency", "declaration_date",
     "record_date", "payment_date", "period",

@@ -83,6 +83,19 @@ class TableStore:
         """Replace the whole table (as a new version)."""
         self._write_version(name, df)
 
+    def overwrite_scope(self, name: str, df: DataFrame, scope_col: str, scopes: DataFrame) -> None:
+        """Replace every row whose ``scope_col`` is in ``scopes`` with ``df``'s rows.
+
+        Written as a new version rather than a dynamic partition overwrite, so a
+        scope whose new content is empty loses its old rows instead of keeping them.
+        """
+        keys = scopes.select(scope_col).distinct()
+        if not self.exists(name):
+            self._write_version(name, df)
+            return
+        kept = self.read(name).join(keys, scope_col, "left_anti")
+        self._write_version(name, kept.unionByName(df.select(*kept.columns)))
+
     def is_done(self, step: str) -> bool:
         return self._exists(f"{self.base}/_done/{step}")
 
