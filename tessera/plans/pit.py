@@ -7,7 +7,6 @@ before the day, and statement figures once they are public.
 
 from __future__ import annotations
 
-import datetime as _dt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
