@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions import alias_currency, lenient_date, nan_to_null
-from tessera.operators.keyed import first_per_key, last_per_key
+from tessera.operators.keyed import first_per_key
 from tessera.params import BULK_SKIP_VENUES, CORE_CURRENCIES, DEFAULT_SETTINGS, PanelSettings
 
 PRICE_COLUMNS = ["open", "high", "low", "close", "adjusted_close"]
@@ -57,21 +57,27 @@ def price_batch_counts(bars: DataFrame, s: PanelSettings = DEFAULT_SETTINGS) ->
 
 
 def price_revision_upsert(bars: DataFrame, s: PanelSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Last-write-wins bars with how often each key landed and whether it changed."""
+    """Last-write-wins bars with how often each key landed and whether it changed.
+
+    One aggregate per (asset_id, date) carries the latest version, the landing
+    count and the smallest and largest value tuples, so the bars are shuffled
+    once (after map-side combining) and never joined back.
+    """
     kept = _clean_bars(bars, s)
-    latest = last_per_key(kept, ["asset_id", "date"], ["landed_at", "batch_id"], [*PRICE_COLUMNS, "volume"])
-    # NaN was mapped to NULL above, so a NULL-safe distinct count of the value
-    # tuple tells whether every landing agreed.
-    versions = kept.groupBy("asset_id", "date").agg(
+    values = F.struct(*PRICE_COLUMNS, "volume")
+    latest = F.struct(F.col("landed_at").alias("_o0"), F.col("batch_id").alias("_o1"), *PRICE_COLUMNS, "volume")
+    agg = kept.groupBy("asset_id", "date").agg(
+        F.max(latest).alias("_w"),
         F.count(F.lit(1)).alias("n_landings"),
-        F.min(F.struct(*PRICE_COLUMNS, "volume")).alias("_lo"),
-        F.max(F.struct(*PRICE_COLUMNS, "volume")).alias("_hi"),
+        F.min(values).alias("_lo"),
+        F.max(values).alias("_hi"),
     )
-    rev = versions.select(
-        "asset_id", "date", "n_landings",
-        (~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("revised"),
+    # NaN was mapped to NULL above, so comparing the smallest and largest value
+    # tuples NULL-safely tells whether every landing agreed.
+    return agg.select(
+        "asset_id", "date", *[F.col(f"_w.{c}").alias(c) for c in [*PRICE_COLUMNS, "volume"]],
+        "n_landings", (~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("revised"),
     )
-    return latest.join(rev, ["asset_id", "date"]).select(*RAW_PRICE_COLUMNS, "n_landings", "revised")
 
 
 def split_ingest(splits: DataFrame, s: PanelSettings = DEFAULT_SETTINGS) -> DataFrame:
