@@ -8,6 +8,8 @@ re-planned from runtime statistics.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 
@@ -37,25 +39,21 @@ def build_session(
     return b.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared folder for reliable checkpoints, from the session's settings.
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared folder for intermediate tables, from ``spark.checkpoint.dir``.
 
-    Uses the context's checkpoint directory, else ``spark.checkpoint.dir``.  Only
-    when neither is set and Spark runs in local mode is a fresh private folder
-    created, since a machine-local folder is not reachable from a cluster.
-    Returns None when no usable folder exists.
+    Only when it is unset and Spark runs in local mode is a new private folder
+    made.  On a cluster a machine-local folder would be out of other executors'
+    reach, so a missing setting is an error there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     conf = spark.conf.get("spark.checkpoint.dir", None)
-    if conf:
-        sc.setCheckpointDir(conf)
-        return sc.getCheckpointDir()
-    if sc.master.startswith("local"):
-        import tempfile
-
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tessera-checkpoint-"))
-        return sc.getCheckpointDir()
-    return None
+    if not conf:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        conf = tempfile.mkdtemp(prefix="tessera-checkpoint-")
+    sc.setCheckpointDir(conf)
+    return sc.getCheckpointDir()

@@ -38,7 +38,9 @@ class Warehouse:
         self.root = root
         self.settings = settings
         self.landed = Landed(spark, root)
-        self.materialize = materialize and checkpoint_dir(spark) is not None
+        self.materialize = materialize
+        if materialize:
+            checkpoint_dir(spark)
 
     def with_raw_prices(self, raw_prices: DataFrame) -> "Warehouse":
         """A warehouse over the same inputs whose raw price table is replaced."""
