@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-#: Distinct words whose ids a worker remembers; the memory is emptied when full.
-WORDS_KEPT = 600_000
+#: Distinct words and parts of words whose ids a worker remembers; a full memory is emptied.
+WORDS_KEPT, PARTS_KEPT = 400_000, 1_000_000
 #: Characters of text that a worker encodes at a time; a longer text is encoded alone.
 TEXT_TOGETHER = 4_000_000
 
@@ -34,13 +34,13 @@ BYTE_CHARACTERS = {b: 256 + n for n, b in enumerate([*range(33), *range(127, 161
 class Remembered(dict):
     """Results of ``find`` by key, computed when first asked for."""
 
-    def __init__(self, find: Callable[[str], bytes]):
+    def __init__(self, find: Callable[[str], bytes], most: int = WORDS_KEPT):
         super().__init__()
-        self.find = find
+        self.find, self.most = find, most
 
     def __missing__(self, key: str) -> bytes:
         value = self.find(key)
-        if len(self) >= WORDS_KEPT:
+        if len(self) >= self.most:
             self.clear()
         if len(key) < 40:
             self[key] = value
@@ -59,7 +59,7 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.words = Remembered(self._word)
-        self.parts = Remembered(self._part)
+        self.parts = Remembered(self._part, PARTS_KEPT)
 
     def _part(self, part: str) -> bytes:
         return array("I", [t.id for t in self.model.tokenize(part)]).tobytes()
