@@ -1,7 +1,7 @@
 """Encode texts with a SentencePiece BPE model under seeded merge-dropout, and decode them.
 
 The agenda holds the possible merges of neighbouring pieces, best score first.  Each one
-that comes up is skipped if a hash of seed, variant, word, place and piece says so, which
+that comes up is skipped if a hash of seed, variant, word, place and score says so, which
 gives the same word several segmentations.  The hash makes them reproducible: they do not
 depend on partitions or retries.  All of them decode to the text that went in.
 """
@@ -16,6 +16,8 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,17 +34,18 @@ VARIANTS = 4
 class DropoutEncoder:
     def __init__(self, model: str, dropout: float, seed: int):
         sp = SentencePieceProcessor(model_file=model)
-        self.dropout, self.seed = int(dropout * 2**64), seed
+        self.dropout, self.seed = int(dropout * 2**32), seed
         size = sp.get_piece_size()
         special = [sp.is_control(i) or sp.is_unknown(i) or sp.is_unused(i) for i in range(size)]
         pieces = [sp.id_to_piece(i) for i in range(size)]
         self.bytes = {int(p[3:5], 16): i for i, p in enumerate(pieces) if sp.is_byte(i)}
         self.ids = {p: i for i, p in enumerate(pieces) if not special[i] and not sp.is_byte(i)}
         self.scores = {p: sp.get_score(i) for p, i in self.ids.items()}
-        self.spelled = [
+        spelled = [
             bytes([int(p[3:5], 16)]) if sp.is_byte(i) else b"" if special[i] else p.replace(BLANK, " ").encode()
             for i, p in enumerate(pieces)
         ]
+        self.spelled = pa.array(spelled, pa.binary())
         # No piece has a line break, or a blank after another character: texts fall apart there.
         apart = not any("\n" in p or re.search(f"[^{BLANK}]{BLANK}", p) for p in self.ids)
         self.units = re.compile(f"\n|{BLANK}+[^{BLANK}\n]*|[^{BLANK}\n]+" if apart else r"(?s:.+)")
@@ -51,31 +54,30 @@ class DropoutEncoder:
     def segment(self, word: str, variant: int) -> bytes:
         """Ids of one unit, as 32-bit integers."""
         symbols: list[str | None] = list(word)
-        after, before = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
-        agenda: list[tuple[float, int, str]] = []
+        end = len(symbols)
+        after, before = list(range(1, end + 1)), list(range(-1, end - 1))
+        scores, skipped = self.scores, self.dropout
         key = xxhash.xxh3_64_intdigest(word.encode("utf-8", "surrogatepass"), self.seed * VARIANTS + variant)
-
-        def propose(left: int) -> None:
-            if left >= 0 and after[left] < len(symbols):
-                both = symbols[left] + symbols[after[left]]
-                if both in self.scores:
-                    heapq.heappush(agenda, (-self.scores[both], left, both))
-
-        for i in range(len(symbols)):
-            propose(i)
+        agenda = [(-scores[both], i, both) for i, both in enumerate(map("".join, zip(word, word[1:]))) if both in scores]
+        heapq.heapify(agenda)
         while agenda:
-            _, left, both = heapq.heappop(agenda)
-            right = after[left] if symbols[left] is not None else len(symbols)
-            if right >= len(symbols) or symbols[left] + symbols[right] != both:
+            score, left, both = heapq.heappop(agenda)
+            right = after[left]
+            if symbols[left] is None or right == end or symbols[left] + symbols[right] != both:
                 continue  # one of the two has been merged otherwise
-            if self.dropout and xxhash.xxh3_64_intdigest(f"{left} {both}", key) < self.dropout:
+            if skipped and (key ^ int(score) * 0x9E3779B97F4A7C15 ^ left * 0xC2B2AE3D27D4EB4F) * 0xD6E8FEB86659FD93 >> 32 & 0xFFFFFFFF < skipped:
                 continue
             symbols[left], symbols[right] = both, None
-            after[left] = after[right]
-            if after[right] < len(symbols):
-                before[after[right]] = left
-            propose(before[left])
-            propose(left)
+            after[left] = next_one = after[right]
+            if next_one < end:
+                before[next_one] = left
+                longer = both + symbols[next_one]
+                if longer in scores:
+                    heapq.heappush(agenda, (-scores[longer], left, longer))
+            if before[left] >= 0:
+                longer = symbols[before[left]] + both
+                if longer in scores:
+                    heapq.heappush(agenda, (-scores[longer], before[left], longer))
         out = array("i")
         for s in symbols:
             if s in self.ids:
@@ -107,7 +109,10 @@ class DropoutEncoder:
         return np.array(out, np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
-        return b"".join([self.spelled[i] for i in ids.tolist()]).decode("utf-8", "surrogatepass")[1:]
+        spelled = self.spelled.take(pa.array(ids, pa.int32()))
+        # The values of an Arrow column lie behind each other in its last buffer.
+        size = pc.sum(pc.binary_length(spelled)).as_py() or 0
+        return spelled.buffers()[2][:size].to_pybytes().decode("utf-8", "surrogatepass")[1:] if size else ""
 
 
 @lru_cache(maxsize=2)
