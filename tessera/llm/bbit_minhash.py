@@ -79,19 +79,19 @@ def packed_low_bits(least: np.ndarray) -> bytes:
     return b"".join(np.packbits(p.astype(np.uint8)).tobytes() for p in planes)
 
 
-def estimated_similarity(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Jaccard similarity of each signature in ``a`` with each in ``b``.
+def row_similarity(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Estimated Jaccard similarity of signatures along the last axis, which holds 64-bit words.
 
-    Signatures are rows of 64-bit words.  Unequal minima agree in their low bits with
-    probability 2^-b, which the estimate takes out.
+    Unequal minima agree in their low bits with probability 2^-b, which the estimate
+    takes out.
     """
     plane = MINIMA // 64
-    differ = np.zeros((len(a), len(b)), np.uint16)
+    differ = 0
     for word in range(plane):
-        x = np.zeros((len(a), len(b)), np.uint64)
-        for bit in range(LOW_BITS):
-            x |= a[:, None, bit * plane + word] ^ b[None, :, bit * plane + word]
-        differ += np.bitwise_count(x)
+        x = a[..., word] ^ b[..., word]
+        for bit in range(1, LOW_BITS):
+            x |= a[..., bit * plane + word] ^ b[..., bit * plane + word]
+        differ = differ + np.bitwise_count(x).astype(np.float32)
     chance = 0.5**LOW_BITS
     return (1 - differ / MINIMA - chance) / (1 - chance)
 
@@ -104,6 +104,9 @@ def estimate_cutoff(threshold: float) -> float:
 
 def intersections(sets: list[np.ndarray]) -> np.ndarray:
     """Sizes of the pairwise intersections, from a product of membership matrices."""
+    if len(sets) == 2:
+        common = len(np.intersect1d(*sets, assume_unique=True))
+        return np.array([[len(sets[0]), common], [common, len(sets[1])]])
     values, member = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     _, column, count = np.unique(values, return_inverse=True, return_counts=True)
     shared = count[column] > 1  # a shingle of one set is in no intersection
@@ -112,24 +115,47 @@ def intersections(sets: list[np.ndarray]) -> np.ndarray:
     order = np.argsort(column, kind="stable")
     column, member = column[order], member[order]
     out = np.zeros((len(sets), len(sets)), np.float64)
-    width = max(64, 8_000_000 // len(sets))
-    for low in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+    columns = int(column[-1]) + 1 if len(column) else 0
+    width = max(1, min(columns, 8_000_000 // len(sets)))
+    for low in range(0, columns, width):
         a, b = np.searchsorted(column, [low, low + width])
         held = np.zeros((len(sets), width), np.float32)
         held[member[a:b], column[a:b] - low] = 1
         out += held @ held.T
+    np.fill_diagonal(out, [len(s) for s in sets])
     return out.astype(np.int64)
 
 
+def likely_pairs(cutoff: float):
+    """Of pairs given with both signatures, those estimated to reach ``cutoff``."""
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                x, y = (np.frombuffer(b"".join(batch[c]), np.uint64).reshape(len(batch), -1) for c in ("left", "right"))
+                yield batch.loc[row_similarity(x, y) >= cutoff, ["a", "b"]]
+
+    return compare
+
+
 def likely_edges(cutoff: float):
+    """A spanning forest of the pairs in each bucket that are estimated to reach ``cutoff``."""
+
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        left, right, held = [], [], 0
         for g in sorted_groups(batches, ["bucket", "low", "high"]):
             if len(g["rep"]) < 2:
                 continue
             signatures = np.frombuffer(b"".join(g["signature"]), np.uint64).reshape(len(g["rep"]), -1)
-            a, b = spanning_edges(estimated_similarity(signatures, signatures) >= cutoff)
-            if len(a):
-                yield pd.DataFrame({"a": g["rep"][a], "b": g["rep"][b]})
+            a, b = spanning_edges(row_similarity(signatures[:, None], signatures[None]) >= cutoff)
+            left.append(g["rep"][a])
+            right.append(g["rep"][b])
+            held += len(a)
+            if held > 10_000:
+                yield pd.DataFrame({"a": np.concatenate(left), "b": np.concatenate(right)})
+                left, right, held = [], [], 0
+        if held:
+            yield pd.DataFrame({"a": np.concatenate(left), "b": np.concatenate(right)})
 
     return compare
 
@@ -195,13 +221,24 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     reps = stored(reps.withColumn("rep", F.xxhash64("fingerprint")), "sets")
 
     buckets = reps.select("rep", F.explode("buckets").alias("bucket"))
-    shared = buckets.groupBy("bucket").count().where("count > 1").select(F.col("bucket").alias("_bucket"))
-    members = buckets.join(shared, F.col("bucket") == F.col("_bucket")).select("bucket", "rep")
+    shared = stored(
+        buckets.groupBy("bucket").agg(F.count("*").alias("n"), F.min("rep").alias("a"), F.max("rep").alias("b")).where("n > 1"), "buckets"
+    )
+    cutoff = estimate_cutoff(percent / 100)
+    known = reps.select(F.col("rep").alias("_rep"), "signature")
+    # Most buckets hold two sets, and near copies meet in many: such a pair is compared once.
+    pairs = shared.where("n = 2").select("a", "b").distinct()
+    pairs = pairs.join(known, F.col("a") == F.col("_rep")).select("a", "b", F.col("signature").alias("left"))
+    pairs = pairs.join(known, F.col("b") == F.col("_rep")).select("a", "b", "left", F.col("signature").alias("right"))
+    likely = pairs.mapInPandas(likely_pairs(cutoff), "a long, b long")
+
+    larger = shared.where("n > 2").select(F.col("bucket").alias("_bucket"))
+    members = buckets.join(larger, F.col("bucket") == F.col("_bucket")).select("bucket", "rep")
     members = block_pairs(members, "bucket", "rep", F.lit(1), BUCKET_BLOCK)
-    members = members.join(reps.select(F.col("rep").alias("_rep"), "signature"), F.col("rep") == F.col("_rep"))
+    members = members.join(known, F.col("rep") == F.col("_rep"))
     members = members.select("bucket", "low", "high", "rep", "signature").repartition("bucket", "low", "high")
-    likely = members.sortWithinPartitions("bucket", "low", "high").mapInPandas(
-        likely_edges(estimate_cutoff(percent / 100)), "a long, b long"
+    likely = likely.union(
+        members.sortWithinPartitions("bucket", "low", "high").mapInPandas(likely_edges(cutoff), "a long, b long")
     )
     families = components(likely).select(F.col("id").alias("rep"), F.col("component").alias("family"))
 
