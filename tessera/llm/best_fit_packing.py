@@ -30,17 +30,16 @@ NUMBERED_TOGETHER = 200_000
 def dominant_sets(counts: dict[int, int], capacity: int) -> tuple[list[tuple[tuple[int, ...], int]], dict[int, int]]:
     """Fix dominating sequences; return them with their multiplicity, and the rest.
 
-    With ``j`` the largest piece left, ``k`` the largest that fits beside it and ``s``
-    the two smallest left, ``{j}`` is fixed if nothing fits, and ``{j, k}`` if it fills
+    With ``j`` a piece, taken from the largest on, and ``k`` the largest that fits beside
+    it, ``{j}`` is fixed if nothing fits, and ``{j, k}`` if it fills
     the sequence, if no third piece fits, or if at most two more pieces fit beside
     ``j`` and no two that fit weigh more than ``k``.  Any sequence holding ``j`` can
     then be exchanged for the fixed one without using more sequences.  Pieces that
-    settle no criterion go to the remainder.
+    settle no criterion remain, and count as alternatives for smaller ones.
     """
     left = {n: c for n, c in counts.items() if c > 0}
     lengths = sorted(left)
     fixed: list[tuple[tuple[int, ...], int]] = []
-    rest: dict[int, int] = {}
 
     def take(length: int, number: int) -> None:
         left[length] -= number
@@ -56,37 +55,30 @@ def dominant_sets(counts: dict[int, int], capacity: int) -> tuple[list[tuple[tup
                 break
         return out
 
-    while lengths:
-        j = lengths[-1]
-        room = capacity - j
-        at = bisect_left(lengths, room + 1) - 1
-        if at >= 0 and lengths[at] == j and left[j] == 1:
-            at -= 1
-        if at < 0:
-            number = left[j]
-            fixed.append(((j,), number))
-            take(j, number)
-            continue
-        k = lengths[at]
-        least = smallest(3, j)
-        settled = k == room or len(least) < 2 or sum(least[:2]) > room
-        if not settled and (len(least) < 3 or sum(least) > room):
-            settled = best_pair(lengths, left, j, room) <= k
-        if settled and j == k:
-            number = left[j] // 2
-            fixed.append(((j, j), number))
-            take(j, 2 * number)
-        elif settled:
-            # The criterion looks at the pieces that are left, and holds on as long
-            # as k is not used up: fewer pieces can only rule out alternatives.
-            number = min(left[j], left[k])
+    for j in sorted(counts, reverse=True):
+        while left.get(j):
+            room = capacity - j
+            at = bisect_left(lengths, room + 1) - 1
+            if at >= 0 and lengths[at] == j and left[j] == 1:
+                at -= 1
+            if at < 0:
+                fixed.append(((j,), left[j]))
+                take(j, left[j])
+                break
+            k = lengths[at]
+            least = smallest(3, j)
+            settled = k == room or len(least) < 2 or sum(least[:2]) > room
+            if not settled and (len(least) < 3 or sum(least) > room):
+                settled = best_pair(lengths, left, j, room) <= k
+            if not settled:
+                break
+            # The criterion holds on until one of the two lengths is used up: fewer
+            # pieces can only rule out alternatives.
+            number = left[j] // 2 if j == k else min(left[j], left[k])
             fixed.append(((j, k), number))
             take(j, number)
             take(k, number)
-        else:
-            rest[j] = left[j]
-            take(j, left[j])
-    return fixed, rest
+    return fixed, left
 
 
 def best_pair(lengths: list[int], left: dict[int, int], j: int, room: int) -> int:

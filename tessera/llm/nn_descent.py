@@ -234,7 +234,9 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataF
         lists = stored(best_neighbours(found if lists is None else found.union(edges_of(lists)), lists, threshold), "lists")
         while True:
             better = stored(neighbours_of_neighbours(lists, base, threshold), "better")
+            listed = edges_of(lists).select(F.col("id").alias("_id"), F.col("other").alias("_other"))
             new = better.where(F.col("cosine") >= threshold - SLACK)
+            new = stored(new.join(listed, (F.col("id") == F.col("_id")) & (F.col("other") == F.col("_other")), "left_anti"), "new")
             edges = edges.union(new.select(F.col("id").alias("a"), F.col("other").alias("b")))
             lists = stored(best_neighbours(edges_of(lists).union(better), lists, threshold), "lists")
             if new.isEmpty():
