@@ -21,14 +21,18 @@ def nan_to_null(c: Column | str) -> Column:
     return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
 
 
+PLAIN_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def lenient_double(c: Column | str) -> Column:
     """A number, or a string that parses as one, as a double; anything else NULL.
 
     Empty strings, ``None``, ``-``, ``N/A`` and other text give NULL, and so
-    does NaN.  Works on string or numeric input.
+    do NaN, infinities, hexadecimal numbers and numbers with a type letter.  Works
+    on string or numeric input.
     """
-    v = F.trim(_col(c).cast("string")).try_cast("double")
-    return nan_to_null(v)
+    text = F.trim(_col(c).cast("string"))
+    return F.when(text.rlike(PLAIN_NUMBER), text.try_cast("double"))
 
 
 def lenient_long(c: Column | str) -> Column:

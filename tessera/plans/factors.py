@@ -56,7 +56,7 @@ def _percent_tables(files: DataFrame) -> DataFrame:
     )
     exploded = f.filter(F.col("_names").isNotNull()).select(
         "file_name", "line_no", "frequency", "region", "model", "_date", "_names",
-        F.posexplode(F.slice("_f", 2, 100)).alias("_pos", "_raw"),
+        F.posexplode(F.slice("_f", F.lit(2), F.size("_f"))).alias("_pos", "_raw"),
     )
     return exploded.select(
         "file_name", "line_no",
@@ -84,7 +84,7 @@ def _q_factors(files: DataFrame) -> DataFrame:
         pos = F.array_position(F.col("_hdr"), name_col).cast("int")
         return F.when(pos > 0, F.try_element_at(F.col("_f"), pos))
 
-    mkt_name = F.element_at(F.filter("_hdr", lambda x: x.contains("mkt")), 1)
+    mkt_name = F.try_element_at(F.filter("_hdr", lambda x: x.contains("mkt")), F.lit(1))
     year = F.trim(cell(F.lit("year"))).try_cast("int")
     month = F.trim(cell(F.lit("month"))).try_cast("int")
     date = F.try_make_timestamp_ntz(year, month, F.lit(1), F.lit(0), F.lit(0), F.lit(0)).cast("date")

@@ -240,8 +240,8 @@ PROFILE_FIELDS = (
     ("etf_isin", "ETF_Data", "ISIN", "string"),
     ("etf_company_name", "ETF_Data", "Company_Name", "string"),
     ("etf_domicile", "ETF_Data", "Domicile", "string"),
-    ("etf_net_expense_ratio", "ETF_Data", "NetExpenseRatio", "double"),
-    ("etf_total_assets", "ETF_Data", "TotalAssets", "double"),
+    ("etf_net_expense_ratio", "ETF_Data", "Net_Expense_Ratio", "double"),
+    ("etf_total_assets", "ETF_Data", "Total_Assets", "double"),
     ("etf_holdings_count", "ETF_Data", "Holdings_Count", "long"),
 )
 

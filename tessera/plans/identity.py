@@ -12,8 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.columns import asset_class_of
 from tessera.operators.asof import asof_lookup
 from tessera.operators.islands import run_ids
+from tessera.session import checkpoint_dir
 
 
 def listing_intervals(raw_prices: DataFrame, max_gap_days: int = 90) -> DataFrame:
@@ -31,17 +33,23 @@ def listing_intervals(raw_prices: DataFrame, max_gap_days: int = 90) -> DataFram
     )
 
 
+#: Longest break in trading after which a ticker still counts as the same security
+#: when no ISIN says so.
+ADJACENT_DAYS = 366
+
+
 def interval_isins(intervals: DataFrame, listings: DataFrame, dim_asset: DataFrame) -> DataFrame:
     """Attach to each interval the ISIN its ticker was listed with while it traded.
 
-    A landing's ISIN counts for the interval that was current (the latest one
+    A share and a warrant may have one ticker, so a listing belongs to the instrument of
+    its own class.  A landing's ISIN counts for the interval that was current (the latest one
     starting on or before the landing date).
     """
     obs = listings.filter(F.col("isin").isNotNull() & (F.col("isin") != "")).select(
-        "exchange_code", F.col("code").alias("ticker"), "landed_on", "isin"
+        "exchange_code", F.col("code").alias("ticker"), asset_class_of("vendor_type").alias("class"), "landed_on", "isin"
     )
-    ids = dim_asset.select("asset_id", "exchange_code", "ticker")
-    obs = obs.join(ids, ["exchange_code", "ticker"]).select("asset_id", "landed_on", "isin").distinct()
+    ids = dim_asset.select("asset_id", "exchange_code", "ticker", F.element_at(F.split("asset_id", ":"), -1).alias("class"))
+    obs = obs.join(ids, ["exchange_code", "ticker", "class"]).select("asset_id", "landed_on", "isin").distinct()
     starts = intervals.select("asset_id", "interval_no", "first_date")
     tagged = asof_lookup(obs, starts.withColumnRenamed("first_date", "start"), ["asset_id"], "landed_on", "start",
                          ["interval_no"])
@@ -50,21 +58,25 @@ def interval_isins(intervals: DataFrame, listings: DataFrame, dim_asset: DataFra
     return intervals.join(best, ["asset_id", "interval_no"], "left")
 
 
-def _components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 50) -> DataFrame:
-    """Connected components by min-label propagation (labels are node ids)."""
-    labels = nodes.select("node", F.col("node").alias("label"))
+def _components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Connected components by min-label propagation, until no label changes.
+
+    Each round also takes over the label's own label, so long chains need few rounds.
+    """
+    checkpoint_dir(nodes.sparkSession)
+    labels = nodes.select("node", F.col("node").alias("label")).checkpoint(eager=True)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    for _ in range(max_rounds):
+    while True:
         proposals = both.join(labels.withColumnRenamed("node", "src"), "src").select(
             F.col("dst").alias("node"), "label"
         )
-        new = labels.unionByName(proposals).groupBy("node").agg(F.min("label").alias("label"))
-        new = new.checkpoint(eager=True) if new.sparkSession.sparkContext.getCheckpointDir() else new.cache()
+        near = labels.unionByName(proposals).groupBy("node").agg(F.min("label").alias("label")).checkpoint(eager=True)
+        further = near.select(F.col("node").alias("label"), F.col("label").alias("next"))
+        new = near.join(further, "label").select("node", F.least("label", "next").alias("label")).checkpoint(eager=True)
         changed = new.join(labels.withColumnRenamed("label", "old"), "node").filter(F.col("label") != F.col("old"))
         labels = new
         if changed.isEmpty():
-            break
-    return labels
+            return labels
 
 
 def entity_resolution(intervals_with_isin: DataFrame) -> DataFrame:
@@ -80,13 +92,14 @@ def entity_resolution(intervals_with_isin: DataFrame) -> DataFrame:
         "*",
         F.lag("node").over(w).alias("prev_node"),
         F.lag("isin").over(w).alias("prev_isin"),
+        F.datediff("first_date", F.lag("last_date").over(w)).alias("gap_days"),
         F.last("isin", ignorenulls=True).over(before).alias("known_before"),
         F.last("isin", ignorenulls=True).over(after).alias("known_after"),
     )
     left = F.coalesce("prev_isin", "known_before")
     right = F.coalesce("isin", "known_after")
     same_isin = F.col("prev_isin").isNotNull() & (F.col("prev_isin") == F.col("isin"))
-    no_conflict = left.isNull() | right.isNull() | (left == right)
+    no_conflict = (left.isNull() | right.isNull() | (left == right)) & (F.col("gap_days") <= ADJACENT_DAYS)
     chain = iv.filter(F.col("prev_node").isNotNull()).select(
         F.col("prev_node").alias("src"), F.col("node").alias("dst"),
         F.when(same_isin, "isin").when(no_conflict, "adjacency").alias("method"),
@@ -125,9 +138,10 @@ CLASS_WORDS = r"\b(CLASS|CL|SERIES|SER)\s+[A-Z]\b|\b(ORD|ORDINARY|SHARES?|PREF(E
 
 
 def primary_listing(entities: DataFrame, dim_asset: DataFrame, venues: DataFrame, raw_prices: DataFrame) -> DataFrame:
-    """Primary line per company: home-domicile venue first, then median dollar volume.
+    """Primary line per entity: home-domicile venue first, then median dollar volume.
 
-    Share classes group into one company by normalised issuer name and domicile.
+    Share classes group into one company by normalised issuer name and domicile; an
+    instrument without a name is a company of its own.
     """
     dollar = raw_prices.filter((F.col("close") > 0) & (F.col("volume") >= 0)).groupBy("asset_id").agg(
         F.median(F.col("close") * F.col("volume")).alias("median_dollar_volume")
@@ -139,9 +153,9 @@ def primary_listing(entities: DataFrame, dim_asset: DataFrame, venues: DataFrame
     issuer = F.trim(F.regexp_replace(F.upper(F.coalesce("name", F.lit(""))), CLASS_WORDS, " "))
     issuer = F.regexp_replace(issuer, r"\s+", " ")
     a = a.select("*", issuer.alias("issuer"))
-    a = a.select("*", F.sha2(F.concat_ws("|", "issuer", F.coalesce("country_domicile", F.lit(""))), 256).substr(1, 16).alias("company_id"))
+    a = a.select("*", F.sha2(F.concat_ws("|", F.when(F.col("issuer") != "", F.col("issuer")).otherwise(F.col("asset_id")), F.coalesce("country_domicile", F.lit(""))), 256).substr(1, 16).alias("company_id"))
     home = F.coalesce(F.col("country_iso2") == F.col("country_domicile"), F.lit(False))
-    w = Window.partitionBy("company_id").orderBy(
+    w = Window.partitionBy("entity_id").orderBy(
         F.desc(home), F.desc_nulls_last("median_dollar_volume"), F.asc("asset_id")
     )
     return a.select(

@@ -282,7 +282,7 @@ def currency_ranking(dim_asset: DataFrame, k: int = 15) -> DataFrame:
     return _ranked(g, [F.desc("n_assets"), F.asc("currency")], k).select("rank", "currency", "n_assets")
 
 
-def approx_monthly_breadth(raw_prices: DataFrame, dim_asset: DataFrame, lg_k: int = 12) -> DataFrame:
+def approx_monthly_breadth(raw_prices: DataFrame, dim_asset: DataFrame, lg_k: int = 14) -> DataFrame:
     """Rows (exact) and distinct instruments (HLL sketch) per venue and month.
 
     The sketch is mergeable, so the same aggregate serves daily partials rolled

@@ -26,8 +26,6 @@ def new_stream_folder(spark: SparkSession, base: str | None, name: str) -> str:
         from tessera.session import checkpoint_dir
 
         base = checkpoint_dir(spark)
-        if base is None:
-            raise ValueError("set spark.checkpoint.dir to a shared folder for streaming state")
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 

@@ -30,7 +30,7 @@ def bars_min_state(bars: DataFrame, s: PanelSettings = DEFAULT_SETTINGS) -> Data
 
 
 def bars_stream_ingest(spark: SparkSession, root: str, folder: str | None = None,
-                       max_files: int | None = 1, s: PanelSettings = DEFAULT_SETTINGS) -> tuple[DataFrame, str]:
+                       max_files: int | None = None, s: PanelSettings = DEFAULT_SETTINGS) -> tuple[DataFrame, str]:
     """Stream the landed bars into the raw price table; returns (table, folder).
 
     Rows dropped by the sample filters are counted per micro-batch in
@@ -53,7 +53,7 @@ def bars_stream_ingest(spark: SparkSession, root: str, folder: str | None = None
 
 def bulk_quotes_stream(spark: SparkSession, root: str, dim_asset: DataFrame, venues: DataFrame,
                        raw_prices: DataFrame, folder: str | None = None,
-                       max_files: int | None = 1) -> tuple[DataFrame, str]:
+                       max_files: int | None = None) -> tuple[DataFrame, str]:
     """Stream end-of-day bulk quotes, mapped to instruments, into the raw table.
 
     The dimension, venues and raw table are held fixed (stream-static joins);
@@ -94,7 +94,7 @@ def load_status_state(log: DataFrame) -> DataFrame:
 
 
 def load_status_stream(spark: SparkSession, root: str, folder: str | None = None,
-                       max_files: int | None = 1) -> tuple[DataFrame, str]:
+                       max_files: int | None = None) -> tuple[DataFrame, str]:
     """Stream the download log into the running status table."""
     folder = folder or new_stream_folder(spark, None, "load-status")
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
