@@ -181,7 +181,7 @@ def read_archives(folder: str, archives: DataFrame, keep_payload: bool = False)
                         yield pd.DataFrame(rows)
 
     schema = "record_id string, record_type string, refers_to string, payload_bytes long, payload_digest string, valid boolean"
-    return archives.select("archive").repartition("archive").mapInPandas(read, schema + ", payload binary" * keep_payload)
+    return archives.select("archive").repartition(max(1, archives.count()), "archive").mapInPandas(read, schema + ", payload binary" * keep_payload)
 
 
 def archive_pages(pages: DataFrame, least_revisit: int = 0) -> DataFrame:
