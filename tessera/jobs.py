@@ -7,11 +7,14 @@ These are the entry points a scheduler or notebook calls; the logic lives in
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.params import PRICE_HISTORY_ASSET, RESEARCH_MONTH, RESEARCH_START, RESEARCH_VENUE
-from tessera.plans import audit, fundamentals, gates, identity, ingest, pit, quality, refresh, research, risk, screens, worklists
+from tessera.plans import audit, builds, fundamentals, gates, identity, ingest, pit, quality, refresh, research, risk, screens, studies, worklists
+from tessera.sources.store import new_store
 from tessera.streaming import loads
 from tessera.warehouse import Warehouse
 
@@ -511,3 +514,67 @@ def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
 def download_smart(spark: SparkSession, root: str) -> DataFrame:
     """Run the full load into a fresh store and report rows per written table."""
     return refresh.download_smart(_wh(spark, root))
+
+
+# -- stored builds, reports and studies --------------------------------------------
+def research_build(spark: SparkSession, root: str) -> DataFrame:
+    """Store the research tables by venue and report the extent of each."""
+    return builds.research_build(_wh(spark, root), new_store(spark, "research-build"))
+
+
+def download_fundamentals(spark: SparkSession, root: str) -> DataFrame:
+    """Load all fundamentals documents into six tables, with one record per instrument."""
+    return builds.download_fundamentals(_wh(spark, root), new_store(spark, "fundamentals"))
+
+
+def ingest_log(spark: SparkSession, root: str) -> DataFrame:
+    """Outcome and record count per instrument and data type of a full load."""
+    return builds.ingest_log(_wh(spark, root), new_store(spark, "load-log"))
+
+
+def manifest_source_hashes(spark: SparkSession, root: str) -> DataFrame:
+    """Order-free digest of all payload hashes per source, stored beside the manifest."""
+    store = new_store(spark, "manifest")
+    store.overwrite("vintage_manifest", vintage_manifest(spark, root))
+    store.overwrite("source_hashes", fundamentals.manifest_source_hashes(store.read("vintage_manifest")))
+    return store.read("source_hashes")
+
+
+def screen_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and instruments that each dynamic screen flags, stored as a validation report."""
+    store = new_store(spark, "validation-report")
+    store.overwrite("screen_counts", screens.screen_counts(dynamic_screens(spark, root)))
+    return store.read("screen_counts")
+
+
+def benchmark_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Acceptance criteria of a finished build with their evidence and the verdict."""
+    w = _wh(spark, root)
+    criteria = gates.benchmark_audit(
+        gates.integrity_gate(w.raw_prices, w.dim_asset, w.raw_splits, w.raw_dividends, w.panel, w.raw_fx),
+        gates.factor_alignment(w.panel, w.factors), pit.vendor_return_check(w.pit, w.clean_prices), w.clean_prices,
+        pit.delisting_returns(w.panel, w.landed.delistings), gates.coverage_gate(w.clean_prices),
+    )
+    store = new_store(spark, "validation-report")
+    store.overwrite("criteria", criteria)
+    return gates.with_verdict(store.read("criteria"))
+
+
+def vintage_compare(spark: SparkSession, root: str, snapshot: _dt.datetime = _dt.datetime(2025, 12, 1)) -> DataFrame:
+    """Monthly returns as known at a snapshot date against those from everything landed since."""
+    store = new_store(spark, "vintages")
+    store.overwrite("vintage_compare", studies.vintage_compare(_wh(spark, root).landed.bars, snapshot))
+    store.overwrite("change_counts", studies.change_counts(store.read("vintage_compare")))
+    return store.read("vintage_compare")
+
+
+def factor_exposures(spark: SparkSession, root: str) -> DataFrame:
+    """Three-factor regression of monthly excess returns per instrument."""
+    w = _wh(spark, root)
+    return studies.factor_exposures(w.panel, w.landed.venues, w.factors)
+
+
+def signal_portfolios(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly low and high portfolios of four return signals and their spread."""
+    w = _wh(spark, root)
+    return studies.signal_portfolios(w.panel, screens.static_screen(w.dim_asset), w.mktcap)

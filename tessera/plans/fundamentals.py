@@ -218,31 +218,79 @@ PROFILE_FIELDS = (
     ("ipo_date", "General", "IPODate", "date"),
     ("full_time_employees", "General", "FullTimeEmployees", "long"),
     ("description", "General", "Description", "string"),
+    ("gics_sector", "General", "GicSector", "string"),
+    ("gics_group", "General", "GicGroup", "string"),
+    ("gics_industry", "General", "GicIndustry", "string"),
+    ("gics_sub_industry", "General", "GicSubIndustry", "string"),
+    ("fiscal_year_end", "General", "FiscalYearEnd", "string"),
+    ("international_domestic", "General", "InternationalDomestic", "string"),
+    ("address", "General", "Address", "string"),
+    ("phone", "General", "Phone", "string"),
+    ("web_url", "General", "WebURL", "string"),
+    ("logo_url", "General", "LogoURL", "string"),
+    ("primary_ticker", "General", "PrimaryTicker", "string"),
+    ("home_category", "General", "HomeCategory", "string"),
     ("market_cap", "Highlights", "MarketCapitalization", "double"),
     ("pe_ratio", "Highlights", "PERatio", "double"),
     ("earnings_share", "Highlights", "EarningsShare", "double"),
     ("dividend_yield", "Highlights", "DividendYield", "double"),
     ("profit_margin", "Highlights", "ProfitMargin", "double"),
+    ("market_cap_mln_usd", "Highlights", "MarketCapitalizationMlnUSD", "double"),
+    ("ebitda", "Highlights", "EBITDA", "double"),
+    ("peg_ratio", "Highlights", "PEGRatio", "double"),
+    ("book_value", "Highlights", "BookValue", "double"),
+    ("dividend_share", "Highlights", "DividendShare", "double"),
+    ("eps_estimate_current_year", "Highlights", "EPSEstimateCurrentYear", "double"),
+    ("eps_estimate_next_year", "Highlights", "EPSEstimateNextYear", "double"),
+    ("operating_margin_ttm", "Highlights", "OperatingMarginTTM", "double"),
+    ("return_on_assets_ttm", "Highlights", "ReturnOnAssetsTTM", "double"),
+    ("return_on_equity_ttm", "Highlights", "ReturnOnEquityTTM", "double"),
+    ("revenue_ttm", "Highlights", "RevenueTTM", "double"),
+    ("revenue_per_share_ttm", "Highlights", "RevenuePerShareTTM", "double"),
+    ("gross_profit_ttm", "Highlights", "GrossProfitTTM", "double"),
+    ("diluted_eps_ttm", "Highlights", "DilutedEpsTTM", "double"),
     ("trailing_pe", "Valuation", "TrailingPE", "double"),
     ("forward_pe", "Valuation", "ForwardPE", "double"),
     ("price_book_mrq", "Valuation", "PriceBookMRQ", "double"),
     ("enterprise_value", "Valuation", "EnterpriseValue", "double"),
+    ("price_sales_ttm", "Valuation", "PriceSalesTTM", "double"),
+    ("enterprise_value_revenue", "Valuation", "EnterpriseValueRevenue", "double"),
+    ("enterprise_value_ebitda", "Valuation", "EnterpriseValueEbitda", "double"),
     ("shares_outstanding", "SharesStats", "SharesOutstanding", "long"),
     ("shares_float", "SharesStats", "SharesFloat", "long"),
     ("percent_insiders", "SharesStats", "PercentInsiders", "double"),
+    ("percent_institutions", "SharesStats", "PercentInstitutions", "double"),
+    ("shares_short", "SharesStats", "SharesShort", "long"),
+    ("shares_short_prior_month", "SharesStats", "SharesShortPriorMonth", "long"),
+    ("short_ratio", "SharesStats", "ShortRatio", "double"),
+    ("short_percent_outstanding", "SharesStats", "ShortPercentOutstanding", "double"),
+    ("short_percent_float", "SharesStats", "ShortPercentFloat", "double"),
     ("beta", "Technicals", "Beta", "double"),
     ("week_52_high", "Technicals", "52WeekHigh", "double"),
     ("week_52_low", "Technicals", "52WeekLow", "double"),
+    ("day_50_average", "Technicals", "50DayMA", "double"),
+    ("day_200_average", "Technicals", "200DayMA", "double"),
     ("analyst_rating", "AnalystRatings", "Rating", "double"),
     ("analyst_target_price", "AnalystRatings", "TargetPrice", "double"),
     ("analyst_buy", "AnalystRatings", "Buy", "long"),
+    ("analyst_strong_buy", "AnalystRatings", "StrongBuy", "long"),
+    ("analyst_hold", "AnalystRatings", "Hold", "long"),
+    ("analyst_sell", "AnalystRatings", "Sell", "long"),
+    ("analyst_strong_sell", "AnalystRatings", "StrongSell", "long"),
     ("esg_score", "ESGScores", "totalEsg", "double"),
+    ("esg_environment", "ESGScores", "environmentScore", "double"),
+    ("esg_social", "ESGScores", "socialScore", "double"),
+    ("esg_governance", "ESGScores", "governanceScore", "double"),
     ("etf_isin", "ETF_Data", "ISIN", "string"),
     ("etf_company_name", "ETF_Data", "Company_Name", "string"),
     ("etf_domicile", "ETF_Data", "Domicile", "string"),
     ("etf_net_expense_ratio", "ETF_Data", "Net_Expense_Ratio", "double"),
     ("etf_total_assets", "ETF_Data", "Total_Assets", "double"),
     ("etf_holdings_count", "ETF_Data", "Holdings_Count", "long"),
+    ("etf_company_url", "ETF_Data", "Company_URL", "string"),
+    ("etf_asset_class", "ETF_Data", "Asset_Class", "string"),
+    ("etf_yield", "ETF_Data", "Yield", "double"),
+    ("etf_inception_date", "ETF_Data", "Inception_Date", "date"),
 )
 
 
@@ -294,6 +342,13 @@ def manifest_source_hashes(manifest: DataFrame) -> DataFrame:
     depend on row order or partitioning and can be merged across vintages.
     """
     part = F.conv(F.substring("sha256", 1, 15), 16, 10).cast("decimal(38,0)")
-    return manifest.groupBy("source").agg(
-        F.count(F.lit(1)).alias("n_payloads"), F.sum(part).cast("string").alias("hash_sum")
+    # Equal payloads are counted before the shuffle by source.
+    hashes = manifest.groupBy("source", "sha256").agg(F.count(F.lit(1)).alias("n"), F.sum(part).alias("part"))
+    found = hashes.groupBy("source").agg(
+        F.sum("n").alias("n_payloads"), F.count("sha256").alias("n_distinct"), F.sum("part").alias("digest")
+    )
+    sources = manifest.sparkSession.createDataFrame([("fundamentals",), ("macro_series",)], "source string")
+    return sources.join(found, "source", "left").select(
+        "source", F.coalesce("n_payloads", F.lit(0)).alias("n_payloads"), F.coalesce("n_distinct", F.lit(0)).alias("n_distinct"),
+        F.coalesce("digest", F.lit(0)).cast("decimal(38,0)").alias("digest"),
     )

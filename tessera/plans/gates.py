@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.islands import run_ids
+from tessera.operators.order_stats import grouped_quantiles
 from tessera.operators.rolling import pearson
 from tessera.plans.research import research_filter
 
@@ -154,12 +155,15 @@ def factor_reconstruction(panel: DataFrame, mktcap: DataFrame, book: DataFrame,
     )
     p = p.join(bp, "month")
     wt = F.col("mktcap_beg")
+
+    def weighted(ret: str, chosen: Column) -> Column:
+        held = chosen & F.col(ret).isNotNull()
+        return F.try_divide(F.sum(F.when(held, F.col(ret) * wt)), F.sum(F.when(held, wt)))
+
     own = p.groupBy("month").agg(
-        F.try_divide(F.sum(F.col("excess_return_usd") * wt), F.sum(F.when(F.col("excess_return_usd").isNotNull(), wt))).alias("mkt_rf"),
-        (F.avg(F.when(wt <= F.col("size_med"), F.col("return_usd")))
-         - F.avg(F.when(wt > F.col("size_med"), F.col("return_usd")))).alias("smb"),
-        (F.avg(F.when(F.col("btm") >= F.col("btm_hi"), F.col("return_usd")))
-         - F.avg(F.when(F.col("btm") <= F.col("btm_lo"), F.col("return_usd")))).alias("hml"),
+        weighted("excess_return_usd", F.lit(True)).alias("mkt_rf"),
+        (weighted("return_usd", wt <= F.col("size_med")) - weighted("return_usd", wt > F.col("size_med"))).alias("smb"),
+        (weighted("return_usd", F.col("btm") >= F.col("btm_hi")) - weighted("return_usd", F.col("btm") <= F.col("btm_lo"))).alias("hml"),
     )
     own_long = own.select("month", F.explode(F.array(*[
         F.struct(F.lit(n).alias("factor_name"), F.col(n).alias("own")) for n in ("mkt_rf", "smb", "hml")
@@ -202,3 +206,42 @@ def placeholder_runs(raw_prices: DataFrame, min_run: int = 5, early_days: int =
                      (F.datediff("start_date", "first_date") <= early_days).alias("early"))
         out = g if out is None else out.unionByName(g)
     return out
+
+
+def benchmark_audit(integrity: DataFrame, alignment: DataFrame, vendor_check: DataFrame, clean: DataFrame,
+                    delisted: DataFrame, coverage: DataFrame) -> DataFrame:
+    """One row per acceptance criterion with its evidence; ``verdict`` is added by :func:`with_verdict`."""
+    def row(name: str, df: DataFrame, n: Column, value: Column, passed: Column) -> DataFrame:
+        return df.agg(n.cast("long").alias("n"), value.cast("double").alias("value"), passed.cast("boolean").alias("passed")).select(
+            F.lit(name).alias("criterion"), "n", "value", "passed"
+        )
+
+    no = F.lit(False)
+    failed = F.count_if(~F.col("passed"))
+    unflagged = clean.groupBy("asset_id").agg(F.every(F.coalesce(F.col("return_flag") == "clean", no)).alias("c")).filter("c")
+    agreed = F.avg(F.col("passed").cast("double"))
+    imputed = delisted.filter((F.col("delisting_flag") == "imputed") & F.col("return_local").isNotNull())
+    bias = F.avg(F.col("return_with_delisting") - F.col("return_local"))
+    last = F.col("lag").isNull()
+    complete = coverage.select(F.lit("all").alias("g"), "completeness").filter(F.col("completeness").isNotNull())
+    median = grouped_quantiles(complete, ["g"], "completeness", [0.5])
+    covered = row("coverage", complete, F.count(F.lit(1)), F.lit(None), F.lit(None))
+    parts = [
+        row("integrity", integrity, failed, F.lit(None), failed == 0),
+        row("anchor", alignment, F.coalesce(F.max(F.when(F.col("lag") == 0, F.col("n"))), F.lit(0)),
+            F.max(F.when(last, F.col("anchor"))), F.coalesce(F.max(F.when(last, F.col("passed"))), no)),
+        row("vendor_returns", vendor_check.join(unflagged, "asset_id", "left_semi"), F.count(F.lit(1)), agreed, F.coalesce(agreed == 1, no)),
+        row("delisting_bias", imputed, F.count(F.lit(1)), bias, F.coalesce(bias < 0, no)),
+        covered.select("criterion", "n", median.agg(F.max("value")).scalar().alias("value"), "passed"),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def with_verdict(criteria: DataFrame) -> DataFrame:
+    """The criteria and an overall row that passes when none of them failed."""
+    failed = F.count_if(~F.col("passed"))
+    verdict = criteria.agg(failed.alias("n"), (failed == 0).alias("passed"))
+    return criteria.unionByName(verdict.select(F.lit("verdict").alias("criterion"), "n", F.lit(None).cast("double").alias("value"), "passed"))

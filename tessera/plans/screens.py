@@ -75,7 +75,21 @@ def dynamic_screens(clean: DataFrame, price_floor: float = 1.0, reversal_jump: f
     )
 
 
+SCREENS = {"low_price": 1, "reversal": 2, "extreme": 4, "stale": 8}
+
+
 def screen_counts(screened: DataFrame) -> DataFrame:
-    """Rows flagged by each screen bit."""
-    bits = (("low_price", 1), ("reversal", 2), ("extreme", 4), ("stale", 8))
-    return screened.agg(*[F.count_if((F.col("flags").bitwiseAND(b)) != 0).alias(n) for n, b in bits])
+    """Rows and instruments that each screen flags, and its share of all rows.
+
+    Rows are counted per instrument first, so one pass gives both counts.
+    """
+    per_asset = screened.groupBy("asset_id").agg(
+        F.count(F.lit(1)).alias("n"), *[F.count_if(F.col("flags").bitwiseAND(b) != 0).alias(s) for s, b in SCREENS.items()]
+    )
+    entries = F.array(*[
+        F.struct(F.lit(s).alias("screen"), F.lit(b).alias("bit"), F.coalesce(F.sum(s), F.lit(0)).alias("n_rows"),
+                 F.count_if(F.col(s) > 0).alias("n_instruments"))
+        for s, b in SCREENS.items()
+    ])
+    total = per_asset.agg(F.sum("n").alias("n"), entries.alias("e")).select("n", F.explode("e").alias("e"))
+    return total.select("e.*", F.try_divide(F.col("e.n_rows").cast("double"), F.col("n").cast("double")).alias("share"))

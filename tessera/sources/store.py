@@ -15,11 +15,20 @@ Hadoop's FileSystem API.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tessera.operators.keyed import insert_if_absent, upsert
+from tessera.session import checkpoint_dir
+
+
+def new_store(spark: SparkSession, label: str) -> "TableStore":
+    """An empty store in a new folder under the session's checkpoint folder."""
+    return TableStore(spark, f"{checkpoint_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}")
 
 
 class TableStore:
@@ -52,11 +61,13 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return bool(self._versions(name))
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
+        """The table's latest version; ``schema`` fixes the types of partition columns."""
         v = self._versions(name)
         if not v:
             raise FileNotFoundError(f"table {name} has no version under {self.base}")
-        return self.spark.read.parquet(f"{self.base}/{name}/v={v[-1]}")
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(f"{self.base}/{name}/v={v[-1]}")
 
     def _write_version(self, name: str, df: DataFrame, mode: str = "overwrite", version: int | None = None) -> None:
         vs = self._versions(name)
@@ -96,6 +107,23 @@ class TableStore:
         kept = self.read(name).join(keys, scope_col, "left_anti")
         self._write_version(name, kept.unionByName(df.select(*kept.columns)))
 
+    def overwrite_partitions(self, name: str, df: DataFrame, column: str, scopes: Sequence[str] | None = None) -> None:
+        """Replace the table, or its rows whose ``column`` is in ``scopes``, split into
+        one folder per value so that a value can be read alone."""
+        if scopes is not None and self.exists(name):
+            kept = self.read(name, df.schema)
+            df = kept.filter(~F.col(column).isin(*scopes)).unionByName(df)
+        vs = self._versions(name)
+        # Rebalancing gathers a value's rows in few files and still splits large values.
+        df.hint("rebalance", column).write.mode("overwrite").partitionBy(column).parquet(
+            f"{self.base}/{name}/v={vs[-1] + 1 if vs else 0}"
+        )
+
+    def append(self, name: str, df: DataFrame) -> None:
+        """Add rows to the table; stored rows never change."""
+        vs = self._versions(name)
+        self._write_version(name, df, mode="append", version=vs[-1] if vs else 0)
+
     def is_done(self, step: str) -> bool:
         return self._exists(f"{self.base}/_done/{step}")
 
