@@ -98,29 +98,37 @@ def spanning_edges(adjacent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(left), np.concatenate(right)
 
 
+def both_ways(edges: DataFrame) -> DataFrame:
+    """Every edge in both directions, in one pass."""
+    turned = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    return edges.select(F.explode(turned).alias("e")).select("e.a", "e.b")
+
+
+def are_stars(edges: DataFrame) -> bool:
+    """Whether every ``a`` has one ``b`` and no ``b`` is an ``a`` itself."""
+    role = lambda c, child: F.struct(F.col(c).alias("id"), F.lit(child).alias("child"), F.lit(1 - child).alias("parent"))
+    ends = edges.select(F.explode(F.array(role("a", 1), role("b", 0))).alias("e"))
+    ids = ends.groupBy("e.id").agg((F.sum("e.child") + F.max("e.parent")).alias("roles"))
+    return ids.where("roles > 1").isEmpty()
+
+
 def components(edges: DataFrame) -> DataFrame:
     """``id`` and ``component`` (smallest id reachable) of every id in ``edges`` (a, b).
 
-    Alternates large-star and small-star steps until the edges no longer change.
+    Alternates large-star and small-star steps until every id points to its component.
     Each step is a grouped minimum joined back, so a node with very many edges is
     pre-aggregated before the shuffle and its join can be split.
     """
     current = stored(
         edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges"
     )
-    before = None
-    while True:
-        state = current.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            return current.select(F.col("a").alias("id"), F.col("b").alias("component")).union(
-                current.select("b", "b").distinct()
-            )
-        before = state
-        both = current.union(current.select("b", "a"))
+    while not are_stars(current):
+        both = both_ways(current)
         least = both.groupBy(F.col("a").alias("k")).agg(F.min(F.least("a", "b")).alias("m"))
         large = both.where("b > a").join(least, F.col("a") == F.col("k")).select(F.col("b").alias("a"), F.col("m").alias("b"))
         large = large.where("a != b").distinct()
         least = large.groupBy(F.col("a").alias("k")).agg(F.min("b").alias("m"))
         joined = large.join(least, F.col("a") == F.col("k"))
-        small = joined.select(F.col("b").alias("a"), F.col("m").alias("b")).union(joined.select("a", "m"))
-        current = stored(small.where("a != b").distinct(), "edges")
+        ends = joined.select("m", F.explode(F.array("a", "b")).alias("a"))
+        current = stored(ends.where("a != m").select("a", F.col("m").alias("b")).distinct(), "edges")
+    return current.select(F.col("a").alias("id"), F.col("b").alias("component")).union(current.select("b", "b").distinct())
