@@ -125,7 +125,12 @@ def fit_language_model(docs: DataFrame, per_language: int = 800) -> ByteCnn | No
     sample is chosen by hash, and is the same for the same rows.  None without any.
     """
     labelled = docs.where("lang is not null and doc_id is not null and text rlike '\\\\p{L}'").where(~held_out())
-    order = F.xxhash64("doc_id", "lang")
+    # Hashes are spread evenly, so the smallest of a language lie below a limit that follows
+    # from its number of rows; a frequent language is not gathered whole to rank them.
+    order = F.pmod(F.xxhash64("doc_id", "lang"), F.lit(1 << 30))
+    number = labelled.groupBy(F.col("lang").alias("_lang")).agg(F.count("*").alias("_number"))
+    labelled = labelled.join(F.broadcast(number), F.col("lang") == F.col("_lang"))  # a row per language
+    labelled = labelled.where(order * F.col("_number") <= F.lit(2.0 * per_language * (1 << 30)))
     start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - WINDOW, F.lit(1))).cast("int") + 1
     windows = labelled.select("lang", order.alias("_order"), F.col("text").substr(start, F.lit(WINDOW)).alias("_window"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("_order", "_window"))
