@@ -13,8 +13,9 @@ import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tessera.llm.token_ids import token_pieces
+from tessera.llm.token_ids import pieces_of
 
 #: Tokens that a task gathers before it packs them.
 POOL = 4_000_000
@@ -78,6 +79,8 @@ def packed_id_matrix(docs: DataFrame, tokenizer: str, capacity: int = 2048, padd
     gives all its ids.  Null and empty texts have their end token alone.
     """
 
+    cut = pieces_of(tokenizer, capacity)
+
     def pack(pool: pd.DataFrame, first: int) -> pd.DataFrame:
         sequences = best_fit_decreasing(pool["length"].to_numpy(), capacity)
         steps = np.arange(capacity, dtype=np.int32)
@@ -95,7 +98,7 @@ def packed_id_matrix(docs: DataFrame, tokenizer: str, capacity: int = 2048, padd
     def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         number = TaskContext.get().partitionId() << 33
         pool, size = [], 0
-        for batch in batches:
+        for batch in cut(batches):
             batch["doc_id"] = batch["doc_id"].astype(object).where(batch["doc_id"].notna(), None)
             pool.append(batch)
             size += int(batch["length"].sum())
@@ -107,7 +110,7 @@ def packed_id_matrix(docs: DataFrame, tokenizer: str, capacity: int = 2048, padd
         if size:
             yield pack(pd.concat(pool, ignore_index=True), number)
 
-    return token_pieces(docs, tokenizer, capacity).mapInPandas(
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
         gather,
         "sequence_id long, input_ids array<int>, cumulative_lengths array<int>, position_ids array<int>, doc_ids array<long>, pieces array<int>",
     )

@@ -97,14 +97,8 @@ def word_encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0) -> DataFrame:
-    """Cut every document's token ids into pieces of at most ``capacity``.
-
-    A document's ids are those of its whole text followed by ``end_id``; a null or
-    empty text has ``end_id`` alone.  Only longer documents are cut, and joining a
-    document's pieces gives its ids back.  Returns ``doc_id``, ``piece`` (from 0),
-    ``start``, ``length`` and ``ids`` (little-endian unsigned 32-bit).
-    """
+def pieces_of(tokenizer: str, capacity: int, end_id: int = 0) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """What cuts batches of ``doc_id`` and ``text`` into the rows of ``token_pieces``."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = word_encoder(tokenizer)
@@ -120,6 +114,17 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0
                         rows.append((doc_id, piece, at, len(held), held.tobytes()))
                 yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"]).astype({"doc_id": "Int64"})
 
+    return cut
+
+
+def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0) -> DataFrame:
+    """Cut every document's token ids into pieces of at most ``capacity``.
+
+    A document's ids are those of its whole text followed by ``end_id``; a null or
+    empty text has ``end_id`` alone.  Only longer documents are cut, and joining a
+    document's pieces gives its ids back.  Returns ``doc_id``, ``piece`` (from 0),
+    ``start``, ``length`` and ``ids`` (little-endian unsigned 32-bit).
+    """
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
-        cut, "doc_id long, piece int, start long, length long, ids binary"
+        pieces_of(tokenizer, capacity, end_id), "doc_id long, piece int, start long, length long, ids binary"
     )
