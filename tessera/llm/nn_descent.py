@@ -137,8 +137,8 @@ def neighbours_of_neighbours(lists: DataFrame, vectors: DataFrame, threshold: fl
     return joined.mapInPandas(compare, "id long, other long, cosine float")
 
 
-def audited_recall(vectors: DataFrame, edges: DataFrame, threshold: float) -> float:
-    """Share of the near-duplicates of ``AUDITED`` vectors that ``edges`` connect to them.
+def audited_recall(vectors: DataFrame, label: DataFrame, threshold: float) -> float:
+    """Share of the near-duplicates of ``AUDITED`` vectors that have the same component in ``label``.
 
     The sample has the smallest hashes of all vectors that have an edge or none, and is
     compared with every vector.
@@ -157,7 +157,6 @@ def audited_recall(vectors: DataFrame, edges: DataFrame, threshold: float) -> fl
                     yield pd.DataFrame({"a": asked["id"].to_numpy()[a], "b": part["id"].to_numpy()[b]})
 
     pairs = vectors.select("id", "dims", "vector").mapInPandas(compare, "a long, b long").where("a != b")
-    label = components(edges)
     pairs = pairs.join(label.select(F.col("id").alias("_a"), F.col("component").alias("ca")), F.col("a") == F.col("_a"), "left")
     pairs = pairs.join(label.select(F.col("id").alias("_b"), F.col("component").alias("cb")), F.col("b") == F.col("_b"), "left")
     total, hit = pairs.agg(F.count("*"), F.count_if(F.col("ca") == F.col("cb"))).first()
@@ -242,11 +241,12 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataF
             if new.isEmpty():
                 break
         edges = stored(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "near")
-        if audited_recall(base, edges, threshold) >= RECALL:
+        label = components(edges)
+        if audited_recall(base, label, threshold) >= RECALL:
             break
         seed += 1
 
-    family = components(edges).select(F.col("id").alias("_id"), F.col("component").alias("family"))
+    family = label.select(F.col("id").alias("_id"), F.col("component").alias("family"))
     members = base.join(family, F.col("id") == F.col("_id")).select("family", "id", "copies", F.col("full").alias("vector"))
     members = block_pairs(members, "family", "id", F.lit(1), FAMILY_BLOCK).repartition("family", "low", "high")
     links = stored(members.sortWithinPartitions("family", "low", "high").mapInPandas(counted_links(threshold), "a long, b long, links long"), "links")
