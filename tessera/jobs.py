@@ -12,8 +12,9 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.params import PRICE_HISTORY_ASSET, RESEARCH_MONTH, RESEARCH_START, RESEARCH_VENUE
+from tessera.params import LEGACY_EXPORT_VENUE, PRICE_HISTORY_ASSET, RESEARCH_MONTH, RESEARCH_START, RESEARCH_VENUE
 from tessera.plans import audit, builds, fundamentals, gates, identity, ingest, pit, quality, refresh, research, risk, screens, studies, worklists
+from tessera.sources.legacy import import_exports
 from tessera.sources.store import new_store
 from tessera.streaming import loads
 from tessera.warehouse import Warehouse
@@ -354,6 +355,13 @@ def price_bulk_update(spark: SparkSession, root: str) -> DataFrame:
     return ingest.price_bulk_update(w.landed.bulk_quotes, w.dim_asset, w.landed.venues, w.raw_prices)
 
 
+def legacy_csv_import(spark: SparkSession, root: str) -> DataFrame:
+    """Store what the older system's CSV exports add to the raw tables, and count it per table."""
+    w = _wh(spark, root)
+    existing = {"universe": w.dim_asset, "prices": w.raw_prices, "splits": w.raw_splits, "dividends": w.raw_dividends}
+    return import_exports(w.landed.legacy_files, existing, new_store(spark, "legacy-import"), LEGACY_EXPORT_VENUE)
+
+
 def ingest_worklist(spark: SparkSession, root: str) -> DataFrame:
     """Instruments still to download per data type."""
     w = _wh(spark, root)

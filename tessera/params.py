@@ -86,6 +86,9 @@ CORE_CURRENCIES = (
     "LKR", "VND", "QAR", "KWD",
 )
 
+# Venue of the CSV exports that an older system left behind.
+LEGACY_EXPORT_VENUE = "USX"
+
 # Regions whose name is kept by the universe-growth chart; others are "Other".
 MAIN_REGION_GROUPS = ("North America", "Europe", "Asia-Pacific")
 

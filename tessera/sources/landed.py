@@ -79,6 +79,7 @@ LANDED_SCHEMAS: dict[str, StructType] = {
         ("asset_id", S), ("delist_date", DT), ("reason", S), ("venue_group", S),
         ("delisting_return", D),
     ),
+    "legacy_files": _schema(("file_name", S), ("export_id", L), ("line_no", L), ("line", S)),
 }
 
 
@@ -159,3 +160,7 @@ class Landed:
     @cached_property
     def delistings(self) -> DataFrame:
         return self.table("delistings")
+
+    @cached_property
+    def legacy_files(self) -> DataFrame:
+        return self.table("legacy_files")

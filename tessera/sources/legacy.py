@@ -1,62 +1,130 @@
-"""Import of legacy CSV exports of one US venue into the raw tables.
+"""Import of legacy CSV exports of one venue into the raw tables.
 
-Four files: a universe list and price, split and dividend histories keyed by
-ticker.  Every fact maps to ``US:<ticker>:equity``; columns a file lacks are
-NULL.  Files are read with explicit schemas, so a wrong header fails loudly.
+An export has four files: a universe list and price, split and dividend histories keyed
+by ticker.  The histories do not tell a share from its warrant, so every fact maps to
+``<venue>:<ticker>:equity``; columns a file lacks are NULL.  Rows without a ticker, and
+facts without a valid date, are left out.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import asset_class_of, lenient_date, lenient_double, lenient_long
+from tessera.operators.keyed import first_per_key, insert_if_absent
+from tessera.sources.store import TableStore
 
-UNIVERSE_CSV = "Code string, Type string, Isin string, Name string, Currency string, home_category string, is_delisted string, ticker_api string"
-PRICES_CSV = "ticker string, date string, close string, adjusted_close string, volume string"
-SPLITS_CSV = "ticker string, date string, split_ratio string"
-DIVIDENDS_CSV = "ticker string, date string, value string, currency string, declaration_date string, record_date string, payment_date string"
+#: Columns of each file.
+UNIVERSE_CSV = ["Code", "Type", "Isin", "Name", "Currency", "home_category", "is_delisted", "ticker_api"]
+PRICES_CSV = ["ticker", "date", "close", "adjusted_close", "volume"]
+SPLITS_CSV = ["ticker", "date", "split_ratio"]
+DIVIDENDS_CSV = ["ticker", "date", "value", "currency", "declaration_date", "record_date", "payment_date"]
+EXPORT_FILES = {
+    "universe_combined.csv": UNIVERSE_CSV, "daily_prices.csv": PRICES_CSV,
+    "metadata_splits.csv": SPLITS_CSV, "metadata_dividends.csv": DIVIDENDS_CSV,
+}
+#: What identifies a row of each table.
+TABLE_KEYS = {
+    "universe": ["asset_id"], "prices": ["asset_id", "date"],
+    "splits": ["asset_id", "date"], "dividends": ["asset_id", "date", "value"],
+}
 
 LEGACY_VENUE = "US"
+#: Fields read from a line; a header may name columns that are not used.
+MOST_FIELDS = 32
 
 
-def _csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def _csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    schema = ", ".join(f"{c} string" for c in columns)
     return spark.read.option("header", True).option("mode", "PERMISSIVE").schema(schema).csv(path)
 
 
-def _fact_id(ticker) -> F.Column:
-    return F.concat_ws(":", F.lit(LEGACY_VENUE), F.trim(ticker), F.lit("equity"))
+def exported_rows(lines: DataFrame, file_name: str) -> DataFrame:
+    """One export file's rows from its text lines, with each export's own column order.
 
+    ``lines`` has ``file_name``, ``export_id``, ``line_no`` (1 is the header) and ``line``.
+    """
+    slots = [f"f{i}" for i in range(MOST_FIELDS)]
+    parsed = F.from_csv("line", ", ".join(f"{s} string" for s in slots), {"escape": '"'})
+    own = lines.filter(F.col("file_name") == file_name).select("export_id", "line_no", parsed.alias("p"))
+    own = own.select("export_id", "line_no", F.array(*[f"p.{s}" for s in slots]).alias("fields"))
+    # One short row per export, however long the exports are.
+    header = own.filter("line_no = 1").groupBy(F.col("export_id").alias("_export")).agg(F.first("fields").alias("names"))
+    rows = own.filter("line_no > 1").join(F.broadcast(header), F.col("export_id") == F.col("_export"))
+    field = lambda name: F.get("fields", (F.array_position("names", F.lit(name)) - 1).cast("int"))
+    return rows.select("export_id", "line_no", *[field(c).alias(c) for c in EXPORT_FILES[file_name]])
 
-def legacy_csv_import(spark: SparkSession, universe_csv: str, prices_csv: str, splits_csv: str,
-                      dividends_csv: str) -> dict[str, DataFrame]:
-    """The four legacy files as (universe, raw prices, raw splits, raw dividends)."""
-    u = _csv(spark, universe_csv, UNIVERSE_CSV)
+
+def raw_tables(universe: DataFrame, prices: DataFrame, splits: DataFrame, dividends: DataFrame,
+               venue: str = LEGACY_VENUE) -> dict[str, DataFrame]:
+    """The four files' text columns as universe, raw prices, raw splits and raw dividends.
+
+    Further columns, such as the order of arrival, are passed on.
+    """
+
+    def kept(df: DataFrame, columns: list[str], key: str) -> tuple[DataFrame, list[str]]:
+        return df.filter(F.trim(key) != ""), [c for c in df.columns if c not in columns]
+
+    def fact_id(ticker: str) -> Column:
+        return F.concat_ws(":", F.lit(venue), F.trim(ticker), F.lit("equity")).alias("asset_id")
+
+    null = lambda kind: F.lit(None).cast(kind)
+    u, more = kept(universe, UNIVERSE_CSV, "Code")
     cls = asset_class_of(F.col("Type"))
     delisted = F.lower(F.trim("is_delisted")).isin("1", "true", "yes", "y")
-    universe = u.select(
-        F.concat_ws(":", F.lit(LEGACY_VENUE), F.trim("Code"), cls).alias("asset_id"),
-        F.trim("Code").alias("ticker"), F.lit(LEGACY_VENUE).alias("exchange_code"),
+    u = u.select(
+        *more, F.concat_ws(":", F.lit(venue), F.trim("Code"), cls).alias("asset_id"),
+        F.trim("Code").alias("ticker"), F.lit(venue).alias("exchange_code"),
         F.when(F.trim("Isin") != "", F.trim("Isin")).alias("isin"), F.col("Name").alias("name"),
         cls.alias("asset_class"), F.col("Type").alias("vendor_type"), F.col("Currency").alias("currency"),
-        F.lit(None).cast("string").alias("country_domicile"), (~F.coalesce(delisted, F.lit(False))).alias("is_active"),
-        F.coalesce(F.col("ticker_api"), F.concat_ws(".", F.trim("Code"), F.lit(LEGACY_VENUE))).alias("ticker_api"),
+        null("string").alias("country_domicile"), (~F.coalesce(delisted, F.lit(False))).alias("is_active"),
+        F.coalesce(F.col("ticker_api"), F.concat_ws(".", F.trim("Code"), F.lit(venue))).alias("ticker_api"),
     )
-    p = _csv(spark, prices_csv, PRICES_CSV)
-    prices = p.select(
-        _fact_id(F.col("ticker")).alias("asset_id"), lenient_date("date").alias("date"),
-        F.lit(None).cast("double").alias("open"), F.lit(None).cast("double").alias("high"),
-        F.lit(None).cast("double").alias("low"), lenient_double("close").alias("close"),
+    p, more = kept(prices, PRICES_CSV, "ticker")
+    p = p.select(
+        *more, fact_id("ticker"), lenient_date("date").alias("date"),
+        *[null("double").alias(c) for c in ("open", "high", "low")], lenient_double("close").alias("close"),
         lenient_double("adjusted_close").alias("adjusted_close"), lenient_long("volume").alias("volume"),
-    ).filter(F.col("date").isNotNull())
-    s = _csv(spark, splits_csv, SPLITS_CSV)
-    splits = s.select(_fact_id(F.col("ticker")).alias("asset_id"), lenient_date("date").alias("date"),
-                      "split_ratio").filter(F.col("date").isNotNull())
-    d = _csv(spark, dividends_csv, DIVIDENDS_CSV)
-    dividends = d.select(
-        _fact_id(F.col("ticker")).alias("asset_id"), lenient_date("date").alias("date"),
-        lenient_double("value").alias("value"), F.lit(None).cast("double").alias("unadjusted_value"), "currency",
-        lenient_date("declaration_date").alias("declaration_date"), lenient_date("record_date").alias("record_date"),
-        lenient_date("payment_date").alias("payment_date"), F.lit(None).cast("string").alias("period"),
-    ).filter(F.col("date").isNotNull() & F.col("value").isNotNull())
-    return {"universe": universe, "prices": prices, "splits": splits, "dividends": dividends}
+    )
+    s, more = kept(splits, SPLITS_CSV, "ticker")
+    s = s.select(*more, fact_id("ticker"), lenient_date("date").alias("date"), F.col("split_ratio").alias("split"))
+    d, more = kept(dividends, DIVIDENDS_CSV, "ticker")
+    d = d.select(
+        *more, fact_id("ticker"), lenient_date("date").alias("date"), lenient_double("value").alias("value"),
+        null("double").alias("unadjusted_value"), "currency",
+        *[lenient_date(c).alias(c) for c in ("declaration_date", "record_date", "payment_date")],
+        null("string").alias("period"),
+    )
+    dated = F.col("date").isNotNull()
+    return {"universe": u, "prices": p.filter(dated), "splits": s.filter(dated),
+            "dividends": d.filter(dated & F.col("value").isNotNull())}
+
+
+def legacy_csv_import(spark: SparkSession, universe_csv: str, prices_csv: str, splits_csv: str,
+                      dividends_csv: str) -> dict[str, DataFrame]:
+    """The four legacy files as universe, raw prices, raw splits and raw dividends."""
+    return raw_tables(_csv(spark, universe_csv, UNIVERSE_CSV), _csv(spark, prices_csv, PRICES_CSV),
+                      _csv(spark, splits_csv, SPLITS_CSV), _csv(spark, dividends_csv, DIVIDENDS_CSV))
+
+
+def import_exports(lines: DataFrame, existing: dict[str, DataFrame], store: TableStore, venue: str) -> DataFrame:
+    """Store what the exports add to the ``existing`` tables, and report it per table.
+
+    Rows that exist stay as they are.  Among the exports, a key's oldest row wins.
+    Reports ``table_name``, ``n_rows`` (valid rows read), ``n_keys`` (different keys) and ``n_added``.
+    """
+    report = None
+    tables = raw_tables(*[exported_rows(lines, f) for f in EXPORT_FILES], venue=venue)
+    for name, rows in tables.items():
+        keys = TABLE_KEYS[name]
+        values = [c for c in rows.columns if c not in (*keys, "export_id", "line_no")]
+        counted = rows.groupBy("export_id", "line_no", *keys).count()
+        oldest = first_per_key(rows, keys, ["export_id", "line_no"], values)
+        store.overwrite(f"legacy_{name}", insert_if_absent(existing[name], oldest, keys))
+        counts = counted.groupBy(*keys).agg(F.count("*").alias("n")).agg(
+            F.coalesce(F.sum("n"), F.lit(0)).alias("n_rows"), F.count("*").alias("n_keys"))
+        added = store.read(f"legacy_{name}").agg(F.count("*").alias("n_added"))
+        part = counts.join(added).select(F.lit(name).alias("table_name"), "n_rows", "n_keys", "n_added")
+        report = part if report is None else report.unionByName(part)
+    return report

@@ -29,18 +29,16 @@ def new_stream_folder(spark: SparkSession, base: str | None, name: str) -> str:
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def changelog_sink(path: str, metrics: Callable[[DataFrame, int], DataFrame] | None = None,
-                   metrics_path: str | None = None):
-    """A ``foreachBatch`` function appending each batch's changes idempotently."""
+def changelog_sink(path: str, summarise: Callable[[DataFrame], DataFrame] | None = None):
+    """A ``foreachBatch`` function appending each batch's changes idempotently.
+
+    With ``summarise`` the batch's own summary is written instead of its rows.
+    """
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        out = batch.withColumn("_epoch", F.lit(epoch_id).cast("bigint"))
+        out = (summarise(batch) if summarise else batch).withColumn("_epoch", F.lit(epoch_id).cast("bigint"))
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("_epoch").parquet(path))
-        if metrics is not None and metrics_path is not None:
-            (metrics(batch, epoch_id).withColumn("_epoch", F.lit(epoch_id).cast("bigint"))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_epoch")
-             .parquet(metrics_path))
 
     return write
 

@@ -14,9 +14,9 @@ from tessera.streaming.changelog import changelog_sink, new_stream_folder, read_
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _run(spark: SparkSession, stream: DataFrame, folder: str, sink) -> None:
+def _run(stream: DataFrame, checkpoint: str, sink) -> None:
     q = (stream.writeStream.outputMode("update").foreachBatch(sink)
-         .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start())
+         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
 
 
@@ -41,12 +41,10 @@ def bars_stream_ingest(spark: SparkSession, root: str, folder: str | None = None
     bars = stream_landed(spark, root, "bars", max_files)
     drops = bars.filter(
         F.col("date").isNull() | ~F.col("date").between(F.lit(s.sample_start), F.lit(s.sample_end))
-    ).groupBy().agg(F.count(F.lit(1)).alias("n_dropped"))
-    _run(spark, bars_min_state(bars, s), folder, changelog_sink(f"{folder}/changes"))
-    q = (drops.writeStream.outputMode("update")
-         .foreachBatch(changelog_sink(f"{folder}/metrics"))
-         .option("checkpointLocation", f"{folder}/metrics-checkpoint").trigger(availableNow=True).start())
-    q.awaitTermination()
+    ).select("asset_id")
+    _run(bars_min_state(bars, s), f"{folder}/checkpoint", changelog_sink(f"{folder}/changes"))
+    count = lambda batch: batch.agg(F.count(F.lit(1)).alias("n_dropped"))
+    _run(drops, f"{folder}/metrics-checkpoint", changelog_sink(f"{folder}/metrics", count))
     table = read_current(spark, f"{folder}/changes", ["asset_id", "date"], [*PRICE_COLUMNS, "volume"])
     return table.select(*RAW_PRICE_COLUMNS), folder
 
@@ -68,11 +66,9 @@ def bulk_quotes_stream(spark: SparkSession, root: str, dim_asset: DataFrame, ven
     best = fresh.groupBy("asset_id", "date").agg(F.min(packed).alias("b")).select(
         "asset_id", "date", *[F.col(f"b.{c}").alias(c) for c in [*PRICE_COLUMNS, "volume"]]
     )
-    _run(spark, best, folder, changelog_sink(f"{folder}/changes"))
-    counts = unmatched.groupBy("exchange_code").agg(F.count(F.lit(1)).alias("n_unmatched"))
-    q = (counts.writeStream.outputMode("update").foreachBatch(changelog_sink(f"{folder}/metrics"))
-         .option("checkpointLocation", f"{folder}/metrics-checkpoint").trigger(availableNow=True).start())
-    q.awaitTermination()
+    _run(best, f"{folder}/checkpoint", changelog_sink(f"{folder}/changes"))
+    count = lambda batch: batch.groupBy("exchange_code").agg(F.count(F.lit(1)).alias("n_unmatched"))
+    _run(unmatched, f"{folder}/metrics-checkpoint", changelog_sink(f"{folder}/metrics", count))
     table = read_current(spark, f"{folder}/changes", ["asset_id", "date"], [*PRICE_COLUMNS, "volume"])
     return table.select(*RAW_PRICE_COLUMNS), folder
 
@@ -99,6 +95,6 @@ def load_status_stream(spark: SparkSession, root: str, folder: str | None = None
     folder = folder or new_stream_folder(spark, None, "load-status")
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     log = stream_landed(spark, root, "download_log", max_files)
-    _run(spark, load_status_state(log), folder, changelog_sink(f"{folder}/changes"))
+    _run(load_status_state(log), f"{folder}/checkpoint", changelog_sink(f"{folder}/changes"))
     cols = ["n_attempts", "last_status", "ever_ok", "first_ok_at", "ok_records"]
     return read_current(spark, f"{folder}/changes", ["asset_id", "data_type"], cols), folder

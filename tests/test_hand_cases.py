@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from tessera.params import PanelSettings
 from tessera.plans import clean, factors, gates, ingest, pit, quality, returns, risk, screens, universe
 from tessera.sources.landed import LANDED_SCHEMAS
+from tessera.sources.legacy import import_exports
+from tessera.sources.store import new_store
+from tessera.streaming import loads
 
 D = dt.date
 
@@ -193,6 +196,47 @@ def test_legacy_csv_import(spark, tmp_path):
     assert t["splits"].count() == 1 and t["dividends"].collect()[0].value == 0.5
 
 
+def test_exports_add_only_what_is_missing(spark):
+    # Made-up export lines for the test: column orders differ, and one name holds a comma and quotes.
+    files = {
+        ("universe_combined.csv", 0): ["Code,Type,Isin,Name,Currency,home_category,is_delisted,ticker_api",
+                                       'AAA,Common Stock,,"Alpha ""A"", Inc.",USD,US,True,AAA.X', "NA,ETF,,Nought,USD,US,False,", ",ETF,,,,,,"],
+        ("daily_prices.csv", 0): ["ticker,date,close,adjusted_close,volume", "AAA,2020-01-02,10,9.5,1200.0",
+                                  "AAA,2020-01-03,11,10.5,", "AAA,2020-02-30,1,1,1", ",2020-01-03,1,1,1"],
+        ("daily_prices.csv", 1): ["date,close,adjusted_close,volume,ticker", "2020-01-02,77,77,7,AAA", "2020-01-06,12,11.5,5,AAA"],
+        ("metadata_splits.csv", 0): ["ticker,date,split_ratio", "AAA,2020-01-03,2/1", "AAA,2020-01-03,3/1"],
+        ("metadata_dividends.csv", 0): ["ticker,date,value,currency,declaration_date,record_date,payment_date"],
+    }
+    lines = [(f, e, n, t) for (f, e), text in files.items() for n, t in enumerate(text, 1)]
+    lines = spark.createDataFrame(lines * 2, LANDED_SCHEMAS["legacy_files"])
+    known = {
+        "universe": spark.createDataFrame([("X:NA:etf",)], "asset_id string"),
+        "prices": spark.createDataFrame([("X:AAA:equity", D(2020, 1, 3))], "asset_id string, date date"),
+        "splits": spark.createDataFrame([], "asset_id string, date date"),
+        "dividends": spark.createDataFrame([], "asset_id string, date date, value double"),
+    }
+    store = new_store(spark, "exports")
+    report = {r.table_name: (r.n_rows, r.n_keys, r.n_added) for r in import_exports(lines, known, store, "X").collect()}
+    assert report == {"universe": (2, 2, 1), "prices": (4, 3, 2), "splits": (2, 1, 1), "dividends": (0, 0, 0)}
+    u = store.read("legacy_universe").first()
+    assert (u.asset_id, u.name, u.is_active, u.ticker_api) == ("X:AAA:equity", 'Alpha "A", Inc.', False, "AAA.X")
+    prices = [(r.date.day, r.close, r.volume) for r in store.read("legacy_prices").orderBy("date").collect()]
+    assert prices == [(2, 10.0, 1200), (6, 12.0, 5)]
+    assert store.read("legacy_splits").first().split == "2/1"
+
+
+def test_dropped_bars_are_counted_per_batch(spark, tmp_path):
+    schema = LANDED_SCHEMAS["bars"]
+    landed = dt.datetime(2024, 1, 1)
+    for n_dropped in (1, 2, 0):
+        days = [None] * n_dropped + [D(2024, 1, 2)]
+        rows = [("X:A:equity", d, 1.0, 1.0, 1.0, 1.0, 1.0, 1, 1, landed) for d in days]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(str(tmp_path / "bars.parquet"))
+    _, folder = loads.bars_stream_ingest(spark, str(tmp_path), max_files=1)
+    counts = [r.n_dropped for r in spark.read.parquet(f"{folder}/metrics").collect()]
+    assert sorted(counts) == [0, 1, 2]
+
+
 def test_weekend_row_does_not_break_a_gap(spark):
     c = spark.createDataFrame(
         [("X:A:equity", D(2024, 1, 3), "clean"), ("X:A:equity", D(2024, 1, 6), "clean"),
