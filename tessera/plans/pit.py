@@ -106,8 +106,9 @@ def vendor_return_check(pit: DataFrame, clean: DataFrame) -> DataFrame:
 def monthly_compounded(pit: DataFrame, dim_asset: DataFrame, clean_fx: DataFrame) -> DataFrame:
     """Compounded monthly returns; FX at the instrument's own month-end dates.
 
-    FX rates are densified to one row per currency and day (bounded by the
-    currencies times the calendar), so each month-end lookup is an equi-join.
+    FX rates are densified to one row per currency and day.  That table is bounded by
+    the currencies times the calendar, so it is broadcast to the month ends, most of
+    which share a few currencies.  USD instruments look nothing up.
     """
     m = pit.groupBy("asset_id", F.trunc("date", "month").alias("month")).agg(
         F.max("date").alias("end_date"),
@@ -118,7 +119,7 @@ def monthly_compounded(pit: DataFrame, dim_asset: DataFrame, clean_fx: DataFrame
     w = Window.partitionBy("asset_id").orderBy("month")
     m = m.select("*", F.lag("end_date").over(w).alias("prev_end"))
     m = m.join(dim_asset.select("asset_id", "currency"), "asset_id", "left")
-    m = m.withColumn("fx_currency", alias_currency("currency"))
+    m = m.withColumn("fx_currency", F.when(F.col("currency") != "USD", alias_currency("currency")))
     usd = clean_fx.filter(F.col("quote_currency") == "USD").select(
         F.col("base_currency").alias("fx_currency"), "date", "rate"
     )
@@ -126,7 +127,8 @@ def monthly_compounded(pit: DataFrame, dim_asset: DataFrame, clean_fx: DataFrame
     daily = fill_daily(usd, ["fx_currency"], "date", ["rate"], until)
     end_fx = daily.select("fx_currency", F.col("date").alias("end_date"), F.col("rate").alias("fx_end"))
     prev_fx = daily.select("fx_currency", F.col("date").alias("prev_end"), F.col("rate").alias("fx_prev"))
-    m = m.join(end_fx, ["fx_currency", "end_date"], "left").join(prev_fx, ["fx_currency", "prev_end"], "left")
+    m = m.join(F.broadcast(end_fx), ["fx_currency", "end_date"], "left")
+    m = m.join(F.broadcast(prev_fx), ["fx_currency", "prev_end"], "left")
     conv = (F.lit(1.0) + F.col("return_local")) * F.col("fx_end") / F.col("fx_prev") - F.lit(1.0)
     ret_usd = F.when(F.col("currency") == "USD", F.col("return_local")).otherwise(conv)
     return m.select("asset_id", "month", "end_date", "return_local", ret_usd.alias("return_usd"))
