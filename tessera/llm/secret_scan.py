@@ -4,7 +4,7 @@ Three kinds follow from their form: assignments (``password = ...``), access key
 long hexadecimal runs.  A fourth kind, ``random``, is any other unbroken string of 20
 characters or more, with a letter and a digit, that looks random:
 
-* its encoding is inferred (hexadecimal, base 32, letters and digits, base 64);
+* its encoding is inferred (hexadecimal, base 32, base 36, letters and digits, base 64);
 * under the hypothesis that its symbols were drawn evenly from that alphabet, three
   tests give p-values: chi-squared for the symbol counts, runs above and below the
   middle of the alphabet, and serial correlation of neighbours;
@@ -34,6 +34,9 @@ ENCODINGS = [
     ("^[0-9a-f]+$", DIGITS + "abcdef"),
     ("^[0-9A-F]+$", DIGITS + "ABCDEF"),
     ("^[A-Z2-7]+$", UPPER + "234567"),
+    ("^[a-z2-7]+$", LOWER + "234567"),
+    ("^[A-Z0-9]+$", UPPER + DIGITS),
+    ("^[a-z0-9]+$", LOWER + DIGITS),
     ("^[A-Za-z0-9]+$", UPPER + LOWER + DIGITS),
     (".", UPPER + LOWER + DIGITS + "+/-_"),
 ]
