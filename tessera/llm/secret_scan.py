@@ -8,17 +8,29 @@ characters or more, with a letter and a digit, that looks random:
 * under the hypothesis that its symbols were drawn evenly from that alphabet, three
   tests give p-values: chi-squared for the symbol counts, runs above and below the
   middle of the alphabet, and serial correlation of neighbours;
-* strings that fail are structured (identifiers, paths, slugs) and no secrets.  Short
-  strings have weaker tests than long ones, so the Benjamini-Hochberg procedure is
-  applied within each length class, over the distinct strings of the whole corpus.
-  Of the strings it calls structured, at most the given share are random ones.
+* strings that fail are structured and no secrets;
+* the others must also be unlike ordinary identifiers and paths.  These are words, numbers
+  and signs strung together, with the letters following each other as they do in the whole
+  corpus.  A string's probability as an ordinary one, divided by that as an evenly drawn
+  one, is a p-value: by Markov's inequality, an ordinary string gets p or less with
+  probability p at most.
+
+Short strings have weaker tests than long ones, so the Benjamini-Hochberg procedure is
+applied within each length class, over the distinct strings of the whole corpus, for both
+hypotheses.  Of the strings called structured, at most the given share are random ones, and
+of those called secret, at most that share are ordinary ones.
 """
 
 from __future__ import annotations
 
+from math import log10
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.llm.shared import stored
+
 #: Kinds in the order in which spans with the same start are listed.
 KINDS = ["assign", "access", "hex", "random"]
 ASSIGN = (
@@ -40,6 +52,10 @@ ENCODINGS = [
     ("^[A-Za-z0-9]+$", UPPER + LOWER + DIGITS),
     (".", UPPER + LOWER + DIGITS + "+/-_"),
 ]
+#: All symbols of unbroken strings.
+SYMBOLS = ENCODINGS[-1][1]
+#: Share of an ordinary string's letters that follow no habit of the corpus, as in names and abbreviations.
+FREE = 0.1
 SPAN = "array<struct<start:int,rank:int,end:int,value:string>>"
 #: p-values are counted by steps of a tenth of a power of ten, down to 10^-30.
 STEPS = 300
@@ -93,9 +109,17 @@ def upper_tail(z: Column) -> Column:
     return F.exp(-z * z / 2) * 0.3989422804014327 * series
 
 
+def alphabet_of(value: Column) -> Column:
+    return F.coalesce(*[F.when(value.rlike(p), F.lit(a)) for p, a in ENCODINGS])
+
+
+def symbols_of(value: Column) -> Column:
+    return F.filter(F.split(value, ""), lambda c: c != "")
+
+
 def randomness(value: Column) -> Column:
     """Smallest p-value of the three tests, times three, at most 1."""
-    alphabet = F.coalesce(*[F.when(value.rlike(p), F.lit(a)) for p, a in ENCODINGS])
+    alphabet = alphabet_of(value)
 
     def tests(x: Column) -> Column:
         codes, size = x["codes"], x["size"]
@@ -120,32 +144,83 @@ def randomness(value: Column) -> Column:
         )
         return F.least(F.lit(1.0), 3 * p)
 
-    symbols = F.filter(F.split(value, ""), lambda c: c != "")
-    codes = F.transform(symbols, lambda c: F.position(c, alphabet).cast("double") - 1)
+    codes = F.transform(symbols_of(value), lambda c: F.position(c, alphabet).cast("double") - 1)
     one = F.array(F.struct(codes.alias("codes"), F.length(alphabet).cast("double").alias("size")))
     return F.transform(one, tests)[0]
 
 
+def letter_pairs(docs: DataFrame) -> dict[str, int]:
+    """How often each letter follows another, or a blank at the start of a word, in the corpus.
+
+    Case is ignored.  Long unbroken strings are left out, as the secrets are among them.
+    """
+    text = F.when(F.col("text").rlike(UNBROKEN), F.regexp_replace("text", UNBROKEN, " ")).otherwise(F.col("text"))
+    words = docs.select(F.explode(F.split(F.lower(text), "[^a-z]+")).alias("word")).where("word != ''").groupBy("word").count()
+    pairs = F.transform(F.sequence(F.lit(1), F.length("word")), lambda i: F.substring(F.concat(F.lit(" "), "word"), i, F.lit(2)))
+    pairs = words.select(F.explode(pairs).alias("pair"), "count").groupBy("pair").agg(F.sum("count").alias("count"))
+    return {r["pair"]: r["count"] for r in pairs.collect()}
+
+
+def ordinary_steps(pairs: dict[str, int]) -> list[float]:
+    """Logarithm of the probability that a symbol follows another in an ordinary string.
+
+    Entry ``(1 + i) * len(SYMBOLS) + j`` is for symbol ``j`` after ``i``, entry ``j`` for the
+    first of a string.  Three times out of four a word, number or row of signs goes on;
+    after a capital, small letters may follow in the same word.
+    """
+    totals = {a: sum(pairs.get(a + b, 0) + 1 for b in LOWER) for a in " " + LOWER}
+    kind = lambda c: "lower" if c in LOWER else "upper" if c in UPPER else "digit" if c in DIGITS else "sign"
+
+    def step(a: str, b: str) -> float:
+        before, now = kind(a) if a else "", kind(b)
+        if not a:
+            change = 1 / 4
+        elif before == "upper":
+            change = 3 / 8 if now in ("upper", "lower") else 1 / 8
+        else:
+            change = 3 / 4 if now == before else 1 / 12
+        if now in ("digit", "sign"):
+            return log10(change / (10 if now == "digit" else 4))
+        same_word = before == "upper" or before == now == "lower"
+        last = a.lower() if same_word else " "
+        return log10(change * (FREE / 26 + (1 - FREE) * (pairs.get(last + b.lower(), 0) + 1) / totals[last]))
+
+    return [step(a, b) for a in ["", *SYMBOLS] for b in SYMBOLS]
+
+
+def ordinariness(value: Column, steps: list[float]) -> Column:
+    """Logarithm of the p-value under the hypothesis that the string is an ordinary one."""
+    table = F.split(F.lit(",".join(map(str, steps))), ",").cast("array<double>")
+    start = F.struct(F.lit(0).alias("row"), F.lit(0.0).alias("sum"))
+
+    def follow(done: Column, c: Column) -> Column:
+        at = F.position(c, F.lit(SYMBOLS))
+        return F.struct(at.alias("row"), (done["sum"] + F.get(table, done["row"] * len(SYMBOLS) + at - 1)).alias("sum"))
+
+    ordinary = F.aggregate(symbols_of(value), start, follow)["sum"]
+    return F.least(F.lit(0.0), ordinary + F.length(value) * F.log10(F.length(alphabet_of(value))))
+
+
 def length_class(value: Column) -> Column:
     """Classes by powers of the square root of two."""
     return F.floor(2 * F.log2(F.length(value))).cast("int")
 
 
-def step_of(p: Column) -> Column:
-    return F.least(F.lit(STEPS), F.floor(-10 * F.log10(F.greatest(p, F.lit(1e-300))))).cast("int")
+def step_of(log_p: Column) -> Column:
+    return F.least(F.lit(STEPS), F.floor(-10 * log_p)).cast("int")
+
+
+def uneven_step(value: Column) -> Column:
+    return step_of(F.log10(F.greatest(randomness(value), F.lit(1e-300))))
 
 
-def structured_limits(docs: DataFrame, share: float = 0.01) -> dict[int, int]:
-    """Per length class, the step of p-values from which strings count as structured.
+def rejected_from(counts: DataFrame, step: Column, share: float) -> dict[int, int]:
+    """Per length class, the step of p-values from which the hypothesis is rejected.
 
-    Spark reduces the corpus to one row per class, so the result has as many entries as
+    Spark reduces ``counts`` to one row per class, so the result has as many entries as
     there are classes of length.
     """
-    text = docs.select(F.coalesce("text", F.lit("")).alias("text")).where(F.col("text").rlike(UNBROKEN))
-    found = text.select("text", base_spans(F.col("text")).alias("base"))
-    values = found.select(F.explode(F.transform(candidates(F.col("text"), F.col("base")), lambda c: c["value"])).alias("value")).distinct()
-    counts = values.select(length_class(F.col("value")).alias("class"), step_of(randomness(F.col("value"))).alias("step"))
-    counts = counts.groupBy("class", "step").count()
+    counts = counts.groupBy("class", step.alias("step")).agg(F.sum("count").alias("count"))
     by_class = Window.partitionBy("class")
     rank = F.sum("count").over(by_class.orderBy(F.desc("step")))
     ranked = counts.select("class", "step", rank.alias("rank"), F.sum("count").over(by_class).alias("all"))
@@ -153,23 +228,53 @@ def structured_limits(docs: DataFrame, share: float = 0.01) -> dict[int, int]:
     return {r["class"]: r["step"] for r in held.groupBy("class").agg(F.min("step").alias("step")).collect()}
 
 
-def scan_secrets(docs: DataFrame, limits: dict[int, int] | None = None) -> DataFrame:
+def reaches(step: Column, limits: dict[int, int], size: Column) -> Column:
+    """Whether ``step`` is at the limit of its length class or beyond."""
+    if not limits:
+        return F.lit(False)
+    limit = F.create_map(*[F.lit(x) for pair in limits.items() for x in pair])
+    return step >= F.coalesce(F.try_element_at(limit, size), F.lit(STEPS + 1))
+
+
+class Limits(NamedTuple):
+    """What tells secrets from other strings in one corpus."""
+
+    steps: list[float]
+    structured: dict[int, int]
+    unlike_ordinary: dict[int, int]
+
+    def secret(self, value: Column) -> Column:
+        size = length_class(value)
+        unlike = reaches(step_of(ordinariness(value, self.steps)), self.unlike_ordinary, size)
+        return unlike & ~reaches(uneven_step(value), self.structured, size)
+
+
+def corpus_limits(docs: DataFrame, share: float = 0.01) -> Limits:
+    steps = ordinary_steps(letter_pairs(docs))
+    text = docs.select(F.coalesce("text", F.lit("")).alias("text")).where(F.col("text").rlike(UNBROKEN))
+    found = text.select("text", base_spans(F.col("text")).alias("base"))
+    values = found.select(F.explode(F.transform(candidates(F.col("text"), F.col("base")), lambda c: c["value"])).alias("value")).distinct()
+    value = F.col("value")
+    counts = values.select(length_class(value).alias("class"), uneven_step(value).alias("uneven"), step_of(ordinariness(value, steps)).alias("unlike"))
+    counts = stored(counts.groupBy("class", "uneven", "unlike").count(), "strings")
+    structured = rejected_from(counts, F.col("uneven"), share)
+    # Structured strings are never called secret, so they count as ordinary.
+    unlike = F.when(reaches(F.col("uneven"), structured, F.col("class")), 0).otherwise(F.col("unlike"))
+    return Limits(steps, structured, rejected_from(counts, unlike, share))
+
+
+def scan_secrets(docs: DataFrame, limits: Limits | None = None) -> DataFrame:
     """Add ``secret_base`` and ``secret_spans`` to ``docs``: arrays of ``start``, ``rank`` (place in
     KINDS), ``end`` and ``value``, in order of start and kind.
 
     Offsets count code points from 0 and exclude the end.  Null texts have no spans.
     Columns of these two names are replaced.
     """
-    limits = structured_limits(docs) if limits is None else limits
+    limits = corpus_limits(docs) if limits is None else limits
     text = F.coalesce("text", F.lit(""))
     found = docs.withColumn("secret_base", F.array_sort(base_spans(text)))
     extra = F.when(text.rlike(UNBROKEN), candidates(text, F.col("secret_base"))).otherwise(F.array().cast(SPAN))
-    if limits:
-        limit = F.create_map(*[F.lit(x) for pair in limits.items() for x in pair])
-        extra = F.filter(
-            extra,
-            lambda c: step_of(randomness(c["value"])) < F.coalesce(F.try_element_at(limit, length_class(c["value"])), F.lit(STEPS + 1)),
-        )
+    extra = F.filter(extra, lambda c: limits.secret(c["value"]))
     return found.withColumn("secret_spans", F.array_sort(F.concat("secret_base", extra)))
 
 
