@@ -34,6 +34,9 @@ MINIMA, ROWS, LOW_BITS = 128, 4, 2
 MARGIN = 5.0
 #: Bucket members and shingles that one block may hold.
 BUCKET_BLOCK, FAMILY_BLOCK = 2_000, 2_000_000
+#: Shingles that a family member counts for at least: a block's members are compared in a
+#: square matrix, so their number is bounded as well.
+LEAST_WEIGHT = 1_000
 
 _rng = np.random.default_rng(20_201)
 _FACTORS = _rng.integers(1, 2**63, MINIMA, dtype=np.uint64) | np.uint64(1)
@@ -201,6 +204,11 @@ def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
     )
 
 
+def family_blocks(families: DataFrame) -> DataFrame:
+    """Block pairs of the families, each within reach of one task's memory."""
+    return block_pairs(families, "family", "rep", F.greatest("n_shingles", F.lit(LEAST_WEIGHT)), FAMILY_BLOCK)
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Components of documents linked by a Jaccard similarity of ``percent`` or more.
 
@@ -243,7 +251,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     families = components(likely).select(F.col("id").alias("rep"), F.col("component").alias("family"))
 
     families = families.join(reps.select("rep", "doc_id", "text_hash", "n_shingles"), "rep")
-    families = stored(block_pairs(families, "family", "rep", F.col("n_shingles"), FAMILY_BLOCK), "families")
+    families = stored(family_blocks(families), "families")
     texts = docs.select(F.col("doc_id").cast("long").alias("_id"), F.xxhash64("text").alias("_hash"), "text")
     wanted = families.select("doc_id", "text_hash").distinct()
     texts = texts.join(wanted, (F.col("_id") == F.col("doc_id")) & (F.col("_hash") == F.col("text_hash")), "left_semi")
