@@ -3,8 +3,9 @@
 A line that starts with ``>`` signs is quoted text, as deep as it has signs.  Quoted and own
 lines are normalised and hashed; a quoted line is joined to the earliest message of the
 conversation that has it as its own.  The message with most lines quoted at the first level
-is the one replied to.  Replies then lead to the root of their thread, and every message is
-returned with its place and without quotes.
+is the one replied to.  Where that one is empty or missing, the next level with a known
+message takes its place, so that the thread stays whole.  Replies then lead to the root of
+their thread, and every message is returned with its place and without quotes.
 """
 
 from __future__ import annotations
@@ -66,13 +67,13 @@ def reply_ordered(messages: DataFrame) -> DataFrame:
     """Every message with the one it replies to, its thread and its own text.
 
     ``messages`` has ``conv_id``, ``turn``, ``role`` and ``text``; a turn's number grows with time.
-    Returns these and ``parent`` (turn replied to), ``root`` (first turn of the thread) and
+    Returns these and ``parent`` (turn replied to, or the nearest known one before it), ``root`` (first turn of the thread) and
     ``depth`` (replies from there); ordered by root, depth and turn, messages follow what
     they answer.  A message that quotes nothing known starts a thread.  Rows without a
     conversation or turn have no links and null root; null texts stay null.
     """
-    links = quotation_links(messages).where("level = 1")
-    parents = links.groupBy("conv_id", "turn").agg(F.max(F.struct("lines", "original"))["original"].alias("parent"))
+    nearest = F.max(F.struct(-F.col("level"), "lines", "original"))["original"]
+    parents = quotation_links(messages).groupBy("conv_id", "turn").agg(nearest.alias("parent"))
     parents = stored(parents, "parents")
     places = thread_places(parents).join(parents, ["conv_id", "turn"])
     places = places.select(F.col("conv_id").alias("_conv"), F.col("turn").alias("_turn"), "root", "depth", "parent")
