@@ -1,9 +1,14 @@
 """Encode texts with a SentencePiece BPE model under seeded merge-dropout, and decode them.
 
 The agenda holds the possible merges of neighbouring pieces, best score first.  Each one
-that comes up is skipped if a hash of seed, variant, word, place and score says so, which
-gives the same word several segmentations.  The hash makes them reproducible: they do not
-depend on partitions or retries.  All of them decode to the text that went in.
+that comes up is skipped with the given probability.  Every occurrence of a word draws its
+own skips, from a hash of seed, document and place in the text.  The hash makes them
+reproducible: they do not depend on partitions or retries.  All segmentations decode to the
+text that went in.
+
+What is drawn is the number of merges up to the next skip, which has a geometric
+distribution.  The skips determine the segmentation, so those that come up again are
+looked up instead of merged anew.
 """
 
 from __future__ import annotations
@@ -11,8 +16,9 @@ from __future__ import annotations
 import heapq
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from functools import lru_cache
+from math import log1p
 
 import numpy as np
 import pandas as pd
@@ -23,18 +29,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tessera.llm.token_ids import Remembered
+from tessera.llm.bbit_minhash import mixed
+from tessera.llm.token_ids import WORDS_KEPT, Remembered
 
 #: The model's sign for a blank.
 BLANK = "▁"
-#: Segmentations that one word can have; occurrences take turns.
-VARIANTS = 4
+#: Odd factors that set places and rounds of drawing apart in the hash.
+PLACE, ROUND = np.uint64(0x9E3779B97F4A7C15), 0xC2B2AE3D27D4EB4F
+#: Characters and merges from which a unit is too long to come up again with the same skips.
+LONG = 40
 
 
 class DropoutEncoder:
     def __init__(self, model: str, dropout: float, seed: int):
         sp = SentencePieceProcessor(model_file=model)
-        self.dropout, self.seed = int(dropout * 2**32), seed
+        self.dropout, self.seed = dropout, xxhash.xxh3_64_intdigest(str(seed))
         size = sp.get_piece_size()
         special = [sp.is_control(i) or sp.is_unknown(i) or sp.is_unused(i) for i in range(size)]
         pieces = [sp.id_to_piece(i) for i in range(size)]
@@ -49,23 +58,30 @@ class DropoutEncoder:
         # No piece has a line break, or a blank after another character: texts fall apart there.
         apart = not any("\n" in p or re.search(f"[^{BLANK}]{BLANK}", p) for p in self.ids)
         self.units = re.compile(f"\n|{BLANK}+[^{BLANK}\n]*|[^{BLANK}\n]+" if apart else r"(?s:.+)")
-        self.known = [Remembered(lambda w, v=v: self.segment(w, v)) for v in range(VARIANTS)]
+        self.whole = Remembered(self.segment)
+        self.varied = Remembered(lambda key: self.segment(*key), 2 * WORDS_KEPT)
 
-    def segment(self, word: str, variant: int) -> bytes:
-        """Ids of one unit, as 32-bit integers."""
+    def segment(self, word: str, skips: Container[int] = ()) -> tuple[int, bytes]:
+        """Number of merges that come up for one unit, and its ids as 32-bit integers.
+
+        ``skips`` has the numbers of the merges to skip, counted from 0 as they come up.  An
+        empty unit stands for the blank's sign in a text, which is spelled in bytes.
+        """
+        if not word:
+            return 0, array("i", [self.bytes[b] for b in BLANK.encode()]).tobytes()
         symbols: list[str | None] = list(word)
         end = len(symbols)
         after, before = list(range(1, end + 1)), list(range(-1, end - 1))
-        scores, skipped = self.scores, self.dropout
-        key = xxhash.xxh3_64_intdigest(word.encode("utf-8", "surrogatepass"), self.seed * VARIANTS + variant)
+        scores, merges = self.scores, 0
         agenda = [(-scores[both], i, both) for i, both in enumerate(map("".join, zip(word, word[1:]))) if both in scores]
         heapq.heapify(agenda)
         while agenda:
-            score, left, both = heapq.heappop(agenda)
+            _, left, both = heapq.heappop(agenda)
             right = after[left]
             if symbols[left] is None or right == end or symbols[left] + symbols[right] != both:
                 continue  # one of the two has been merged otherwise
-            if skipped and (key ^ int(score) * 0x9E3779B97F4A7C15 ^ left * 0xC2B2AE3D27D4EB4F) * 0xD6E8FEB86659FD93 >> 32 & 0xFFFFFFFF < skipped:
+            merges += 1
+            if merges - 1 in skips:
                 continue
             symbols[left], symbols[right] = both, None
             after[left] = next_one = after[right]
@@ -84,29 +100,52 @@ class DropoutEncoder:
                 out.append(self.ids[s])
             elif s is not None:
                 out.extend(self.bytes[b] for b in s.encode("utf-8", "surrogatepass"))
-        return out.tobytes()
+        return merges, out.tobytes()
+
+    def _draws(self, key: int, places: np.ndarray, drawing: int) -> np.ndarray:
+        """A number between 0 and 1 for each of the places."""
+        start = np.uint64((key ^ self.seed) + drawing * ROUND & 0xFFFFFFFFFFFFFFFF)
+        return ((mixed(mixed(places.astype(np.uint64) * PLACE + start)) >> np.uint64(11)) + 0.5) * 2.0**-53
+
+    def _merges_to_next_skip(self, key: int, places: np.ndarray, drawing: int) -> np.ndarray:
+        if self.dropout >= 1:
+            return np.zeros(len(places))
+        return np.floor(np.log(self._draws(key, places, drawing)) / log1p(-self.dropout))
 
     def encode(self, text: str, key: int = 0) -> np.ndarray:
-        """Ids of ``text``.  ``key`` shifts which occurrence of a word takes which variant."""
+        """Ids of ``text``.  ``key`` stands for the document in the draws."""
         if not text:
             return np.empty(0, np.int32)
-        if BLANK in text:
-            return self._with_signs(text)
-        units = self.units.findall(BLANK + text.replace(" ", BLANK))
-        found = [b""] * len(units)
-        for v in range(VARIANTS):
-            found[v::VARIANTS] = map(self.known[(v + key) % VARIANTS].__getitem__, units[v::VARIANTS])
-        return np.frombuffer(b"".join(found), np.int32)
-
-    def _with_signs(self, text: str) -> np.ndarray:
-        """A text that holds the blank's sign itself: the sign is spelled in bytes."""
-        out = array("i")
+        units = []
         for i, part in enumerate(text.split(BLANK)):
             if i:
-                out.extend(self.bytes[b] for b in BLANK.encode())
-            for unit in self.units.findall(BLANK * (i == 0) + part.replace(" ", BLANK)):
-                out.frombytes(self.known[0][unit])
-        return np.array(out, np.int32)
+                units.append("")
+            units += self.units.findall(BLANK * (i == 0) + part.replace(" ", BLANK))
+        merges, found = zip(*map(self.whole.__getitem__, units))
+        if self.dropout:
+            found = list(found)
+            self._vary(units, np.array(merges), found, key)
+        return np.frombuffer(b"".join(found), np.int32)
+
+    def _vary(self, units: list[str], merges: np.ndarray, found: list[bytes], key: int) -> None:
+        """Replace the ids in ``found`` of all units of which a merge is skipped."""
+        for place in np.flatnonzero(merges >= LONG).tolist():
+            # Fewer merges come up than three times the characters: each one starts two more at most.
+            draws = self._draws(key, np.arange(3 * len(units[place])), -1 - place)
+            found[place] = self.segment(units[place], set(np.flatnonzero(draws < self.dropout).tolist()))[1]
+        merges = np.where(merges < LONG, merges, 0)
+        places, drawing = np.arange(len(units)), 0
+        skips: list[tuple[int, ...]] = [()] * len(units)
+        at = self._merges_to_next_skip(key, places, drawing)
+        while len(hit := np.flatnonzero(at < merges)):
+            places, at = places[hit], at[hit]
+            skips = [(*skips[h], a) for h, a in zip(hit.tolist(), at.astype(int).tolist())]
+            merges = np.empty(len(places), int)
+            for n, (place, skipped) in enumerate(zip(places.tolist(), skips)):
+                unit = units[place]
+                merges[n], found[place] = self.varied[unit, skipped] if len(unit) < LONG else self.segment(unit, skipped)
+            drawing += 1
+            at = at + 1 + self._merges_to_next_skip(key, places, drawing)
 
     def decode(self, ids: np.ndarray) -> str:
         spelled = self.spelled.take(pa.array(ids, pa.int32()))
@@ -136,7 +175,7 @@ def encode_with_dropout(docs: DataFrame, model: str, dropout: float = 0.1, seed:
                 same = [i is None or encoder.decode(i) == t for i, t in zip(ids, part["text"])]
                 yield pd.DataFrame({"doc_id": part["doc_id"], "ids": ids, "lossless": same}).astype({"doc_id": "Int64"})
 
-    key = F.pmod(F.xxhash64("doc_id"), F.lit(VARIANTS)).alias("key")
+    key = F.xxhash64("doc_id", "text").alias("key")
     coded = docs.select(F.col("doc_id").cast("long"), "text", key).mapInPandas(encode, "doc_id long, ids array<int>, lossless boolean")
     return coded.select("doc_id", "ids", F.when(F.col("ids").isNotNull(), F.size("ids")).alias("n_ids"), "lossless")
 
