@@ -209,13 +209,9 @@ def family_blocks(families: DataFrame) -> DataFrame:
     return block_pairs(families, "family", "rep", F.greatest("n_shingles", F.lit(LEAST_WEIGHT)), FAMILY_BLOCK)
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """Components of documents linked by a Jaccard similarity of ``percent`` or more.
-
-    Returns a row per input row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest
-    doc_id reachable by links, itself included) and ``kept`` (whether it is that
-    document).  Null, empty and blank texts have no shingles and no links.  A row
-    without an id links with nothing; it has no component and is kept.
+def judged_rows(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """``near_duplicates`` with two columns more: ``text_hash``, and ``component``, which is
+    the same for linked rows only, even where an id comes with two texts.
     """
     sketched = stored(signatures(docs, shingle_words), "signatures")
     reps = (
@@ -269,23 +265,44 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     )
     smallest = named.groupBy(F.col("component").alias("_c")).agg(F.min("doc_id").alias("component_id"))
     named = named.join(smallest, F.col("component") == F.col("_c")).select(
-        F.col("fingerprint").alias("_fingerprint"), "component_id"
+        F.col("fingerprint").alias("_fingerprint"), "component", "component_id"
     )
     known = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     out = sketched.join(named, F.col("fingerprint") == F.col("_fingerprint"), "left")
-    return out.select("doc_id", "n_shingles", known.alias("component_id")).withColumn(
+    return out.select("doc_id", "text_hash", "n_shingles", "component", known.alias("component_id")).withColumn(
         "kept", F.col("doc_id").eqNullSafe(F.col("component_id"))
     )
 
+def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """Components of documents linked by a Jaccard similarity of ``percent`` or more.
+
+    Returns a row per input row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest
+    doc_id reachable by links, itself included) and ``kept`` (whether it is that
+    document).  Null, empty and blank texts have no shingles and no links.  A row
+    without an id links with nothing; it has no component and is kept.
+    """
+    return judged_rows(docs, shingle_words, percent).drop("text_hash", "component")
+
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """The documents of which none with a smaller id is a near copy; repeated rows once."""
-    judged = near_duplicates(docs, shingle_words, percent)
-    dropped = judged.where("not kept").select(F.col("doc_id").alias("_id")).distinct()
-    repeated = judged.where("kept and doc_id is not null").groupBy(F.col("doc_id").alias("_id")).count().where("count > 1")
-    repeated = stored(repeated.select("_id"), "repeated")
-    same = F.col("doc_id") == F.col("_id")
+    """The documents of which none with a smaller id is a near copy; repeated rows once.
+
+    Where an id comes with two texts, each is judged by itself; of near copies with the same
+    id, one stays.
+    """
+    judged = stored(judged_rows(docs, shingle_words, percent).select("doc_id", "text_hash", "component", "kept"), "judged")
+    known = judged.where("kept and doc_id is not null")
+    repeated = known.groupBy(F.col("doc_id").alias("_id"), F.coalesce("component", "text_hash").alias("_component")).agg(
+        F.count("*").alias("n"), F.min("text_hash").alias("_first")
+    )
+    repeated = stored(repeated.where("n > 1").drop("n"), "repeated")
+    same = (F.col("doc_id") == F.col("_id")) & (F.coalesce("component", "text_hash") == F.col("_component"))
+    others = known.join(repeated, same).where("text_hash != _first")
+    dropped = judged.where("not kept").select("doc_id", "text_hash").union(others.select("doc_id", "text_hash")).distinct()
+    dropped = dropped.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
+    once = repeated.select("_id", F.col("_first").alias("_hash"))
+    same = (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
     kept = docs.join(dropped, same, "left_anti")
-    return kept.join(repeated, same, "left_anti").unionByName(
-        kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id"])
+    return kept.join(once, same, "left_anti").unionByName(
+        kept.join(once, same, "left_semi").dropDuplicates(["doc_id", "text"])
     )
