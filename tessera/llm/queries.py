@@ -9,11 +9,14 @@ from tessera.llm.ball_tree_search import top_inner_products
 from tessera.llm.bbit_minhash import near_duplicates
 from tessera.llm.best_fit_packing import pack_documents
 from tessera.llm.byte_cnn_language import identify_languages
+from tessera.llm.histogram_shards import equal_shards, text_size
 from tessera.llm.merge_dropout import encode_with_dropout
+from tessera.llm.merkle_manifest import manifest
 from tessera.llm.nn_descent import near_duplicate_vectors
 from tessera.llm.packed_ids import packed_id_matrix
 from tessera.llm.secret_scan import secret_report
 from tessera.llm.token_ids import default_tokenizer
+from tessera.llm.token_links import token_links
 from tessera.llm.vectors import finite
 from tessera.llm.warc_archive import archive_pages
 
@@ -68,3 +71,26 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """Predicted language of all documents."""
     return identify_languages(_table(spark, root, "documents"))
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """All documents dealt to 16 shards of equal size, with a checksum of the text that arrived there."""
+    placed = equal_shards(_table(spark, root, "documents").select("doc_id", "text"), 16)
+    checksum = F.when(F.col("text").isNotNull(), F.crc32("text")).otherwise(0)
+    return placed.select(
+        F.col("doc_id").cast("long"), text_size().alias("size"), checksum.cast("long").alias("text_crc32"),
+        F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long"), F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def document_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """A manifest of all documents by language, checked against a copy in which the texts of a third are in lower case."""
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    changed = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    text = F.when(changed, F.translate("text", upper, upper.lower())).otherwise(F.col("text"))
+    return manifest(_table(spark, root, "documents"), ["doc_id", "source", "lang", "n_chars", "text"], "lang", {"text": text})
+
+
+def matched_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How a byte-level and a SentencePiece vocabulary match in all documents."""
+    return token_links(_table(spark, root, "documents"), default_tokenizer("byte_bpe_50k.json"), default_tokenizer("piece_bpe_32k.model"))
