@@ -12,9 +12,11 @@ measures are joined back to the documents.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +24,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tessera.llm.shared import stored
-from tessera.llm.token_ids import BYTE_CHARACTERS
+from tessera.llm.token_ids import BYTE_CHARACTERS, WORDS_KEPT
 
+BLANK_IN_SPACE = re.compile(r"\s \s")
 #: Characters of text aligned at a time; a longer text is aligned alone.
 TEXT_TOGETHER = 1_000_000
 #: Pairs of tokens written out at a time.
@@ -58,17 +62,40 @@ class Aligner:
         self.ids = max(len(self.bytes_a), len(self.bytes_b))
         # Every id in decimal digits, followed by each sign that may stand behind it.
         self.digits = pa.array([f"{i}{sign}".encode() for sign in ",|;" for i in range(self.ids)], pa.large_binary())
-
-    def encoded(self, text: str) -> tuple[list[int], list[int]]:
-        """Ids of a blank and the text by both; none if either spells something else."""
-        spaced = " " + text
-        a, b = self.a.encode(spaced, add_special_tokens=False).ids, self.b.encode(text)
-        same = b"".join([self.bytes_a[i] for i in a]) == b"".join([self.bytes_b[i] for i in b]) == spaced.encode()
-        return (a, b) if same else ([], [])
+        # Byte-level tokens go on behind a blank only within white space, these pieces never: so
+        # words set apart by single blanks have the ids that they have alone.
+        self.by_word = isinstance(self.a.pre_tokenizer, ByteLevel) and not any(re.search(rb"[^ ] ", p) for p in self.bytes_b)
+        self.words: dict[str, tuple[list[int], list[int]]] = {}
+
+    def whole(self, texts: list[str]) -> list[tuple[list[int], list[int]]]:
+        """Ids of a blank and each text by both; none if either spells something else."""
+        out = []
+        for text, b in zip(texts, self.b.encode(texts, num_threads=1)):
+            spaced = " " + text
+            a = self.a.encode(spaced, add_special_tokens=False).ids
+            same = b"".join([self.bytes_a[i] for i in a]) == b"".join([self.bytes_b[i] for i in b]) == spaced.encode()
+            out.append((a, b) if same else ([], []))
+        return out
+
+    def encoded(self, texts: list[str]) -> list[tuple[list[int], list[int]]]:
+        """The same; words are remembered from one call to the next."""
+        split = [t.split(" ") if self.by_word and not BLANK_IN_SPACE.search(t) else [""] for t in texts]
+        if len(self.words) > WORDS_KEPT:
+            self.words.clear()
+        new = [*set(chain.from_iterable(split)).difference(self.words)]
+        self.words.update(zip(new, self.whole(new)))
+        out = []
+        for text, words in zip(texts, split):
+            found = [self.words[w] for w in words]
+            if "" in words or ([], []) in found:
+                out += self.whole([text])
+            else:
+                out.append(tuple([*chain.from_iterable([both[side] for both in found])] for side in (0, 1)))
+        return out
 
     def aligned(self, texts: list[str]) -> list[pa.Array]:
         """Per text: tokens of both, groups, links, digest of the groups, linked pairs of ids and links of each."""
-        ids = [self.encoded(t) for t in texts]
+        ids = self.encoded(texts)
         a, b = (np.fromiter((i for both in ids for i in both[side]), np.int64) for side in (0, 1))
         n_a, n_b = (np.array([len(both[side]) for both in ids], np.int64) for side in (0, 1))
         # The texts lie behind each other.  Both tokenizers cut where one ends, so no group spans two.
