@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.params import LEGACY_EXPORT_VENUE, PRICE_HISTORY_ASSET, RESEARCH_MONTH, RESEARCH_START, RESEARCH_VENUE
-from tessera.plans import audit, builds, fundamentals, gates, identity, ingest, pit, quality, refresh, research, risk, screens, studies, worklists
-from tessera.sources.legacy import import_exports
+from tessera.plans import audit, builds, digests, factors, fixings, fundamentals, gates, identity, ingest, pit, quality, refresh, research, risk, screens, stored_panel, studies, worklists
+from tessera.sources.archives import archive_lines
+from tessera.sources.commits import new_part_store
+from tessera.sources.legacy import RAW_TABLES, import_exports
 from tessera.sources.store import new_store
 from tessera.streaming import loads
 from tessera.warehouse import Warehouse
@@ -60,6 +62,21 @@ def factor_ingest(spark: SparkSession, root: str) -> DataFrame:
     return _wh(spark, root).factors
 
 
+def factor_archive_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Factor returns from zipped releases, added to the stored factor table.
+
+    Archives that cannot be read are listed in ``quarantined_archives``.
+    """
+    w, store = _wh(spark, root), new_store(spark, "factor-archives")
+    store.overwrite("archive_lines", archive_lines(w.landed.factor_archives))
+    lines = store.read("archive_lines")
+    store.overwrite("quarantined_archives", lines.filter("reason is not null").select("file_name", "landed_at", "reason"))
+    store.overwrite("released_factors", factors.archived_factors(lines.filter("reason is null")))
+    store.overwrite("factor_ingest", w.factors)
+    store.insert_if_absent("factor_ingest", store.read("released_factors"), factors.FACTOR_KEYS)
+    return store.read("released_factors")
+
+
 # -- cleaning, returns, risk, panel ---------------------------------------
 def clean_prices(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned daily prices with returns and quality flags."""
@@ -191,13 +208,22 @@ def audit_panel(spark: SparkSession, root: str) -> DataFrame:
 
 
 def audit_verdict(spark: SparkSession, root: str) -> DataFrame:
-    """Pass/fail verdict over the critical audit checks."""
-    w = _wh(spark, root)
-    return audit.audit_verdict(
-        audit.audit_raw_prices(w.raw_prices, w.dim_asset),
-        audit.audit_corporate_actions(w.raw_splits, w.raw_dividends, w.dim_asset),
-        audit.audit_missing_fx(w.dim_asset, w.raw_fx),
-    )
+    """Pass or fail of the critical audit checks.  The report with every section is stored beside it."""
+    w, store = _wh(spark, root), new_store(spark, "audit-report")
+    sections = {
+        "universe": audit.universe_summary(w.dim_asset), "raw_prices": audit.audit_raw_prices(w.raw_prices, w.dim_asset),
+        "clean_prices": audit.audit_flag_counts(w.clean_prices, w.dim_asset),
+        "corporate_actions": audit.audit_corporate_actions(w.raw_splits, w.raw_dividends, w.dim_asset),
+        "load_coverage": audit.audit_load_coverage(w.landed.download_log), "fx_coverage": audit.audit_fx_coverage(w.raw_fx),
+        "missing_fx": audit.audit_missing_fx(w.dim_asset, w.raw_fx), "factors": audit.audit_factor_coverage(w.factors),
+        "panel": audit.audit_panel(w.panel),
+    }
+    for name, section in sections.items():
+        store.overwrite(name, section)
+    found = {name: store.read(name) for name in sections}
+    store.overwrite("verdict", audit.audit_verdict(found["raw_prices"], found["corporate_actions"], found["missing_fx"]))
+    store.overwrite("report", audit.audit_report_lines(found | {"verdict": store.read("verdict")}))
+    return store.read("verdict")
 
 
 # -- research -----------------------------------------------------------------
@@ -356,10 +382,11 @@ def price_bulk_update(spark: SparkSession, root: str) -> DataFrame:
 
 
 def legacy_csv_import(spark: SparkSession, root: str) -> DataFrame:
-    """Store what the older system's CSV exports add to the raw tables, and count it per table."""
-    w = _wh(spark, root)
-    existing = {"universe": w.dim_asset, "prices": w.raw_prices, "splits": w.raw_splits, "dividends": w.raw_dividends}
-    return import_exports(w.landed.legacy_files, existing, new_store(spark, "legacy-import"), LEGACY_EXPORT_VENUE)
+    """Add the older system's CSV exports to the stored raw tables, and count what is new per table."""
+    w, store = _wh(spark, root), new_store(spark, "legacy-import")
+    for name, table in {"universe": w.dim_asset, "prices": w.raw_prices, "splits": w.raw_splits, "dividends": w.raw_dividends}.items():
+        store.overwrite(RAW_TABLES[name], table)
+    return import_exports(w.landed.legacy_files, store, LEGACY_EXPORT_VENUE)
 
 
 def ingest_worklist(spark: SparkSession, root: str) -> DataFrame:
@@ -375,9 +402,12 @@ def action_worklist(spark: SparkSession, root: str) -> DataFrame:
 
 
 def purge_exchanges(spark: SparkSession, root: str) -> DataFrame:
-    """Rows to remove per blacklisted venue."""
-    w = _wh(spark, root)
-    return worklists.purge_exchanges(w.raw_prices, w.dim_asset, w.landed.venues, w.landed.download_log)
+    """Remove blacklisted venues from the stored raw prices and load log, and count what went."""
+    w, store = _wh(spark, root), new_part_store(spark, "purge")
+    worklists.store_by_venue(store, w.raw_prices, w.dim_asset, w.landed.download_log)
+    purged = worklists.purge_exchanges(store.read("raw_prices"), w.dim_asset, w.landed.venues, store.read("download_log"))
+    worklists.remove_venues(store, purged := w._stored(purged))
+    return purged
 
 
 # -- point in time -------------------------------------------------------------
@@ -403,6 +433,12 @@ def fx_consistency(spark: SparkSession, root: str) -> DataFrame:
     return pit.fx_consistency(_wh(spark, root).landed.fx_quotes)
 
 
+def fx_triangulation(spark: SparkSession, root: str) -> DataFrame:
+    """Currency fixings in today's units, with their deviation from the cross rates."""
+    fixed = _wh(spark, root)._stored(fixings.restated_fixings(_wh(spark, root).landed.vendor_series))
+    return fixings.fx_triangulation(fixed)
+
+
 def lagged_market_cap(spark: SparkSession, root: str) -> DataFrame:
     """Beginning-of-month market value per instrument-month."""
     return _wh(spark, root).mktcap
@@ -467,8 +503,14 @@ def integrity_gate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def coverage_gate(spark: SparkSession, root: str) -> DataFrame:
-    """Per-instrument coverage against a weekday calendar."""
-    return gates.coverage_gate(_wh(spark, root).clean_prices)
+    """Per-instrument coverage against the venues' calendars.
+
+    How often those disagree with the calendar inferred from the bars is stored as a report.
+    """
+    w = _wh(spark, root)
+    differences = gates.calendar_disagreement(w.trading_calendar, w.landed.venue_calendar)
+    new_store(spark, "validation-report").overwrite("calendar_disagreement", differences)
+    return gates.coverage_gate(w.clean_prices, w.landed.venue_calendar)
 
 
 def factor_alignment(spark: SparkSession, root: str) -> DataFrame:
@@ -515,8 +557,11 @@ def load_status_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """The panel after applying the bulk update, recomputed only for instruments with new bars."""
-    return refresh.daily_refresh(_wh(spark, root))
+    """The stored panel after the end-of-day files were added to it."""
+    w, store = _wh(spark, root), new_part_store(spark, "panel")
+    stored_panel.build(w, store)
+    stored_panel.refresh(w, store, w.landed.bulk_quotes)
+    return store.read("panel_build")
 
 
 def download_smart(spark: SparkSession, root: str) -> DataFrame:
@@ -561,7 +606,7 @@ def benchmark_audit(spark: SparkSession, root: str) -> DataFrame:
     criteria = gates.benchmark_audit(
         gates.integrity_gate(w.raw_prices, w.dim_asset, w.raw_splits, w.raw_dividends, w.panel, w.raw_fx),
         gates.factor_alignment(w.panel, w.factors), pit.vendor_return_check(w.pit, w.clean_prices), w.clean_prices,
-        pit.delisting_returns(w.panel, w.landed.delistings), gates.coverage_gate(w.clean_prices),
+        pit.delisting_returns(w.panel, w.landed.delistings), gates.coverage_gate(w.clean_prices, w.landed.venue_calendar),
     )
     store = new_store(spark, "validation-report")
     store.overwrite("criteria", criteria)
@@ -576,6 +621,28 @@ def vintage_compare(spark: SparkSession, root: str, snapshot: _dt.datetime = _dt
     return store.read("vintage_compare")
 
 
+def build_compare(spark: SparkSession, root: str, snapshot: _dt.datetime = _dt.datetime(2025, 12, 1)) -> DataFrame:
+    """Which tables, venues and years differ between a build as of a snapshot date and one of today.
+
+    The digests of both builds are stored, so later builds can be compared without their tables.
+    """
+    store = new_store(spark, "build-digests")
+    for name, before in (("old", snapshot), ("new", None)):
+        w = Warehouse(spark, root, before=before)
+        store.overwrite(name, digests.build_digests({
+            "price_history_ingest": (w.raw_prices, "date"), "clean_prices": (w.clean_prices, "date"), "split_ingest": (w.raw_splits, "date"),
+            "dividend_ingest": (w.raw_dividends, "date"), "financials_load": (w.financials, "report_date"),
+        }))
+    return digests.compared(store.read("old"), store.read("new"))
+
+
+def index_survivorship(spark: SparkSession, root: str) -> DataFrame:
+    """Daily returns of each fund's members at the time against those of today's members."""
+    w = _wh(spark, root)
+    members = w._stored(fundamentals.index_membership_as_of(w.landed.fundamentals))
+    return studies.index_survivorship(members, fundamentals.first_snapshots(w.landed.fundamentals), w.clean_prices)
+
+
 def factor_exposures(spark: SparkSession, root: str) -> DataFrame:
     """Three-factor regression of monthly excess returns per instrument."""
     w = _wh(spark, root)

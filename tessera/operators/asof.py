@@ -93,3 +93,20 @@ def fill_daily(
         F.explode(F.sequence(F.col(time), end)).alias("_day"),
         *values,
     ).withColumnRenamed("_day", time)
+
+
+def covering(points: DataFrame, intervals: DataFrame, keys: Sequence[str], time: str, start: str, end: str,
+             bin_days: int = 64) -> DataFrame:
+    """Each point with every interval of the same ``keys`` that contains it: ``start <= time < end``.
+
+    An interval without an end goes on.  Points and intervals are cut into bins of time, so they
+    meet by an equi-join: a point is compared with the intervals of its own bin only.  ``keys`` may be
+    empty.  Columns of both sides are returned, and no other columns may share a name.
+    """
+    number = lambda day: F.floor(F.datediff(day, F.lit("1970-01-01").cast("date")) / bin_days)
+    last = F.lit(points.agg(F.max(time)).first()[0]).cast("date")
+    until = F.least(F.coalesce(F.date_sub(end, 1), last), last)
+    # A null or empty interval, or one after all points, has no bins.
+    bins = intervals.filter(F.col(start) <= until).withColumn("_bin", F.explode(F.sequence(number(F.col(start)), number(until))))
+    joined = points.withColumn("_bin", number(F.col(time))).join(bins, [*keys, "_bin"])
+    return joined.filter((F.col(start) <= F.col(time)) & (F.col(end).isNull() | (F.col(time) < F.col(end)))).drop("_bin")

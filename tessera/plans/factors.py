@@ -113,6 +113,18 @@ def _spread(files: DataFrame) -> DataFrame:
     )
 
 
+FACTOR_KEYS = FACTOR_COLUMNS[:-1]
+
+
+def archived_factors(lines: DataFrame) -> DataFrame:
+    """Factor returns from the lines of successive releases; a value that was released once stays.
+
+    A release is told apart by the time it landed, which also puts the earliest first.
+    """
+    release = F.concat_ws("/", F.date_format("landed_at", "yyyy-MM-dd HH:mm:ss.SSSSSS"), "file_name")
+    return factor_ingest(lines.withColumn("file_name", release))
+
+
 def factor_ingest(factor_files: DataFrame) -> DataFrame:
     """Long factor returns keyed (date, frequency, region, model, factor_name)."""
     files = factor_files

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import lenient_date, lenient_double, lenient_long
+from tessera.operators.asof import covering
 from tessera.operators.islands import run_ids
 from tessera.operators.keyed import first_per_key
 
@@ -201,6 +202,17 @@ def index_membership_as_of(fundamentals: DataFrame) -> DataFrame:
     return runs.join(nxt, ["asset_id", "last_idx"], "left").select("asset_id", "member", "start_date", "end_date")
 
 
+def first_snapshots(fundamentals: DataFrame) -> DataFrame:
+    """Date of each fund's first usable holdings snapshot."""
+    held = parsed_payloads(fundamentals).filter(F.col("is_object")).filter(_obj(F.col("v"), "$.ETF_Data.Holdings").isNotNull())
+    return held.groupBy("asset_id").agg(F.to_date(F.min("landed_at")).alias("first_snapshot"))
+
+
+def members_on(membership: DataFrame, dates: DataFrame) -> DataFrame:
+    """Members of each fund on each of the given ``date`` values: (asset_id, date, member)."""
+    return covering(dates.select("date").distinct(), membership, [], "date", "start_date", "end_date").select("asset_id", "date", "member")
+
+
 # Profile attributes: (column, section, member, type).  Sections are the eight
 # descriptive objects of a fundamentals payload.
 PROFILE_FIELDS = (

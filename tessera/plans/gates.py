@@ -12,6 +12,7 @@ from tessera.operators.islands import run_ids
 from tessera.operators.order_stats import grouped_quantiles
 from tessera.operators.rolling import pearson
 from tessera.plans.research import research_filter
+from tessera.plans.risk import venue_of
 
 # A Monday: weekday counts are measured from here.
 _EPOCH_MONDAY = _dt.date(1970, 1, 5)
@@ -57,41 +58,70 @@ def weekdays_before(d: Column) -> Column:
     return F.floor(k / 7) * 5 + F.least(F.pmod(k, F.lit(7)), F.lit(5))
 
 
-def coverage_gate(clean: DataFrame) -> DataFrame:
-    """Per instrument coverage against a Monday-Friday stand-in calendar."""
-    per_asset = Window.partitionBy("asset_id")
-    c = clean.select(
-        "asset_id", "date", "return_flag",
-        F.min("date").over(per_asset).alias("first"), F.max("date").over(per_asset).alias("last"),
+def opening_days(calendar: DataFrame) -> DataFrame:
+    """Per venue and day of its ``calendar``: whether it is open, and how many more opening days than
+    weekdays there were up to it.
+
+    Days that the calendar leaves out count as weekdays do.  With this index, the opening days
+    between any two dates are a difference of two lookups.
+    """
+    span = calendar.groupBy("exchange_code").agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
+    days = span.select("exchange_code", "hi", F.explode(F.sequence("lo", "hi")).alias("date"))
+    weekday = F.dayofweek("date").between(2, 6)
+    days = days.join(calendar, ["exchange_code", "date"], "left").select(
+        "exchange_code", "date", "hi", F.coalesce("is_trading_day", weekday).alias("open"), weekday.alias("_weekday")
     )
-    # Gaps are measured between rows that bound stand-in days: weekday rows and
-    # the history's first and last rows.  A weekend row is not a stand-in day,
-    # so it does not interrupt a run of missing weekdays.
+    so_far = Window.partitionBy("exchange_code").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    more = F.sum(F.col("open").cast("int") - F.col("_weekday").cast("int")).over(so_far)
+    return days.select("exchange_code", "date", "hi", "open", more.alias("more"))
+
+
+def coverage_gate(clean: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
+    """Per instrument coverage against its venue's ``calendar``; days without an entry are open on weekdays.
+
+    The index of opening days has one row per venue and calendar day, so it is broadcast.
+    """
+    c = clean.select("asset_id", "date", "return_flag", venue_of().alias("exchange_code"))
     weekday = F.dayofweek("date").between(2, 6)
-    bounds = c.filter(weekday | (F.col("date") == F.col("first")) | (F.col("date") == F.col("last")))
+    through = weekdays_before(F.date_add("date", 1))
+    if calendar is None:
+        c = c.select("*", weekday.alias("open"), through.alias("opened"))
+    else:
+        index = opening_days(calendar)
+        last = index.filter(F.col("date") == F.col("hi")).select("exchange_code", F.col("hi").alias("_hi"), F.col("more").alias("_more"))
+        c = c.join(F.broadcast(index.drop("hi")), ["exchange_code", "date"], "left").join(F.broadcast(last), "exchange_code", "left")
+        after = F.when(F.col("date") > F.col("_hi"), F.col("_more")).otherwise(0)
+        c = c.select("asset_id", "date", "return_flag", F.coalesce("open", weekday).alias("open"),
+                     (through + F.coalesce("more", after)).alias("opened"))
+    per_asset = Window.partitionBy("asset_id")
+    c = c.select("*", F.min("date").over(per_asset).alias("first"), F.max("date").over(per_asset).alias("last"))
+    # Gaps are measured between rows on opening days and the history's first and last rows.
+    # A row on a closed day does not interrupt a run of missing days.
+    bounds = c.filter(F.col("open") | (F.col("date") == F.col("first")) | (F.col("date") == F.col("last")))
     w = Window.partitionBy("asset_id").orderBy("date")
-    bounds = bounds.select("asset_id", "date", F.lag("date").over(w).alias("prev"))
-    gap = weekdays_before(F.col("date")) - weekdays_before(F.date_add("prev", 1))
-    gaps = bounds.groupBy("asset_id").agg(F.coalesce(F.max(gap), F.lit(0)).alias("max_gap"))
+    gap = F.col("opened") - F.col("open").cast("int") - F.lag("opened").over(w)
+    gaps = bounds.select("asset_id", gap.alias("gap")).groupBy("asset_id").agg(F.coalesce(F.max("gap"), F.lit(0)).alias("max_gap"))
     g = c.groupBy("asset_id").agg(
-        F.first("first").alias("first"), F.first("last").alias("last"), F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(F.col("return_flag") == "sentinel").alias("n_sentinel"),
+        (F.max_by("opened", "date") - F.min_by(F.col("opened") - F.col("open").cast("int"), "date")).alias("expected"),
+        F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("return_flag") == "sentinel").alias("n_sentinel"),
     ).join(gaps, "asset_id")
-    expected = weekdays_before(F.date_add("last", 1)) - weekdays_before(F.col("first"))
     return g.select(
-        "asset_id", expected.cast("bigint").alias("expected"), "n_rows",
-        F.try_divide(F.col("n_rows").cast("double"), expected.cast("double")).alias("completeness"),
+        "asset_id", F.col("expected").cast("bigint").alias("expected"), "n_rows",
+        F.try_divide(F.col("n_rows").cast("double"), F.col("expected").cast("double")).alias("completeness"),
         F.greatest(F.col("max_gap"), F.lit(0)).cast("bigint").alias("max_gap"),
         (F.col("n_sentinel") / F.col("n_rows")).alias("sentinel_share"),
     )
 
 
-def calendar_disagreement(calendar: DataFrame) -> DataFrame:
-    """Per venue: inferred trading days on weekends, and weekdays inferred closed."""
-    wd = F.dayofweek("date").between(2, 6)
-    return calendar.groupBy("exchange_code").agg(
-        F.count_if(F.col("is_trading_day") & ~wd).alias("trading_not_weekday"),
-        F.count_if(~F.col("is_trading_day") & wd).alias("weekday_not_trading"),
+def calendar_disagreement(inferred: DataFrame, supplied: DataFrame) -> DataFrame:
+    """Per venue: days with bars that the supplied calendar has closed, and open days without any bar.
+
+    Only days that both calendars have are compared.
+    """
+    other = supplied.select("exchange_code", "date", F.col("is_trading_day").alias("open"))
+    return inferred.join(other, ["exchange_code", "date"]).groupBy("exchange_code").agg(
+        F.count_if(F.col("is_trading_day") & ~F.col("open")).alias("n_closed_with_bars"),
+        F.count_if(~F.col("is_trading_day") & F.col("open")).alias("n_open_without_bars"),
     )
 
 

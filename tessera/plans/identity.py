@@ -2,8 +2,8 @@
 
 Entities are connected components of a link graph whose edges never pair all
 members of a block: each ISIN block links its intervals to the block's first
-interval (a star), and consecutive intervals of one ticker link when their ISIN
-evidence agrees.  Components come from min-label propagation, each round
+interval (a star), and intervals of one ticker or one issuer link to the one before
+them unless that would join two ISINs.  Components come from min-label propagation, each round
 checkpointed so lineage stays short.
 """
 
@@ -36,6 +36,8 @@ def listing_intervals(raw_prices: DataFrame, max_gap_days: int = 90) -> DataFram
 #: Longest break in trading after which a ticker still counts as the same security
 #: when no ISIN says so.
 ADJACENT_DAYS = 366
+#: Longest break between a security's last day under one ticker and its first under another.
+RENAMED_DAYS = 31
 
 
 def interval_isins(intervals: DataFrame, listings: DataFrame, dim_asset: DataFrame) -> DataFrame:
@@ -79,38 +81,64 @@ def _components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             return labels
 
 
+def with_issuers(intervals: DataFrame, dim_asset: DataFrame) -> DataFrame:
+    """Attach ``issuer``: name, domicile, currency and class as one key; NULL where one is unknown."""
+    name = F.trim(F.regexp_replace(F.upper("name"), r"[^\p{L}\p{N}]+", " "))
+    known = F.when(name != "", F.concat(name, F.lit("|"), "country_domicile", F.lit("|"), "currency", F.lit("|"), "asset_class"))
+    return intervals.join(dim_asset.select("asset_id", known.alias("issuer")), "asset_id", "left")
+
+
+def _succession(iv: DataFrame, key: str, max_gap: int, method: str, confidence: float) -> DataFrame:
+    """Links from each interval to the one before it with the same ``key``, if it ended shortly before.
+
+    Intervals that overlap are two securities.  Each has one predecessor, so links grow with the intervals.
+    """
+    w = Window.partitionBy(key).orderBy("first_date", "node")
+    before = lambda c: F.lag(c).over(w).alias(f"_{c}")
+    linked = iv.filter(F.col(key).isNotNull()).select("*", *[before(c) for c in ("node", "isin", "asset_id", "last_date")])
+    gap = F.datediff("first_date", "_last_date")
+    return linked.filter(F.col("_node").isNotNull() & gap.between(1, max_gap)).select(
+        F.col("_node").alias("src"), F.col("_isin").alias("src_isin"), F.col("node").alias("dst"), F.col("isin").alias("dst_isin"),
+        gap.alias("gap"), F.lit(method).alias("method"), F.lit(confidence).alias("confidence"),
+    )
+
+
 def entity_resolution(intervals_with_isin: DataFrame) -> DataFrame:
-    """Permanent entity per listing interval, with the link method and confidence."""
+    """Permanent entity per listing interval, with the link method and confidence.
+
+    Intervals with one ISIN are one entity.  An interval without an ISIN follows the one before it
+    that has its ticker or, where the ticker is new, its ``issuer`` (if the column is there), and may
+    be followed in the same way.  Such links could join two ISINs by way of intervals without one.  So
+    these are first grouped among themselves, and each group goes to the one ISIN with the surest
+    link, the shortest break deciding between equals; its links to others are refused.
+    """
+    issuer = F.col("issuer") if "issuer" in intervals_with_isin.columns else F.lit(None).cast("string")
     iv = intervals_with_isin.select(
-        "asset_id", "interval_no", "first_date", "last_date", "isin",
+        "asset_id", "interval_no", "first_date", "last_date", "isin", issuer.alias("issuer"),
         F.concat_ws("#", "asset_id", F.lpad(F.col("interval_no").cast("string"), 6, "0")).alias("node"),
     )
-    w = Window.partitionBy("asset_id").orderBy("interval_no")
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    after = Window.partitionBy("asset_id").orderBy(F.desc("interval_no")).rowsBetween(Window.unboundedPreceding, -1)
-    iv = iv.select(
-        "*",
-        F.lag("node").over(w).alias("prev_node"),
-        F.lag("isin").over(w).alias("prev_isin"),
-        F.datediff("first_date", F.lag("last_date").over(w)).alias("gap_days"),
-        F.last("isin", ignorenulls=True).over(before).alias("known_before"),
-        F.last("isin", ignorenulls=True).over(after).alias("known_after"),
-    )
-    left = F.coalesce("prev_isin", "known_before")
-    right = F.coalesce("isin", "known_after")
-    same_isin = F.col("prev_isin").isNotNull() & (F.col("prev_isin") == F.col("isin"))
-    no_conflict = (left.isNull() | right.isNull() | (left == right)) & (F.col("gap_days") <= ADJACENT_DAYS)
-    chain = iv.filter(F.col("prev_node").isNotNull()).select(
-        F.col("prev_node").alias("src"), F.col("node").alias("dst"),
-        F.when(same_isin, "isin").when(no_conflict, "adjacency").alias("method"),
-        F.when(same_isin, 1.0).when(no_conflict, 0.6).alias("confidence"),
-    ).filter(F.col("method").isNotNull())
-    hub = iv.filter(F.col("isin").isNotNull()).groupBy("isin").agg(F.min("node").alias("hub"))
-    star = iv.join(hub, "isin").filter(F.col("node") != F.col("hub")).select(
-        F.col("hub").alias("src"), F.col("node").alias("dst"), F.lit("isin").alias("method"),
-        F.lit(1.0).alias("confidence"),
+    checkpoint_dir(iv.sparkSession)
+    iv = iv.checkpoint(eager=True)
+    same_ticker = _succession(iv, "asset_id", ADJACENT_DAYS, "adjacency", 0.6)
+    renamed = _succession(iv, "issuer", RENAMED_DAYS, "name", 0.5)
+    weak = same_ticker.unionByName(renamed)
+
+    # Groups of intervals without an ISIN, and the ISIN that each belongs to.
+    free = weak.filter(F.col("src_isin").isNull() & F.col("dst_isin").isNull())
+    groups = _components(iv.filter(F.col("isin").isNull()).select("node"), free.select("src", "dst"))
+    end = lambda node, isin, other: F.struct(F.col(node).alias("node"), F.col(isin).alias("isin"), F.col(other).alias("other"))
+    ends = F.when(F.col("src_isin").isNull(), end("src", "dst_isin", "dst")).otherwise(end("dst", "src_isin", "src"))
+    half = weak.filter(F.col("src_isin").isNull() != F.col("dst_isin").isNull()).select("*", ends.alias("_e"))
+    half = half.select("*", "_e.node", "_e.isin").join(groups, "node")
+    surest = half.groupBy("label").agg(F.min(F.struct(-F.col("confidence"), "gap", "isin")).alias("_best"))
+    kept = half.join(surest, "label").filter(F.col("isin") == F.col("_best.isin"))
+
+    hub = iv.filter(F.col("isin").isNotNull()).groupBy("isin").agg(F.min(F.struct("first_date", "node")).alias("h"))
+    star = iv.join(hub, "isin").filter(F.col("node") != F.col("h.node")).select(
+        F.col("h.node").alias("src"), F.col("node").alias("dst"), F.lit("isin").alias("method"), F.lit(1.0).alias("confidence")
     )
-    edges = chain.unionByName(star)
+    columns = ["src", "dst", "method", "confidence"]
+    edges = star.unionByName(free.select(*columns)).unionByName(kept.select(*columns)).checkpoint(eager=True)
     labels = _components(iv.select("node"), edges)
     link = edges.groupBy(F.col("dst").alias("node")).agg(F.max(F.struct("confidence", "method")).alias("l"))
     out = iv.join(labels, "node").join(link, "node", "left")
@@ -123,15 +151,11 @@ def entity_resolution(intervals_with_isin: DataFrame) -> DataFrame:
 
 
 def entity_check(entities: DataFrame) -> DataFrame:
-    """Ticker-days claimed by more than one entity (should be none)."""
-    parts = F.split("asset_id", ":")
-    per = entities.select(
-        F.element_at(parts, 1).alias("exchange_code"), F.try_element_at(parts, F.lit(2)).alias("ticker"),
-        "entity_id", "first_date", "last_date",
-    )
-    w = Window.partitionBy("exchange_code", "ticker").orderBy("first_date")
-    per = per.select("*", F.lag("last_date").over(w).alias("prev_last"), F.lag("entity_id").over(w).alias("prev_entity"))
-    return per.filter((F.col("first_date") <= F.col("prev_last")) & (F.col("entity_id") != F.col("prev_entity")))
+    """Intervals of a listed ticker that start before another entity's have ended (should be none)."""
+    w = Window.partitionBy("asset_id").orderBy("first_date", "last_date")
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    per = entities.select("*", F.max(F.struct("last_date", "entity_id")).over(before).alias("_b"))
+    return per.filter((F.col("first_date") <= F.col("_b.last_date")) & (F.col("entity_id") != F.col("_b.entity_id"))).drop("_b")
 
 
 CLASS_WORDS = r"\b(CLASS|CL|SERIES|SER)\s+[A-Z]\b|\b(ORD|ORDINARY|SHARES?|PREF(ERRED)?|COMMON|STOCK|ADR|UNITS?)\b"

@@ -874,18 +874,25 @@ FROM c
 """
 
 COVERAGE_GATE_SQL = _with(UNIVERSE_CTE, RAW_PRICES_CTE, CLEAN_PRICES_CTE) + """
-, s AS (SELECT asset_id, min(date) AS f, max(date) AS l, count(*) AS n,
-               count(*) FILTER (WHERE return_flag = 'sentinel') AS ns FROM clean_prices GROUP BY 1),
-days AS (SELECT asset_id, CAST(unnest(generate_series(f, l, INTERVAL 1 DAY)) AS DATE) AS d FROM s),
-wd AS (SELECT d.asset_id, d.d, c.date IS NOT NULL AS has FROM days d
-       LEFT JOIN clean_prices c ON c.asset_id = d.asset_id AND c.date = d.d WHERE isodow(d.d) <= 5),
-g AS (SELECT *, sum(CASE WHEN has THEN 1 ELSE 0 END) OVER (PARTITION BY asset_id ORDER BY d ROWS UNBOUNDED PRECEDING) AS grp FROM wd),
-gaps AS (SELECT asset_id, max(k) AS max_gap FROM (SELECT asset_id, grp, count(*) FILTER (WHERE NOT has) AS k FROM g GROUP BY 1, 2) GROUP BY 1),
-e AS (SELECT asset_id, count(*) AS expected FROM wd GROUP BY 1)
-SELECT s.asset_id, coalesce(e.expected, 0) AS expected, s.n AS n_rows,
-       CASE WHEN coalesce(e.expected, 0) = 0 THEN NULL ELSE s.n / e.expected END AS completeness,
-       coalesce(gaps.max_gap, 0) AS max_gap, s.ns / s.n AS sentinel_share
-FROM s LEFT JOIN e USING (asset_id) LEFT JOIN gaps USING (asset_id)
+, span AS (
+  SELECT asset_id, min(date) AS lo, max(date) AS hi, count(*) AS n_rows,
+         count(*) FILTER (WHERE return_flag = 'sentinel') AS n_sentinel FROM clean_prices GROUP BY 1
+),
+days AS (SELECT asset_id, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS date FROM span),
+opened AS (
+  SELECT d.asset_id, d.date, c.date IS NOT NULL AS held
+  FROM days d JOIN dim_asset a USING (asset_id)
+  LEFT JOIN venue_calendar v ON v.exchange_code = a.exchange_code AND v.date = d.date
+  LEFT JOIN clean_prices c ON c.asset_id = d.asset_id AND c.date = d.date
+  WHERE coalesce(v.is_trading_day, isodow(d.date) <= 5)
+),
+runs AS (SELECT *, sum(CAST(held AS INT)) OVER (PARTITION BY asset_id ORDER BY date) AS run FROM opened),
+missing AS (SELECT asset_id, run, count(*) FILTER (WHERE NOT held) AS n, count(*) AS n_open FROM runs GROUP BY 1, 2),
+total AS (SELECT asset_id, max(n) AS max_gap, sum(n_open) AS expected FROM missing GROUP BY 1)
+SELECT asset_id, CAST(coalesce(expected, 0) AS BIGINT) AS expected, n_rows,
+       n_rows / nullif(CAST(expected AS DOUBLE), 0) AS completeness, CAST(coalesce(max_gap, 0) AS BIGINT) AS max_gap,
+       n_sentinel / CAST(n_rows AS DOUBLE) AS sentinel_share
+FROM span LEFT JOIN total USING (asset_id)
 """
 
 PIT_CTE = """
@@ -1314,3 +1321,33 @@ REFERENCE_SQL.update({
     "fundamentals_as_of": FUNDAMENTALS_AS_OF_SQL,
     "daily_refresh": DAILY_REFRESH_SQL,
 })
+
+FX_TRIANGULATION_SQL = """
+WITH kept AS (
+  SELECT series, code, currency, date, value FROM vendor_series
+  WHERE series IN ('fixing', 'redenomination') AND value > 0 AND NOT isnan(value)
+  QUALIFY row_number() OVER (PARTITION BY series, code, currency, date ORDER BY landed_at, value) = 1
+),
+fixed AS (
+  SELECT code AS b, currency AS q, date, value
+    * coalesce((SELECT product(r.value) FROM kept r WHERE r.series = 'redenomination' AND r.code = k.code AND r.date > k.date), 1)
+    / coalesce((SELECT product(r.value) FROM kept r WHERE r.series = 'redenomination' AND r.code = k.currency AND r.date > k.date), 1) AS rate
+  FROM kept k WHERE series = 'fixing'
+),
+leg AS (
+  SELECT b, q, date, rate FROM fixed
+  UNION ALL
+  SELECT q, b, date, 1 / rate FROM fixed f WHERE NOT EXISTS (SELECT 1 FROM fixed d WHERE d.b = f.q AND d.q = f.b AND d.date = f.date)
+),
+tri AS (
+  SELECT f.b, f.q, f.date, f.rate / (x.rate * y.rate) - 1 AS residual
+  FROM fixed f JOIN leg x ON x.b = f.b AND x.date = f.date JOIN leg y ON y.b = x.q AND y.q = f.q AND y.date = f.date
+  WHERE x.q NOT IN (f.b, f.q)
+),
+med AS (SELECT b, q, date, count(*) AS n, median(residual) AS residual FROM tri GROUP BY ALL)
+SELECT f.b AS base_currency, f.q AS quote_currency, f.date, f.rate AS rate_today, coalesce(n, 0) AS n_triangles, residual,
+       CASE WHEN n >= 3 THEN abs(residual) > 0.001 END AS flagged
+FROM fixed f LEFT JOIN med USING (b, q, date)
+"""
+
+REFERENCE_SQL["fx_triangulation"] = FX_TRIANGULATION_SQL

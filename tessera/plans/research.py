@@ -131,7 +131,7 @@ def survivorship(dim_asset: DataFrame) -> DataFrame:
     allrow = d.agg(*agg).select(F.lit("all").alias("asset_class"), "n_active", "n_delisted")
     u = per.unionByName(allrow)
     return u.select("asset_class", "n_active", "n_delisted",
-                    (F.col("n_delisted") / (F.col("n_active") + F.col("n_delisted"))).alias("delisted_share"))
+                    F.try_divide(F.col("n_delisted"), F.col("n_active") + F.col("n_delisted")).alias("delisted_share"))
 
 
 def exit_years(raw_prices: DataFrame) -> DataFrame:

@@ -14,7 +14,9 @@ not by the data, so it is broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.rolling import add_row_index, frame_rows, pearson, sample_std, trailing_sums
@@ -48,60 +50,56 @@ def instrument_regions(dim_asset: DataFrame, venues: DataFrame, region_override:
     )
 
 
-def daily_betas(
-    clean: DataFrame,
-    venues: DataFrame,
-    market: DataFrame,
-    s: PanelSettings = DEFAULT_SETTINGS,
-    region_override: str | None = None,
-) -> DataFrame:
-    """Rolling beta statistics per instrument and market day.
+def market_rows(clean: DataFrame, venues: DataFrame, market: DataFrame, region_override: str | None = None,
+                extra: Sequence[str] = ()) -> DataFrame:
+    """Clean rows of equity venues on market days, with their region's market series.
 
     The instrument's region comes from its venue (the ``asset_id`` prefix) via
     the broadcast venue registry, so no per-instrument table is joined.
     """
-    rows = clean.filter(F.col("adjusted_close") > 0).select(
-        "asset_id", "date", "daily_return", venue_of().alias("exchange_code")
-    ).filter(~F.col("exchange_code").isin(*NON_EQUITY_VENUES))
+    kept = ["asset_id", "date", "daily_return", *extra]
+    rows = clean.filter(F.col("adjusted_close") > 0).select(*kept, venue_of().alias("exchange_code")).filter(
+        ~F.col("exchange_code").isin(*NON_EQUITY_VENUES)
+    )
     rows = rows.join(F.broadcast(venue_regions(venues, region_override)), "exchange_code", "left").select(
-        "asset_id", "date", "daily_return", F.coalesce("region", F.lit(region_override or "Global")).alias("region")
+        *kept, F.coalesce("region", F.lit(region_override or "Global")).alias("region")
     )
-    mk = F.broadcast(market.select("region", "date", "rf", "r3_mkt", "sigma_m"))
-    j = rows.join(mk, ["region", "date"])
-    per_asset = Window.partitionBy("asset_id")
-    j = j.select("*", F.count(F.lit(1)).over(per_asset).alias("_n_rows")).filter(F.col("_n_rows") >= s.vol_min)
-    j = add_row_index(j.drop("_n_rows"), "asset_id", "date")
+    return rows.join(F.broadcast(market.select("region", "date", "rf", "r3_mkt", "sigma_m")), ["region", "date"])
+
+
+def numbered_rows(rows: DataFrame) -> DataFrame:
+    """Adds ``_rn``, each row's place in its instrument's history, and ``_r3``, its three-row log return."""
+    rows = add_row_index(rows, "asset_id", "date").select("*", F.log1p(F.col("daily_return")).alias("_lr"))
     w = Window.partitionBy("asset_id").orderBy("_rn")
-    lr = F.log1p(F.col("daily_return"))
-    j = j.select("*", lr.alias("_lr"))
-    j = j.select(
-        "*",
-        F.when(F.col("_rn") >= 2, F.col("_lr") + F.lag("_lr", 1).over(w) + F.lag("_lr", 2).over(w)).alias("_r3"),
+    return rows.select(
+        "*", F.when(F.col("_rn") >= 2, F.col("_lr") + F.lag("_lr", 1).over(w) + F.lag("_lr", 2).over(w)).alias("_r3")
     )
+
+
+def volatility_terms() -> dict[str, Column]:
+    """What the one-year frame sums up."""
     x = F.col("daily_return") - F.col("rf")
-    x_ok = x.isNotNull()
-    j = trailing_sums(
-        j, "asset_id", s.vol_window,
-        {
-            "_vn": F.when(x_ok, F.lit(1.0)),
-            "_vs": F.when(x_ok, x),
-            "_vss": F.when(x_ok, x * x),
-        },
-    )
+    ok = x.isNotNull()
+    return {"_vn": F.when(ok, F.lit(1.0)), "_vs": F.when(ok, x), "_vss": F.when(ok, x * x)}
+
+
+def correlation_terms() -> dict[str, Column]:
+    """What the five-year frame sums up."""
     a, b = F.col("_r3"), F.col("r3_mkt")
     pair = a.isNotNull() & b.isNotNull()
-    j = trailing_sums(
-        j, "asset_id", s.corr_window,
-        {
-            "_cn": F.when(pair, F.lit(1.0)),
-            "_ca": F.when(pair, a),
-            "_cb": F.when(pair, b),
-            "_caa": F.when(pair, a * a),
-            "_cbb": F.when(pair, b * b),
-            "_cab": F.when(pair, a * b),
-            "_c3": F.when(a.isNotNull(), F.lit(1.0)),
-        },
-    )
+    return {
+        "_cn": F.when(pair, F.lit(1.0)),
+        "_ca": F.when(pair, a),
+        "_cb": F.when(pair, b),
+        "_caa": F.when(pair, a * a),
+        "_cbb": F.when(pair, b * b),
+        "_cab": F.when(pair, a * b),
+        "_c3": F.when(a.isNotNull(), F.lit(1.0)),
+    }
+
+
+def beta_statistics(sums: DataFrame, s: PanelSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Volatility, correlation and beta from both frames' sums at each row."""
     n = F.col("_vn")
     sigma_i = F.when(n >= s.vol_min, sample_std(n, F.col("_vs"), F.col("_vss")))
     n_daily = F.when(frame_rows(s.vol_window) >= s.vol_min, n.cast("int"))
@@ -111,7 +109,7 @@ def daily_betas(
         pearson(cn, F.col("_ca"), F.col("_cb"), F.col("_caa"), F.col("_cbb"), F.col("_cab")),
     )
     n_3day = F.when(frame_rows(s.corr_window) >= s.corr_min, F.col("_c3").cast("int"))
-    out = j.select(
+    out = sums.select(
         "asset_id", "date", sigma_i.alias("sigma_i"), "sigma_m", rho.alias("rho_im"), n_daily.alias("n_daily"),
         n_3day.alias("n_3day"),
     )
@@ -126,6 +124,22 @@ def daily_betas(
     return out.select(*DAILY_BETA_COLUMNS)
 
 
+def daily_betas(
+    clean: DataFrame,
+    venues: DataFrame,
+    market: DataFrame,
+    s: PanelSettings = DEFAULT_SETTINGS,
+    region_override: str | None = None,
+) -> DataFrame:
+    """Rolling beta statistics per instrument and market day."""
+    j = market_rows(clean, venues, market, region_override)
+    j = j.select("*", F.count(F.lit(1)).over(Window.partitionBy("asset_id")).alias("_n_rows"))
+    j = numbered_rows(j.filter(F.col("_n_rows") >= s.vol_min).drop("_n_rows"))
+    j = trailing_sums(j, "asset_id", s.vol_window, volatility_terms())
+    j = trailing_sums(j, "asset_id", s.corr_window, correlation_terms())
+    return beta_statistics(j, s)
+
+
 def monthly_beta(daily: DataFrame) -> DataFrame:
     """Month-end beta statistics: each column's last non-NULL value in the month."""
     aggs = [F.max_by(c, F.when(F.col(c).isNotNull(), F.col("date"))).alias(c) for c in BETA_STAT_COLUMNS]

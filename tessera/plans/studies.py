@@ -8,6 +8,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.asof import covering
 from tessera.plans.ingest import price_revision_upsert
 from tessera.plans.research import research_filter
 
@@ -136,3 +137,34 @@ def signal_portfolios(panel: DataFrame, screen: DataFrame, mktcap: DataFrame) ->
         F.avg(F.when(F.col("rank") > F.col("n") - fifth, F.col("return_usd"))).alias("high_return"),
     )
     return out.withColumn("spread", F.col("high_return") - F.col("low_return"))
+
+
+def index_survivorship(membership: DataFrame, first_snapshots: DataFrame, clean: DataFrame) -> DataFrame:
+    """Daily returns of each fund's members at the time, and of today's members carried backward.
+
+    Members are joined with their own price rows, so a day costs as much as it has priced members.
+    """
+    # CODE.VENUE names the share VENUE:CODE:equity.
+    parts = F.regexp_extract("member", r"^(.*)\.([^.]*)$", 1), F.regexp_extract("member", r"^(.*)\.([^.]*)$", 2)
+    stays = membership.select(
+        F.col("asset_id").alias("fund"), "member", "start_date", "end_date", F.concat_ws(":", parts[1], parts[0], F.lit("equity")).alias("asset_id")
+    )
+    # All stays of a member in one row: a price row is then counted once, however often the member came back.
+    stays = stays.groupBy("fund", "member", "asset_id").agg(
+        F.collect_list(F.struct("start_date", "end_date")).alias("stays"), F.max(F.col("end_date").isNull()).alias("today")
+    )
+    priced = clean.filter((F.col("return_flag") == "clean") & F.col("daily_return").isNotNull()).select("asset_id", "date", "daily_return")
+    rows = stays.join(priced, "asset_id").join(first_snapshots.withColumnRenamed("asset_id", "fund"), "fund").filter("date >= first_snapshot")
+    then = F.exists("stays", lambda s: (s["start_date"] <= F.col("date")) & (s["end_date"].isNull() | (F.col("date") < s["end_date"])))
+    rows = rows.select("fund", "date", "daily_return", "today", then.alias("then")).filter(F.col("today") | F.col("then"))
+    mean = lambda who: F.avg(F.when(F.col(who), F.col("daily_return")))
+    days = rows.groupBy("fund", "date").agg(
+        F.count_if("then").alias("n_priced"), mean("then").alias("return_then"),
+        F.count_if("today").alias("n_priced_today"), mean("today").alias("return_today"),
+    )
+    held = covering(days.select("fund", "date"), membership.withColumnRenamed("asset_id", "fund"), ["fund"], "date", "start_date", "end_date")
+    members = held.groupBy("fund", "date").agg(F.count_distinct("member").alias("n_members"))
+    return days.join(members, ["fund", "date"], "left").select(
+        F.col("fund").alias("asset_id"), "date", F.coalesce("n_members", F.lit(0)).cast("bigint").alias("n_members"),
+        "n_priced", "return_then", "n_priced_today", "return_today",
+    )

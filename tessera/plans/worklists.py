@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.params import WORKLIST_SKIP_VENUES
+from tessera.sources.commits import PartStore
 
 
 def _blacklisted(venues: DataFrame) -> DataFrame:
@@ -59,12 +60,21 @@ def purge_exchanges(raw_prices: DataFrame, dim_asset: DataFrame, venues: DataFra
     )
 
 
-def purged_tables(raw_prices: DataFrame, dim_asset: DataFrame, download_log: DataFrame,
-                  purged: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The raw price table and the load log without the purged venues' rows."""
-    codes = purged.select("exchange_code")
-    gone = dim_asset.select("asset_id", "exchange_code").join(codes, "exchange_code", "left_semi").select("asset_id")
-    return (
-        raw_prices.join(gone, "asset_id", "left_anti"),
-        download_log.join(codes, "exchange_code", "left_anti"),
-    )
+def store_by_venue(store: PartStore, raw_prices: DataFrame, dim_asset: DataFrame, download_log: DataFrame) -> None:
+    """Store the raw prices and the load log with a part for each venue."""
+    with store.change() as change:
+        rows = raw_prices.join(dim_asset.select("asset_id", "exchange_code"), "asset_id", "left")
+        change.replace("raw_prices", rows, F.col("exchange_code"), columns=raw_prices.columns)
+        change.replace("download_log", download_log, F.col("exchange_code"))
+
+
+def remove_venues(store: PartStore, purged: DataFrame) -> None:
+    """Remove the venues in ``purged`` from both tables at once.
+
+    Their parts leave the tables; no other venue's rows are read or written, and without
+    venues to purge nothing changes.
+    """
+    codes = [r.exchange_code for r in purged.select("exchange_code").collect()]  # at most the venue registry
+    with store.change() as change:
+        for table in ("raw_prices", "download_log"):
+            change.remove(table, codes)

@@ -8,9 +8,11 @@ into the scan.
 
 from __future__ import annotations
 
+import datetime as _dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
     DateType,
@@ -80,6 +82,13 @@ LANDED_SCHEMAS: dict[str, StructType] = {
         ("delisting_return", D),
     ),
     "legacy_files": _schema(("file_name", S), ("export_id", L), ("line_no", L), ("line", S)),
+    "venue_calendar": _schema(("exchange_code", S), ("date", DT), ("is_trading_day", B)),
+    "factor_archives": _schema(
+        ("file_name", S), ("frequency", S), ("region", S), ("model", S), ("landed_at", TS), ("content", S)
+    ),
+    "vendor_series": _schema(
+        ("series", S), ("code", S), ("currency", S), ("date", DT), ("value", D), ("landed_at", TS)
+    ),
 }
 
 
@@ -104,14 +113,21 @@ def stream_landed(spark: SparkSession, root: str, name: str, max_files: int | No
 
 
 class Landed:
-    """The landed inputs under one root folder, each read once per instance."""
+    """The landed inputs under one root folder, each read once per instance.
+
+    With ``before``, prices, corporate actions and fundamentals are as they stood then.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, before: _dt.datetime | None = None):
         self.spark = spark
         self.root = root
+        self.before = before
 
     def table(self, name: str) -> DataFrame:
-        return read_landed(self.spark, self.root, name)
+        rows = read_landed(self.spark, self.root, name)
+        if self.before and name in ("bars", "splits", "dividends", "fundamentals"):
+            rows = rows.filter(rows.landed_at < F.lit(self.before).cast("timestamp_ntz"))
+        return rows
 
     @cached_property
     def venues(self) -> DataFrame:
@@ -164,3 +180,15 @@ class Landed:
     @cached_property
     def legacy_files(self) -> DataFrame:
         return self.table("legacy_files")
+
+    @cached_property
+    def venue_calendar(self) -> DataFrame:
+        return self.table("venue_calendar")
+
+    @cached_property
+    def factor_archives(self) -> DataFrame:
+        return self.table("factor_archives")
+
+    @cached_property
+    def vendor_series(self) -> DataFrame:
+        return self.table("vendor_series")

@@ -30,9 +30,10 @@ TABLE_KEYS = {
     "splits": ["asset_id", "date"], "dividends": ["asset_id", "date", "value"],
 }
 
+#: Name of each raw table in a store.
+RAW_TABLES = {"universe": "universe", "prices": "price_history_ingest", "splits": "split_ingest", "dividends": "dividend_ingest"}
+
 LEGACY_VENUE = "US"
-#: Fields read from a line; a header may name columns that are not used.
-MOST_FIELDS = 32
 
 
 def _csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
@@ -45,9 +46,12 @@ def exported_rows(lines: DataFrame, file_name: str) -> DataFrame:
 
     ``lines`` has ``file_name``, ``export_id``, ``line_no`` (1 is the header) and ``line``.
     """
-    slots = [f"f{i}" for i in range(MOST_FIELDS)]
-    parsed = F.from_csv("line", ", ".join(f"{s} string" for s in slots), {"escape": '"'})
-    own = lines.filter(F.col("file_name") == file_name).select("export_id", "line_no", parsed.alias("p"))
+    own = lines.filter(F.col("file_name") == file_name)
+    # Commas in the headers bound the number of columns.
+    commas = own.filter("line_no = 1").agg(F.max(F.size(F.split("line", ","))))
+    slots = [f"f{i}" for i in range(commas.first()[0] or 1)]
+    parsed = F.from_csv("line", ", ".join(f"{s} string" for s in slots), {"escape": '"', "maxColumns": str(max(len(slots), 20480))})
+    own = own.select("export_id", "line_no", parsed.alias("p"))
     own = own.select("export_id", "line_no", F.array(*[f"p.{s}" for s in slots]).alias("fields"))
     # One short row per export, however long the exports are.
     header = own.filter("line_no = 1").groupBy(F.col("export_id").alias("_export")).agg(F.first("fields").alias("names"))
@@ -88,7 +92,7 @@ def raw_tables(universe: DataFrame, prices: DataFrame, splits: DataFrame, divide
         lenient_double("adjusted_close").alias("adjusted_close"), lenient_long("volume").alias("volume"),
     )
     s, more = kept(splits, SPLITS_CSV, "ticker")
-    s = s.select(*more, fact_id("ticker"), lenient_date("date").alias("date"), F.col("split_ratio").alias("split"))
+    s = s.select(*more, fact_id("ticker"), lenient_date("date").alias("date"), "split_ratio")
     d, more = kept(dividends, DIVIDENDS_CSV, "ticker")
     d = d.select(
         *more, fact_id("ticker"), lenient_date("date").alias("date"), lenient_double("value").alias("value"),
@@ -108,23 +112,26 @@ def legacy_csv_import(spark: SparkSession, universe_csv: str, prices_csv: str, s
                       _csv(spark, splits_csv, SPLITS_CSV), _csv(spark, dividends_csv, DIVIDENDS_CSV))
 
 
-def import_exports(lines: DataFrame, existing: dict[str, DataFrame], store: TableStore, venue: str) -> DataFrame:
-    """Store what the exports add to the ``existing`` tables, and report it per table.
+def import_exports(lines: DataFrame, store: TableStore, venue: str) -> DataFrame:
+    """Add the exports' rows to the raw tables in ``store``, and report it per table.
 
     Rows that exist stay as they are.  Among the exports, a key's oldest row wins.
     Reports ``table_name``, ``n_rows`` (valid rows read), ``n_keys`` (different keys) and ``n_added``.
     """
     report = None
     tables = raw_tables(*[exported_rows(lines, f) for f in EXPORT_FILES], venue=venue)
+    size = lambda table: store.read(table).count()
     for name, rows in tables.items():
-        keys = TABLE_KEYS[name]
+        keys, table = TABLE_KEYS[name], RAW_TABLES[name]
         values = [c for c in rows.columns if c not in (*keys, "export_id", "line_no")]
         counted = rows.groupBy("export_id", "line_no", *keys).count()
         oldest = first_per_key(rows, keys, ["export_id", "line_no"], values)
-        store.overwrite(f"legacy_{name}", insert_if_absent(existing[name], oldest, keys))
+        schema = store.read(table).schema
+        held = {f.name: F.col(f.name) if f.name in oldest.columns else F.lit(None) for f in schema}
+        before = size(table)
+        store.insert_if_absent(table, oldest.select(*[held[f.name].cast(f.dataType).alias(f.name) for f in schema]), keys)
         counts = counted.groupBy(*keys).agg(F.count("*").alias("n")).agg(
             F.coalesce(F.sum("n"), F.lit(0)).alias("n_rows"), F.count("*").alias("n_keys"))
-        added = store.read(f"legacy_{name}").agg(F.count("*").alias("n_added"))
-        part = counts.join(added).select(F.lit(name).alias("table_name"), "n_rows", "n_keys", "n_added")
+        part = counts.select(F.lit(name).alias("table_name"), "n_rows", "n_keys", F.lit(size(table) - before).alias("n_added"))
         report = part if report is None else report.unionByName(part)
     return report

@@ -32,19 +32,20 @@ class Warehouse:
         settings: PanelSettings = DEFAULT_SETTINGS,
         as_of: _dt.date = DEFAULT_AS_OF,
         materialize: bool = True,
+        before: _dt.datetime | None = None,
     ):
         self.spark = spark
         self.as_of = as_of
         self.root = root
         self.settings = settings
-        self.landed = Landed(spark, root)
+        self.landed = Landed(spark, root, before)
         self.materialize = materialize
         if materialize:
             checkpoint_dir(spark)
 
     def with_raw_prices(self, raw_prices: DataFrame) -> "Warehouse":
         """A warehouse over the same inputs whose raw price table is replaced."""
-        child = Warehouse(self.spark, self.root, self.settings, self.as_of, self.materialize)
+        child = Warehouse(self.spark, self.root, self.settings, self.as_of, self.materialize, self.landed.before)
         for shared in ("universe_built", "universe_special", "dim_asset", "factors", "raw_fx", "market"):
             if shared in self.__dict__:
                 child.__dict__[shared] = self.__dict__[shared]
@@ -198,4 +199,5 @@ class Warehouse:
         from tessera.plans import identity
 
         iv = identity.listing_intervals(self.raw_prices)
-        return identity.entity_resolution(identity.interval_isins(iv, self.landed.listings, self.dim_asset))
+        iv = identity.interval_isins(iv, self.landed.listings, self.dim_asset)
+        return identity.entity_resolution(identity.with_issuers(iv, self.dim_asset))

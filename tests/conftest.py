@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 
 LANDED = [
     "venues", "listings", "bars", "bulk_quotes", "splits", "dividends", "fx_quotes", "factor_files",
-    "fundamentals", "macro_series", "download_log", "delistings",
+    "fundamentals", "macro_series", "download_log", "delistings", "venue_calendar", "factor_archives", "vendor_series",
 ]
 
 

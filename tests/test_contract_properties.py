@@ -121,18 +121,20 @@ def test_entity_resolution_identity_cases(spark):
     assert e[("X:MID:equity", 1)] != e[("X:MID:equity", 3)]
 
 
-def test_share_classes_group_into_one_company(spark):
+def test_primary_line_per_entity_and_one_company(spark):
     ent = spark.createDataFrame(
-        [("X:ACME.A:equity", 1, "e1"), ("X:ACME.B:equity", 1, "e2")], "asset_id string, interval_no int, entity_id string"
+        [("X:ACME.A:equity", 1, "e1"), ("X:ACME.B:equity", 1, "e2"), ("X:ACME.C:equity", 1, "e2")],
+        "asset_id string, interval_no int, entity_id string",
     )
     dim = spark.createDataFrame(
-        [("X:ACME.A:equity", "X", "Acme Corp Class A", "US"), ("X:ACME.B:equity", "X", "Acme Corp Class B", "US")],
+        [(f"X:ACME.{c}:equity", "X", f"Acme Corp Class {c}", "US") for c in "ABC"],
         "asset_id string, exchange_code string, name string, country_domicile string",
     )
     venues = spark.createDataFrame([("X", "US")], "exchange_code string, country_iso2 string")
     raw = spark.createDataFrame(
-        [("X:ACME.A:equity", 10.0, 100), ("X:ACME.B:equity", 10.0, 5)], "asset_id string, close double, volume bigint"
+        [("X:ACME.A:equity", 10.0, 100), ("X:ACME.B:equity", 10.0, 5), ("X:ACME.C:equity", 10.0, 4)],
+        "asset_id string, close double, volume bigint",
     )
     out = {r.asset_id: r for r in identity.primary_listing(ent, dim, venues, raw).collect()}
-    assert out["X:ACME.A:equity"].company_id == out["X:ACME.B:equity"].company_id
-    assert out["X:ACME.A:equity"].is_primary and not out["X:ACME.B:equity"].is_primary
+    assert len({r.company_id for r in out.values()}) == 1
+    assert [out[f"X:ACME.{c}:equity"].is_primary for c in "ABC"] == [True, True, False]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tessera.params import PanelSettings
 from tessera.plans import clean, factors, gates, ingest, pit, quality, returns, risk, screens, universe
 from tessera.sources.landed import LANDED_SCHEMAS
-from tessera.sources.legacy import import_exports
+from tessera.sources.legacy import exported_rows, import_exports
 from tessera.sources.store import new_store
 from tessera.streaming import loads
 
@@ -209,20 +209,31 @@ def test_exports_add_only_what_is_missing(spark):
     }
     lines = [(f, e, n, t) for (f, e), text in files.items() for n, t in enumerate(text, 1)]
     lines = spark.createDataFrame(lines * 2, LANDED_SCHEMAS["legacy_files"])
+    store = new_store(spark, "exports")
     known = {
-        "universe": spark.createDataFrame([("X:NA:etf",)], "asset_id string"),
-        "prices": spark.createDataFrame([("X:AAA:equity", D(2020, 1, 3))], "asset_id string, date date"),
-        "splits": spark.createDataFrame([], "asset_id string, date date"),
-        "dividends": spark.createDataFrame([], "asset_id string, date date, value double"),
+        "universe": ([("X:NA:etf", None, True)], "asset_id string, name string, is_active boolean"),
+        "price_history_ingest": ([("X:AAA:equity", D(2020, 1, 3), 11.0, 1)], "asset_id string, date date, close double, volume bigint"),
+        "split_ingest": ([], "asset_id string, date date, split_ratio string"),
+        "dividend_ingest": ([], "asset_id string, date date, value double, currency string"),
     }
-    store = new_store(spark, "exports")
-    report = {r.table_name: (r.n_rows, r.n_keys, r.n_added) for r in import_exports(lines, known, store, "X").collect()}
+    for name, (rows, schema) in known.items():
+        store.overwrite(name, spark.createDataFrame(rows, schema))
+    report = {r.table_name: (r.n_rows, r.n_keys, r.n_added) for r in import_exports(lines, store, "X").collect()}
     assert report == {"universe": (2, 2, 1), "prices": (4, 3, 2), "splits": (2, 1, 1), "dividends": (0, 0, 0)}
-    u = store.read("legacy_universe").first()
-    assert (u.asset_id, u.name, u.is_active, u.ticker_api) == ("X:AAA:equity", 'Alpha "A", Inc.', False, "AAA.X")
-    prices = [(r.date.day, r.close, r.volume) for r in store.read("legacy_prices").orderBy("date").collect()]
-    assert prices == [(2, 10.0, 1200), (6, 12.0, 5)]
-    assert store.read("legacy_splits").first().split == "2/1"
+    u = {r.asset_id: (r.name, r.is_active) for r in store.read("universe").collect()}
+    assert u == {"X:NA:etf": (None, True), "X:AAA:equity": ('Alpha "A", Inc.', False)}
+    prices = [(r.date.day, r.close, r.volume) for r in store.read("price_history_ingest").orderBy("date").collect()]
+    assert prices == [(2, 10.0, 1200), (3, 11.0, 1), (6, 12.0, 5)]
+    assert store.read("split_ingest").first().split_ratio == "2/1"
+    assert {r.n_added for r in import_exports(lines, store, "X").collect()} == {0}
+
+
+def test_export_with_many_columns(spark):
+    """A column far to the right is found; the text is made up for the test."""
+    header = ",".join([*(f"extra{i}" for i in range(60)), "ticker", "date", "split_ratio"])
+    lines = [("metadata_splits.csv", 1, 1, header), ("metadata_splits.csv", 1, 2, "," * 60 + "AAA,2020-01-02,3/1")]
+    rows = exported_rows(spark.createDataFrame(lines, LANDED_SCHEMAS["legacy_files"]), "metadata_splits.csv").collect()
+    assert [(r.ticker, r.split_ratio) for r in rows] == [("AAA", "3/1")]
 
 
 def test_dropped_bars_are_counted_per_batch(spark, tmp_path):
