@@ -19,7 +19,7 @@ sets are one entry throughout, so thousands of copies cost no more than one.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -37,6 +37,8 @@ BUCKET_BLOCK, FAMILY_BLOCK = 2_000, 2_000_000
 #: Shingles that a family member counts for at least: a block's members are compared in a
 #: square matrix, so their number is bounded as well.
 LEAST_WEIGHT = 1_000
+#: Members that are compared with all others at a time.
+STRIP = 256
 
 _rng = np.random.default_rng(20_201)
 _FACTORS = _rng.integers(1, 2**63, MINIMA, dtype=np.uint64) | np.uint64(1)
@@ -117,16 +119,22 @@ def intersections(sets: list[np.ndarray]) -> np.ndarray:
     column, member = number[column[shared]], member[shared]
     order = np.argsort(column, kind="stable")
     column, member = column[order], member[order]
-    out = np.zeros((len(sets), len(sets)), np.float64)
+    # Sums of ones stay exact: a block has far fewer shingles than 2^24.
+    out, product = np.zeros((2, len(sets), len(sets)), np.float32)
     columns = int(column[-1]) + 1 if len(column) else 0
     width = max(1, min(columns, 8_000_000 // len(sets)))
     for low in range(0, columns, width):
         a, b = np.searchsorted(column, [low, low + width])
         held = np.zeros((len(sets), width), np.float32)
         held[member[a:b], column[a:b] - low] = 1
-        out += held @ held.T
+        out += np.matmul(held, held.T, out=product)
     np.fill_diagonal(out, [len(s) for s in sets])
-    return out.astype(np.int64)
+    return out
+
+
+def in_strips(members: int, compare: Callable[[slice], np.ndarray]) -> np.ndarray:
+    """The square matrix of ``compare``'s verdicts, of which only a strip is computed at a time."""
+    return np.concatenate([compare(slice(i, i + STRIP)) for i in range(0, members, STRIP)])
 
 
 def likely_pairs(cutoff: float):
@@ -150,7 +158,8 @@ def likely_edges(cutoff: float):
             if len(g["rep"]) < 2:
                 continue
             signatures = np.frombuffer(b"".join(g["signature"]), np.uint64).reshape(len(g["rep"]), -1)
-            a, b = spanning_edges(row_similarity(signatures[:, None], signatures[None]) >= cutoff)
+            near = in_strips(len(signatures), lambda rows: row_similarity(signatures[rows, None], signatures[None]) >= cutoff)
+            a, b = spanning_edges(near)
             left.append(g["rep"][a])
             right.append(g["rep"][b])
             held += len(a)
@@ -171,7 +180,10 @@ def confirmed_edges(shingle_words: int, percent: int):
             sets = [shingle_set(t, shingle_words) for t in g["text"]]
             size = np.array([len(s) for s in sets])
             both = intersections(sets)
-            a, b = spanning_edges(100 * both >= percent * (size[:, None] + size[None, :] - both))
+            exact = lambda rows: both[rows].astype(np.int64)
+            a, b = spanning_edges(
+                in_strips(len(sets), lambda rows: (100 + percent) * exact(rows) >= percent * (size[rows, None] + size[None, :]))
+            )
             if len(a):
                 yield pd.DataFrame({"a": g["rep"][a], "b": g["rep"][b]})
 
@@ -249,10 +261,10 @@ def judged_rows(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     families = families.join(reps.select("rep", "doc_id", "text_hash", "n_shingles"), "rep")
     families = stored(family_blocks(families), "families")
     texts = docs.select(F.col("doc_id").cast("long").alias("_id"), F.xxhash64("text").alias("_hash"), "text")
-    wanted = families.select("doc_id", "text_hash").distinct()
-    texts = texts.join(wanted, (F.col("_id") == F.col("doc_id")) & (F.col("_hash") == F.col("text_hash")), "left_semi")
-    texts = texts.dropDuplicates(["_id", "_hash"])
-    full = families.join(texts, (F.col("doc_id") == F.col("_id")) & (F.col("text_hash") == F.col("_hash")))
+    same = (F.col("doc_id") == F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
+    # The families grow with the corpus, so the texts are shuffled to them at every size, once.
+    texts = texts.join(families.select("doc_id", "text_hash").distinct().hint("merge"), same, "left_semi")
+    full = families.join(texts.dropDuplicates(["_id", "_hash"]), same)
     full = full.select("family", "low", "high", "rep", "text").repartition("family", "low", "high")
     links = full.sortWithinPartitions("family", "low", "high").mapInPandas(
         confirmed_edges(shingle_words, percent), "a long, b long"
@@ -297,12 +309,16 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: in
     )
     repeated = stored(repeated.where("n > 1").drop("n"), "repeated")
     same = (F.col("doc_id") == F.col("_id")) & (F.coalesce("component", "text_hash") == F.col("_component"))
-    others = known.join(repeated, same).where("text_hash != _first")
-    dropped = judged.where("not kept").select("doc_id", "text_hash").union(others.select("doc_id", "text_hash")).distinct()
-    dropped = dropped.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
-    once = repeated.select("_id", F.col("_first").alias("_hash"))
-    same = (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
-    kept = docs.join(dropped, same, "left_anti")
-    return kept.join(once, same, "left_anti").unionByName(
-        kept.join(once, same, "left_semi").dropDuplicates(["doc_id", "text"])
-    )
+    others = known.join(repeated, same).where("text_hash != _first").select("doc_id", "text_hash")
+    # One verdict for each id and text that does not simply stay: it goes, or one of its rows stays.
+    verdict = lambda rows, once: rows.select(rows[0].alias("_id"), rows[1].alias("_hash"), F.lit(once).alias("_once"))
+    verdicts = verdict(judged.where("not kept").select("doc_id", "text_hash").union(others), False).distinct()
+    verdicts = verdicts.union(verdict(repeated.select("_id", "_first"), True)).hint("merge")
+    same = (F.col("doc_id") == F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
+    # Packed, the caller's columns can have any names.
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    if repeated.isEmpty():
+        return rows.join(verdicts, same, "left_anti").select("row.*")
+    rows = rows.join(verdicts, same, "left")
+    once = rows.where("_once").dropDuplicates(["doc_id", "text_hash"])
+    return rows.where("_once is null").select("row.*").union(once.select("row.*"))

@@ -176,7 +176,7 @@ def identify_languages(docs: DataFrame, per_language: int = 800) -> DataFrame:
 
 
 def in_known_language(docs: DataFrame, per_language: int = 800) -> DataFrame:
-    """The documents whose text is in one of the learned languages."""
+    """The documents for which a language can be named: those with a letter in their text."""
     model = fit_language_model(docs, per_language)
-    judged = docs.withColumn("_language", predicted_language(F.col("text"), model))
-    return judged.where(F.col("_language.lang_pred") != UNKNOWN).select(*docs.columns)
+    judged = docs.select(F.struct("*").alias("row"), predicted_language(F.col("text"), model).alias("language"))
+    return judged.where(F.col("language.lang_pred") != UNKNOWN).select("row.*")

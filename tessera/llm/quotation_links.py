@@ -1,16 +1,16 @@
 """Rebuild conversations from messages that quote each other.
 
 A line that starts with ``>`` signs is quoted text, as deep as it has signs.  Quoted and own
-lines are normalised and hashed; a quoted line is joined to the earliest message of the
-conversation that has it as its own.  The message with most lines quoted at the first level
-is the one replied to.  Where that one is empty or missing, the next level with a known
+lines are normalised and hashed, each by itself and all of a level together; a quotation leads
+to the latest earlier message of the conversation that has it as its own.  The message with
+most of what is quoted at the first level is the one replied to.  Where that one is empty or missing, the next level with a known
 message takes its place, so that the thread stays whole.  Replies then lead to the root of
 their thread, and every message is returned with its place and without quotes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.shared import stored
@@ -37,15 +37,22 @@ def own_text(text: Column) -> Column:
 
 def quotation_links(messages: DataFrame) -> DataFrame:
     """``conv_id``, ``turn``, ``level``, ``original`` (the turn quoted) and ``lines`` (how many)."""
-    lines = messages.where("conv_id is not null and turn is not null").select(
-        "conv_id", "turn", F.explode(F.array_distinct(F.split("text", "\n"))).alias("line")
-    )
-    lines = lines.select("conv_id", "turn", quote_level(F.col("line")).alias("level"), passage_hash(F.col("line")).alias("hash"))
-    lines = lines.where("hash is not null")
-    holders = lines.where("level = 0").groupBy(F.col("conv_id").alias("_conv"), F.col("hash").alias("_hash")).agg(F.min("turn").alias("original"))
-    quoted = lines.where("level > 0").distinct()
-    found = quoted.join(holders, (F.col("conv_id") == F.col("_conv")) & (F.col("hash") == F.col("_hash"))).where("original < turn")
-    return found.groupBy("conv_id", "turn", "level", "original").agg(F.count("*").alias("lines"))
+    line = lambda x: F.struct(quote_level(x).alias("level"), passage_hash(x).alias("hash"))
+    read = F.filter(F.transform(F.split("text", "\n"), line), lambda x: x["hash"].isNotNull())
+    rows = messages.where("conv_id is not null and turn is not null").select("conv_id", F.col("turn").cast("long").alias("turn"), read.alias("read"))
+
+    def whole(level: Column) -> Column:
+        """All lines of a level as one passage, which counts as much as its lines together."""
+        held = F.transform(F.filter("read", lambda x: x["level"] == level), lambda x: x["hash"])
+        return F.struct(level.alias("level"), F.xxhash64(held, F.lit("whole")).alias("hash"), F.size(held).alias("lines"))
+
+    single = F.transform(F.array_distinct("read"), lambda x: F.struct(x["level"].alias("level"), x["hash"].alias("hash"), F.lit(1).alias("lines")))
+    levels = F.array_distinct(F.transform("read", lambda x: x["level"]))
+    passages = rows.select("conv_id", "turn", F.explode(F.concat(single, F.transform(levels, whole))).alias("p")).select("conv_id", "turn", "p.*")
+    earlier = Window.partitionBy("conv_id", "hash").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
+    found = passages.withColumn("original", F.max(F.when(F.col("level") == 0, F.col("turn"))).over(earlier))
+    found = found.where("level > 0 and original is not null")
+    return found.groupBy("conv_id", "turn", "level", "original").agg(F.sum("lines").alias("lines"))
 
 
 def thread_places(parents: DataFrame) -> DataFrame:

@@ -298,7 +298,8 @@ def secret_report(docs: DataFrame) -> DataFrame:
 
 def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
     """The documents with every secret replaced; ``n_chars`` follows where a text changes."""
-    found = scan_secrets(docs)
+    # Packed, the caller's columns can have any names.
+    found = scan_secrets(docs.select(F.struct("*").alias("row"), "text"), corpus_limits(docs))
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
     def step(done: Column, span: Column) -> Column:
@@ -310,10 +311,9 @@ def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
         return F.concat(F.array_join(done["parts"], ""), F.substring(F.col("text"), done["at"] + 1, F.length("text")))
 
     masked = F.when(F.size("secret_spans") > 0, F.aggregate("secret_spans", start, step, join)).otherwise(F.col("text"))
-    changed = found.withColumn("_masked", masked)
-    if "n_chars" in docs.columns:
+    changed = found.select("row", masked.alias("text"), (F.size("secret_spans") > 0).alias("changed"))
+    columns = {c: F.col("row")[c] for c in docs.columns} | {"text": F.col("text")}
+    if "n_chars" in columns:
         kind = docs.schema["n_chars"].dataType
-        changed = changed.withColumn(
-            "n_chars", F.when(F.size("secret_spans") > 0, F.length("_masked").cast(kind)).otherwise(F.col("n_chars"))
-        )
-    return changed.withColumn("text", F.col("_masked")).select(*docs.columns)
+        columns["n_chars"] = F.when(F.col("changed"), F.length("text").cast(kind)).otherwise(columns["n_chars"])
+    return changed.select(*[value.alias(name) for name, value in columns.items()])
