@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.params import LEGACY_EXPORT_VENUE, PRICE_HISTORY_ASSET, RESEARCH_MONTH, RESEARCH_START, RESEARCH_VENUE
-from tessera.plans import audit, builds, digests, factors, fixings, fundamentals, gates, identity, ingest, pit, quality, refresh, research, risk, screens, stored_panel, studies, worklists
+from tessera.plans import audit, builds, digests, factors, fixings, fundamentals, gates, identity, ingest, pit, quality, refresh, research, return_studies, risk, screens, stored_panel, studies, vintages, worklists
 from tessera.sources.archives import archive_lines
 from tessera.sources.commits import new_part_store
 from tessera.sources.legacy import RAW_TABLES, import_exports
@@ -461,10 +461,11 @@ def delisting_returns(spark: SparkSession, root: str) -> DataFrame:
     return pit.delisting_returns(w.panel, w.landed.delistings)
 
 
-def global_beta(spark: SparkSession, root: str) -> DataFrame:
-    """Month-end beta against the Global market."""
+def global_beta(spark: SparkSession, root: str, lag: int = 0) -> DataFrame:
+    """Month-end beta against the Global market, whose returns may be taken ``lag`` trading days earlier."""
     w = _wh(spark, root)
-    daily = risk.daily_betas(w.clean_prices, w.landed.venues, w.market, w.settings, region_override="Global")
+    market = risk.shifted_market(w.market, lag) if lag else w.market
+    daily = risk.daily_betas(w.clean_prices, w.landed.venues, market, w.settings, region_override="Global")
     m = risk.monthly_beta(daily)
     return m.select("asset_id", "month", F.col("beta_local").alias("beta_global"))
 
@@ -653,3 +654,39 @@ def signal_portfolios(spark: SparkSession, root: str) -> DataFrame:
     """Monthly low and high portfolios of four return signals and their spread."""
     w = _wh(spark, root)
     return studies.signal_portfolios(w.panel, screens.static_screen(w.dim_asset), w.mktcap)
+
+
+def _signals(w: Warehouse) -> DataFrame:
+    return studies.stock_signals(w.panel, screens.static_screen(w.dim_asset), w.mktcap)
+
+
+def fama_macbeth(spark: SparkSession, root: str) -> DataFrame:
+    """Average monthly premium of four signals in the cross-section of returns."""
+    return return_studies.fama_macbeth(_signals(_wh(spark, root)))
+
+
+def earnings_event_study(spark: SparkSession, root: str) -> DataFrame:
+    """Abnormal returns around earnings announcements by size of surprise."""
+    w = _wh(spark, root)
+    return return_studies.earnings_event_study(w.earnings, w.clean_prices, w.market, w.landed.venues)
+
+
+def extract_check(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly returns against another vendor's extract; its rows without an instrument are stored as a report."""
+    w = _wh(spark, root)
+    extract, unmatched = return_studies.extract_returns(w.landed.vendor_series, w.universe_built)
+    new_store(spark, "validation-report").overwrite("unmatched_extract_rows", unmatched)
+    return return_studies.extract_check(pit.monthly_compounded(w.pit, w.dim_asset, w.clean_fx), w._stored(extract))
+
+
+def entity_returns(spark: SparkSession, root: str) -> DataFrame:
+    """One continuous total-return series per permanent security."""
+    w = _wh(spark, root)
+    return return_studies.entity_returns(w.entities, w.pit, w.dim_asset)
+
+
+def price_vintages(spark: SparkSession, root: str) -> DataFrame:
+    """All versions of every daily bar, stored so that later landings can be added."""
+    store = new_part_store(spark, "vintages")
+    vintages.add_landings(store, _wh(spark, root).landed.bars)
+    return store.read(vintages.TABLE)

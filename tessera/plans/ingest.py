@@ -24,7 +24,8 @@ def _in_window(col: str, start, end):
     return F.col(col).isNotNull() & F.col(col).between(F.lit(start), F.lit(end))
 
 
-def _clean_bars(bars: DataFrame, s: PanelSettings) -> DataFrame:
+def landed_bars(bars: DataFrame, s: PanelSettings) -> DataFrame:
+    """Bars inside the sample window, with NULL for NaN."""
     return bars.filter(_in_window("date", s.sample_start, s.sample_end)).select(
         "asset_id", "date", *[nan_to_null(c).alias(c) for c in PRICE_COLUMNS], "volume",
         "batch_id", "landed_at",
@@ -34,7 +35,7 @@ def _clean_bars(bars: DataFrame, s: PanelSettings) -> DataFrame:
 def price_history_ingest(bars: DataFrame, s: PanelSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Raw daily prices: one bar per (asset_id, date) inside the sample window,
     the earliest landing (``landed_at``, then ``batch_id``) winning."""
-    kept = _clean_bars(bars, s)
+    kept = landed_bars(bars, s)
     return first_per_key(
         kept, ["asset_id", "date"], ["landed_at", "batch_id"], [*PRICE_COLUMNS, "volume"]
     ).select(*RAW_PRICE_COLUMNS)
@@ -51,7 +52,7 @@ def price_ingest_report(bars: DataFrame, s: PanelSettings = DEFAULT_SETTINGS) ->
 
 def price_batch_counts(bars: DataFrame, s: PanelSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Per (asset_id, batch_id): bars of that batch that won their key."""
-    kept = _clean_bars(bars, s)
+    kept = landed_bars(bars, s)
     winners = first_per_key(kept, ["asset_id", "date"], ["landed_at", "batch_id"], ["batch_id"])
     return winners.groupBy("asset_id", "batch_id").agg(F.count(F.lit(1)).alias("n_loaded"))
 
@@ -63,7 +64,7 @@ def price_revision_upsert(bars: DataFrame, s: PanelSettings = DEFAULT_SETTINGS)
     count and the smallest and largest value tuples, so the bars are shuffled
     once (after map-side combining) and never joined back.
     """
-    kept = _clean_bars(bars, s)
+    kept = landed_bars(bars, s)
     values = F.struct(*PRICE_COLUMNS, "volume")
     latest = F.struct(F.col("landed_at").alias("_o0"), F.col("batch_id").alias("_o1"), *PRICE_COLUMNS, "volume")
     agg = kept.groupBy("asset_id", "date").agg(

@@ -67,6 +67,17 @@ def market_rows(clean: DataFrame, venues: DataFrame, market: DataFrame, region_o
     return rows.join(F.broadcast(market.select("region", "date", "rf", "r3_mkt", "sigma_m")), ["region", "date"])
 
 
+def shifted_market(market: DataFrame, lag: int) -> DataFrame:
+    """The market series with the market's own columns from ``lag`` trading days earlier (later if negative).
+
+    Regions close at different times, so a market's move may show in others on the next day.
+    The risk-free rate stays with its day.
+    """
+    w = Window.partitionBy("region").orderBy("date")
+    moved = [F.lag(c, lag).over(w).alias(c) for c in ("mkt_rf", "r3_mkt", "sigma_m") if c in market.columns]
+    return market.select("region", "date", "rf", *moved)
+
+
 def numbered_rows(rows: DataFrame) -> DataFrame:
     """Adds ``_rn``, each row's place in its instrument's history, and ``_r3``, its three-row log return."""
     rows = add_row_index(rows, "asset_id", "date").select("*", F.log1p(F.col("daily_return")).alias("_lr"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,12 +32,20 @@ def _matches(pattern: str):
     return test
 
 
-def static_screen(dim_asset: DataFrame) -> DataFrame:
-    """Common-equity flag from vendor type and name tokens; REITs are kept."""
+def static_screen(dim_asset: DataFrame, by_country: Mapping[str, Mapping[str, str]] | None = None) -> DataFrame:
+    """Common-equity flag from vendor type and name tokens; REITs are kept.
+
+    ``by_country`` adds tokens for names of one domicile: country -> label -> pattern over an
+    upper-cased word, such as ``{"DE": {"GENUSS": "^GENUSSSCHEINE?$"}}``.
+    """
     words = F.regexp_extract_all(F.upper(F.coalesce("name", F.lit(""))), F.lit(r"[\p{L}\p{Nd}]+"), 0)
     reason = F.lit(None).cast("string")
     for label, pattern in reversed(NAME_TOKENS):
         reason = F.when(F.exists(words, _matches(pattern)), F.lit(label)).otherwise(reason)
+    for country, tokens in (by_country or {}).items():
+        for label, pattern in tokens.items():
+            own = (F.col("country_domicile") == country) & F.exists(words, _matches(pattern))
+            reason = F.coalesce(reason, F.when(own, F.lit(label)))
     reason = F.when(F.coalesce(F.col("vendor_type") != COMMON_STOCK_TYPE, F.lit(True)), F.lit("type")).otherwise(reason)
     out = dim_asset.select("asset_id", reason.alias("screen_reason"))
     return out.select("asset_id", F.col("screen_reason").isNull().alias("is_common_equity"), "screen_reason")

@@ -99,10 +99,14 @@ def factor_exposures(panel: DataFrame, venues: DataFrame, factors: DataFrame, mi
     )
 
 
-def signal_portfolios(panel: DataFrame, screen: DataFrame, mktcap: DataFrame) -> DataFrame:
-    """Monthly low and high fifths of common equity by momentum, reversal, size and beta.
+#: Signals of the portfolio and premium studies.
+SIGNALS = ("momentum", "reversal", "size", "beta")
+
+
+def stock_signals(panel: DataFrame, screen: DataFrame, mktcap: DataFrame) -> DataFrame:
+    """Common equity by month with its return and four signals, which use earlier months only.
 
-    Signals of a month use earlier months only.
+    Signals are rounded to 10 decimals, so that equal ones stay equal.
     """
     def months_back(low: int, high: int):
         return Window.partitionBy("asset_id").orderBy("month_no").rangeBetween(low, high)
@@ -123,7 +127,13 @@ def signal_portfolios(panel: DataFrame, screen: DataFrame, mktcap: DataFrame) ->
     stocks = stocks.join(mktcap.select("asset_id", "month", F.col("mktcap_beg").alias("size")), ["asset_id", "month"], "left")
     signals = {"momentum": momentum, "reversal": F.col("reversal"), "size": F.col("size"), "beta": F.col("beta")}
     # Adding zero makes a negative zero equal to zero.
-    entries = F.array(*[F.struct(F.lit(k).alias("signal"), (F.round(v, 10) + F.lit(0.0)).alias("value")) for k, v in signals.items()])
+    return stocks.select("asset_id", "month", "return_usd", *[(F.round(v, 10) + F.lit(0.0)).alias(k) for k, v in signals.items()])
+
+
+def signal_portfolios(panel: DataFrame, screen: DataFrame, mktcap: DataFrame) -> DataFrame:
+    """Monthly low and high fifths of common equity by momentum, reversal, size and beta."""
+    stocks = stock_signals(panel, screen, mktcap)
+    entries = F.array(*[F.struct(F.lit(k).alias("signal"), F.col(k).alias("value")) for k in SIGNALS])
     long = stocks.select("asset_id", "month", "return_usd", F.explode(entries).alias("e")).select(
         "asset_id", "month", "return_usd", "e.signal", "e.value"
     ).filter(F.col("value").isNotNull())

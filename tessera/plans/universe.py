@@ -10,6 +10,8 @@ That is one shuffle by ``asset_id`` however many landings there are.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -156,9 +158,15 @@ def dim_asset(listings: DataFrame) -> DataFrame:
     return built.unionByName(universe_special_lists(listings, built))
 
 
-def dim_exchange(venues: DataFrame) -> DataFrame:
-    """Venue dimension for the processed venues; an unknown tier counts as 4."""
-    return venues.filter(~F.col("exchange_code").isin(*UNIVERSE_SKIP_VENUES)).select(
+def dim_exchange(venues: DataFrame, codes: Sequence[str] | None = None, max_tier: int | None = None) -> DataFrame:
+    """Venue dimension for the processed venues; an unknown tier counts as 4.
+
+    ``codes`` chooses venues by name.  Without it, ``max_tier`` chooses those up to a tier.
+    """
+    out = venues.filter(~F.col("exchange_code").isin(*UNIVERSE_SKIP_VENUES)).select(
         "exchange_code", "exchange_name", "country_iso2", "country_name", "region",
         "default_currency", "timezone", F.coalesce("tier", F.lit(4)).alias("tier"), "mic_code",
     )
+    if codes is not None:
+        return out.filter(F.col("exchange_code").isin(*codes))
+    return out if max_tier is None else out.filter(F.col("tier") <= max_tier)

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.params import WORKLIST_SKIP_VENUES
 from tessera.sources.commits import PartStore
 
+#: Classes that have corporate actions and fundamentals.
+STOCK_CLASSES = ("equity", "etf")
+
 
 def _blacklisted(venues: DataFrame) -> DataFrame:
     return venues.filter(F.col("blacklisted")).select("exchange_code")
@@ -17,25 +22,38 @@ def _done(download_log: DataFrame, data_type: str) -> DataFrame:
     return download_log.filter((F.col("data_type") == data_type) & (F.col("status") == "ok")).select("asset_id").distinct()
 
 
-def ingest_worklist(dim_asset: DataFrame, venues: DataFrame, download_log: DataFrame) -> DataFrame:
-    """Instruments still to download, for prices and for fundamentals."""
-    base = dim_asset.filter(~F.col("exchange_code").isin(*WORKLIST_SKIP_VENUES)).select("asset_id", "exchange_code", "asset_class")
-    prices = base.join(F.broadcast(_blacklisted(venues)), "exchange_code", "left_anti")
+def _chosen(dim_asset: DataFrame, venue: str | None, classes: Sequence[str] | None) -> DataFrame:
+    """Instruments that are downloaded at all, of one venue and some classes if given."""
+    out = dim_asset.filter(~F.col("exchange_code").isin(*WORKLIST_SKIP_VENUES)).select("asset_id", "exchange_code", "asset_class")
+    if venue is not None:
+        out = out.filter(F.col("exchange_code") == venue)
+    return out if classes is None else out.filter(F.col("asset_class").isin(*classes))
+
+
+def ingest_worklist(dim_asset: DataFrame, venues: DataFrame, download_log: DataFrame, venue: str | None = None,
+                    classes: Sequence[str] | None = None) -> DataFrame:
+    """Instruments still to download, for prices and for fundamentals.
+
+    ``classes`` holds for both; fundamentals are loaded for equities and ETFs by default.
+    """
+    prices = _chosen(dim_asset, venue, classes).join(F.broadcast(_blacklisted(venues)), "exchange_code", "left_anti")
     prices = prices.join(_done(download_log, "prices"), "asset_id", "left_anti").select(
         F.lit("prices").alias("data_type"), "asset_id", "exchange_code"
     )
-    funds = base.filter(F.col("asset_class").isin("equity", "etf")).join(
+    funds = _chosen(dim_asset, venue, classes or STOCK_CLASSES).join(
         _done(download_log, "fundamentals"), "asset_id", "left_anti"
     ).select(F.lit("fundamentals").alias("data_type"), "asset_id", "exchange_code")
     return prices.unionByName(funds)
 
 
-def action_worklist(dim_asset: DataFrame, venues: DataFrame, download_log: DataFrame) -> DataFrame:
-    """Equity and ETF instruments with a good price load whose actions are pending."""
-    cand = dim_asset.filter(
-        F.col("asset_class").isin("equity", "etf") & ~F.col("exchange_code").isin(*WORKLIST_SKIP_VENUES)
-    ).select("asset_id", "exchange_code")
-    cand = cand.join(F.broadcast(_blacklisted(venues)), "exchange_code", "left_anti")
+def action_worklist(dim_asset: DataFrame, venues: DataFrame, download_log: DataFrame, venue: str | None = None) -> DataFrame:
+    """Equity and ETF instruments with a good price load whose actions are pending.
+
+    Blacklisted venues are left out unless one ``venue`` is asked for.
+    """
+    cand = _chosen(dim_asset, venue, STOCK_CLASSES).select("asset_id", "exchange_code")
+    if venue is None:
+        cand = cand.join(F.broadcast(_blacklisted(venues)), "exchange_code", "left_anti")
     cand = cand.join(_done(download_log, "prices"), "asset_id", "left_semi")
     out = None
     for dt in ("splits", "dividends"):

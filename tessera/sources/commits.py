@@ -25,6 +25,13 @@ from pyspark.sql.types import StructType
 from tessera.session import checkpoint_dir
 
 
+def folder_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of what lies in ``folder``; none if it does not exist."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
+
+
 def new_part_store(spark: SparkSession, label: str) -> "PartStore":
     """An empty store in a new folder under the session's checkpoint folder."""
     return PartStore(spark, f"{checkpoint_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}")
@@ -39,12 +46,8 @@ class PartStore:
         path = self._jvm.org.apache.hadoop.fs.Path(f"{self.base}/{name}")
         return path.getFileSystem(self._conf), path
 
-    def _names(self, folder: str) -> list[str]:
-        fs, path = self._path(folder)
-        return [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
-
     def commits(self) -> list[int]:
-        return sorted(int(n.removesuffix(".json")) for n in self._names("commits") if n.endswith(".json"))
+        return sorted(int(n.removesuffix(".json")) for n in folder_names(self.spark, f"{self.base}/commits") if n.endswith(".json"))
 
     def state(self) -> dict:
         """``tables`` (schema and folder of each part) and ``notes`` of the latest commit."""
@@ -106,7 +109,7 @@ class Change:
         copy = rows.select(*(columns or rows.columns), by.cast("string").alias("_part")).hint("rebalance", "_part")
         rows = copy.drop("_part")
         copy.write.partitionBy("_part").parquet(f"{self.store.base}/{folder}")
-        written = {unquote(n.split("=", 1)[1]): f"{folder}/{n}" for n in self.store._names(folder) if "=" in n}
+        written = {unquote(n.split("=", 1)[1]): f"{folder}/{n}" for n in folder_names(rows.sparkSession, f"{self.store.base}/{folder}") if "=" in n}
         old = self.state["tables"].get(name, {"parts": {}})["parts"]
         gone = set(old if parts is None else parts)
         if not gone.issuperset(written) and parts is not None:

@@ -42,7 +42,7 @@ def bars_stream_ingest(spark: SparkSession, root: str, folder: str | None = None
     drops = bars.filter(
         F.col("date").isNull() | ~F.col("date").between(F.lit(s.sample_start), F.lit(s.sample_end))
     ).select("asset_id")
-    _run(bars_min_state(bars, s), f"{folder}/checkpoint", changelog_sink(f"{folder}/changes"))
+    _run(bars_min_state(bars, s), f"{folder}/checkpoint", changelog_sink(f"{folder}/changes", keys=["asset_id", "date"]))
     count = lambda batch: batch.agg(F.count(F.lit(1)).alias("n_dropped"))
     _run(drops, f"{folder}/metrics-checkpoint", changelog_sink(f"{folder}/metrics", count))
     table = read_current(spark, f"{folder}/changes", ["asset_id", "date"], [*PRICE_COLUMNS, "volume"])
@@ -66,7 +66,7 @@ def bulk_quotes_stream(spark: SparkSession, root: str, dim_asset: DataFrame, ven
     best = fresh.groupBy("asset_id", "date").agg(F.min(packed).alias("b")).select(
         "asset_id", "date", *[F.col(f"b.{c}").alias(c) for c in [*PRICE_COLUMNS, "volume"]]
     )
-    _run(best, f"{folder}/checkpoint", changelog_sink(f"{folder}/changes"))
+    _run(best, f"{folder}/checkpoint", changelog_sink(f"{folder}/changes", keys=["asset_id", "date"]))
     count = lambda batch: batch.groupBy("exchange_code").agg(F.count(F.lit(1)).alias("n_unmatched"))
     _run(unmatched, f"{folder}/metrics-checkpoint", changelog_sink(f"{folder}/metrics", count))
     table = read_current(spark, f"{folder}/changes", ["asset_id", "date"], [*PRICE_COLUMNS, "volume"])
@@ -95,6 +95,6 @@ def load_status_stream(spark: SparkSession, root: str, folder: str | None = None
     folder = folder or new_stream_folder(spark, None, "load-status")
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     log = stream_landed(spark, root, "download_log", max_files)
-    _run(load_status_state(log), f"{folder}/checkpoint", changelog_sink(f"{folder}/changes"))
+    _run(load_status_state(log), f"{folder}/checkpoint", changelog_sink(f"{folder}/changes", keys=["asset_id", "data_type"]))
     cols = ["n_attempts", "last_status", "ever_ok", "first_ok_at", "ok_records"]
     return read_current(spark, f"{folder}/changes", ["asset_id", "data_type"], cols), folder

@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.params import PanelSettings
-from tessera.plans import clean, factors, gates, ingest, pit, quality, returns, risk, screens, universe
+from tessera.plans import clean, factors, gates, ingest, pit, quality, returns, risk, screens, universe, worklists
 from tessera.sources.landed import LANDED_SCHEMAS
 from tessera.sources.legacy import exported_rows, import_exports
 from tessera.sources.store import new_store
 from tessera.streaming import loads
+from tessera.streaming.changelog import changelog_sink, read_current
 
 D = dt.date
 
@@ -257,3 +258,51 @@ def test_weekend_row_does_not_break_a_gap(spark):
     r = gates.coverage_gate(c).collect()[0]
     # Missing stand-in days: Thu 4, Fri 5, Mon 8, Tue 9 -- one run of four.
     assert (r.expected, r.max_gap) == (6, 4)
+
+
+def test_worklists_and_venues_can_be_narrowed(spark):
+    dim = spark.createDataFrame(
+        [("X:A:equity", "X", "equity"), ("X:B:fund", "X", "fund"), ("Y:C:equity", "Y", "equity")],
+        "asset_id string, exchange_code string, asset_class string",
+    )
+    venues = spark.createDataFrame(
+        [("X", True, 1), ("Y", False, None), ("Z", False, 2)], "exchange_code string, blacklisted boolean, tier int"
+    )
+    log = spark.createDataFrame([(a, "prices", "ok") for a in ("X:A:equity", "Y:C:equity")], "asset_id string, data_type string, status string")
+    work = lambda df: sorted((r.data_type, r.asset_id) for r in df.collect())
+    assert work(worklists.ingest_worklist(dim, venues, log, venue="X")) == [("fundamentals", "X:A:equity")]
+    assert work(worklists.ingest_worklist(dim, venues, log, classes=["fund"])) == [("fundamentals", "X:B:fund")]
+    assert {a for _, a in work(worklists.action_worklist(dim, venues, log))} == {"Y:C:equity"}
+    assert {a for _, a in work(worklists.action_worklist(dim, venues, log, venue="X"))} == {"X:A:equity"}
+    missing = ["exchange_name", "country_iso2", "country_name", "region", "default_currency", "timezone", "mic_code"]
+    registry = venues.select("*", *[F.lit("").alias(c) for c in missing])
+    codes = lambda **how: sorted(r.exchange_code for r in universe.dim_exchange(registry, **how).collect())
+    assert codes() == ["X", "Y", "Z"] and codes(max_tier=2) == ["X", "Z"] and codes(codes=["Y"], max_tier=1) == ["Y"]
+
+
+def test_names_can_be_screened_by_country(spark):
+    dim = spark.createDataFrame(
+        [("a", "Muster Genussscheine", "DE"), ("b", "Muster Genussscheine", "US"), ("c", "Muster AG", "DE")],
+        "asset_id string, name string, country_domicile string",
+    ).withColumn("vendor_type", F.lit("Common Stock"))
+    found = screens.static_screen(dim, {"DE": {"GENUSS": "^GENUSSSCHEINE?$"}})
+    assert {r.asset_id: r.screen_reason for r in found.collect()} == {"a": "GENUSS", "b": None, "c": None}
+
+
+def test_market_moves_by_trading_days(spark):
+    rows = [("G", D(2024, 1, d), d / 100, float(d), 1.0) for d in (4, 5, 8)]
+    market = spark.createDataFrame(rows, "region string, date date, rf double, r3_mkt double, sigma_m double")
+    moved = risk.shifted_market(market, 1).orderBy("date").collect()
+    assert [(r.rf, r.r3_mkt) for r in moved] == [(0.04, None), (0.05, 4.0), (0.08, 5.0)]
+
+
+def test_changelog_reads_the_last_snapshot_and_later_changes_only(spark, tmp_path):
+    path = str(tmp_path / "changes")
+    sink = changelog_sink(path, keys=["k"], every=4)
+    for epoch in range(11):
+        sink(spark.createDataFrame([(epoch % 3, epoch), (100 + epoch, epoch)], "k int, v int"), epoch)
+    table = read_current(spark, path, ["k"], ["v"])
+    wanted = {i: max(e for e in range(11) if e % 3 == i) for i in range(3)} | {100 + e: e for e in range(11)}
+    assert {r.k: r.v for r in table.collect()} == wanted
+    read = {f.rsplit("/", 2)[-2] for f in table.inputFiles()}
+    assert read == {"7", "_epoch=8", "_epoch=9", "_epoch=10"}
