@@ -10,12 +10,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.token_ids import pieces_of
+from tessera.llm.token_ids import TEXT_TOGETHER, word_encoder
 
 #: Tokens that a task gathers before it packs them.
 POOL = 4_000_000
@@ -70,7 +70,66 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> list[list[int]]:
     return held
 
 
-def packed_id_matrix(docs: DataFrame, tokenizer: str, capacity: int = 2048, padding: int = 0) -> DataFrame:
+COLUMNS = {
+    "sequence_id": pa.int64(), "input_ids": pa.list_(pa.int32()), "cumulative_lengths": pa.list_(pa.int32()),
+    "position_ids": pa.list_(pa.int32()), "doc_ids": pa.list_(pa.int64()), "pieces": pa.list_(pa.int32()),
+}
+
+
+class Pool:
+    """Pieces that wait to be packed: their ids, documents and places in those."""
+
+    def __init__(self, capacity: int):
+        self.capacity, self.size = capacity, 0
+        self.ids: list[np.ndarray] = []
+        self.doc_ids: list[int | None] = []
+        self.pieces: list[int] = []
+
+    def add(self, doc_id: int | None, ids: np.ndarray) -> None:
+        for piece, at in enumerate(range(0, len(ids), self.capacity)):
+            self.ids.append(ids[at : at + self.capacity])
+            self.doc_ids.append(doc_id)
+            self.pieces.append(piece)
+        self.size += len(ids)
+
+    def packed(self, first: int, padding: int) -> Iterator[pa.RecordBatch]:
+        """The rows of all pieces, numbered from ``first``.  Columns are filled flat and cut by offsets."""
+        capacity = self.capacity
+        lengths = np.array([*map(len, self.ids)])
+        fill = np.full(capacity, padding, np.uint32)
+        sequences = best_fit_decreasing(lengths, capacity)
+        for start in range(0, len(sequences), 512):
+            rows = sequences[start : start + 512]
+            members = np.array([i for row in rows for i in row])
+            held = np.array([*map(len, rows)])
+            ends = np.cumsum(held)
+            used = np.add.reduceat(lengths[members], ends - held)
+            chosen = members.tolist()
+            flat, at = [], 0
+            for n, room in zip(held.tolist(), (capacity - used).tolist()):
+                flat += [self.ids[i] for i in chosen[at : at + n]]
+                flat.append(fill[:room])
+                at += n
+            # Segments with the padding behind each row's last one.
+            segments = np.insert(lengths[members], ends, capacity - used)
+            starts = np.cumsum(segments) - segments
+            positions = np.arange(len(rows) * capacity) - np.repeat(starts, segments)
+            row_starts = np.insert(np.cumsum(lengths[members]), 0, 0)[np.concatenate([[0], ends])]
+            inner = np.cumsum(lengths[members]) - np.repeat(row_starts[:-1], held)
+            lists = lambda offsets, values: pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+            whole = np.arange(len(rows) + 1) * capacity
+            cut = np.concatenate([[0], ends])
+            columns = [
+                pa.array(np.arange(len(rows)) + first + start), lists(whole, pa.array(np.concatenate(flat).view(np.int32))),
+                lists(cut + np.arange(len(rows) + 1), pa.array(np.insert(inner, ends - held, 0).astype(np.int32))),
+                lists(whole, pa.array(positions.astype(np.int32))),
+                lists(cut, pa.array([self.doc_ids[i] for i in chosen], pa.int64())),
+                lists(cut, pa.array([self.pieces[i] for i in chosen], pa.int32())),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, schema=pa.schema(COLUMNS))
+
+
+def packed_id_matrix(docs: DataFrame, tokenizer: str, capacity: int = 2048, padding: int = 0, end_id: int = 0) -> DataFrame:
     """Rows of exactly ``capacity`` ids.
 
     Columns: ``sequence_id``, ``input_ids``, ``cumulative_lengths`` (from 0 to the number of ids before
@@ -79,38 +138,25 @@ def packed_id_matrix(docs: DataFrame, tokenizer: str, capacity: int = 2048, padd
     gives all its ids.  Null and empty texts have their end token alone.
     """
 
-    cut = pieces_of(tokenizer, capacity)
-
-    def pack(pool: pd.DataFrame, first: int) -> pd.DataFrame:
-        sequences = best_fit_decreasing(pool["length"].to_numpy(), capacity)
-        steps = np.arange(capacity, dtype=np.int32)
-        ids, doc_id, piece = pool["ids"].tolist(), pool["doc_id"].tolist(), pool["piece"].to_numpy()
-        rows = []
-        for n, members in enumerate(sequences):
-            row = np.full(capacity, padding, np.int32)
-            flat = np.frombuffer(b"".join([ids[i] for i in members]), "<u4")
-            row[: len(flat)] = flat
-            ends = np.cumsum([0, *(len(ids[i]) // 4 for i in members)], dtype=np.int32)
-            starts = np.repeat(ends, np.diff(np.append(ends, capacity)))
-            rows.append((first + n, row, ends, steps - starts, [doc_id[i] for i in members], piece[members]))
-        return pd.DataFrame(rows, columns=["sequence_id", "input_ids", "cumulative_lengths", "position_ids", "doc_ids", "pieces"])
-
-    def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        number = TaskContext.get().partitionId() << 33
-        pool, size = [], 0
-        for batch in cut(batches):
-            batch["doc_id"] = batch["doc_id"].astype(object).where(batch["doc_id"].notna(), None)
-            pool.append(batch)
-            size += int(batch["length"].sum())
-            if size >= POOL:
-                out = pack(pd.concat(pool, ignore_index=True), number)
-                number += len(out)
-                pool, size = [], 0
-                yield from (out.iloc[i : i + 512] for i in range(0, len(out), 512))
-        if size:
-            yield pack(pd.concat(pool, ignore_index=True), number)
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, end = word_encoder(tokenizer), np.array([end_id], np.uint32)
+        number, pool = TaskContext.get().partitionId() << 33, Pool(capacity)
+        for batch in batches:
+            doc_ids, texts = batch["doc_id"].to_pylist(), [t or "" for t in batch["text"].to_pylist()]
+            together = np.cumsum([len(t) for t in texts]) // TEXT_TOGETHER
+            cuts = [0, *(np.flatnonzero(np.diff(together)) + 1).tolist(), len(texts)]
+            for low, high in zip(cuts, cuts[1:]):
+                for doc_id, ids in zip(doc_ids[low:high], encoder.encode(texts[low:high])):
+                    pool.add(doc_id, np.concatenate([ids, end]))
+                if pool.size >= POOL:
+                    for out in pool.packed(number, padding):
+                        number += len(out)
+                        yield out
+                    pool = Pool(capacity)
+        if pool.size:
+            yield from pool.packed(number, padding)
+
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         gather,
         "sequence_id long, input_ids array<int>, cumulative_lengths array<int>, position_ids array<int>, doc_ids array<long>, pieces array<int>",
     )
