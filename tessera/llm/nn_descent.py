@@ -1,10 +1,12 @@
 """Near-duplicate vectors by NN-descent.
 
-A neighbour graph keeps the best few neighbours of every vector.  It starts from cells of
-random hyperplanes and is refined by joining each vector with its neighbours' neighbours.
-A list that holds only near-duplicates is saturated and may miss some, so it grows.  The
-share of a sample's near-duplicates that the graph connects is measured by brute force;
-while it falls short, new cells are added and the refinement goes on.
+A neighbour graph keeps the best few neighbours of every vector.  It starts from a few cells of
+random hyperplanes and is refined by joining each vector with its neighbours' neighbours,
+until the lists stop improving.  A list that holds only near-duplicates is saturated and may
+miss some, so it grows.  The share of a sample's near-duplicates that the graph connects is
+measured by brute force, with a sample large enough to hold a number of them.  While the share
+falls short, or where none were seen to measure it by, new cells are added and the refinement
+goes on, at most until the cells alone would find nearly all.
 
 Edges at the threshold connect vectors to families.  Inside a family, every pair is checked
 in double precision, in blocks, so link counts are exact for groups of any size and pairs
@@ -27,20 +29,29 @@ from tessera.llm.vectors import by_dimension, finite, matrix
 #: Neighbours kept at first and at most; families settle what longer lists would hold.
 NEIGHBOURS, MOST_NEIGHBOURS = 6, 24
 CELL_BLOCK, FAMILY_BLOCK = 2_048, 4_096
-#: Vectors of the audit, and the share of their near-duplicates that must be connected.
-AUDITED, RECALL = 200, 0.99
+#: Sets of cells to start from, and the share of possible new list entries below which lists stop improving.
+FIRST_SETS, IMPROVING = 4, 0.002
+#: Vectors of the audit at first and at most, near-duplicate pairs that it must see, and the
+#: share of them that must be connected.
+AUDITED, MOST_AUDITED, SEEN, RECALL = 200, 12_800, 50, 0.99
 #: Single precision is off by less than this; families recheck in double precision.
 SLACK = 1e-5
 
 
-def random_cells(vectors: DataFrame, rows: int, threshold: float, seed: int) -> DataFrame:
-    """Cell numbers of every vector in several sets of random hyperplanes.
+def cell_bits(rows: int) -> int:
+    """Hyperplanes of a set, so that a cell has about 64 vectors."""
+    return max(1, round(math.log2(max(2, rows / 64))))
 
-    Enough sets are drawn for a pair at the threshold to share a cell with probability 0.999.
-    """
-    bits = max(1, round(math.log2(max(2, rows / 64))))
-    same = (1 - math.acos(threshold) / math.pi) ** bits
-    tables = max(1, math.ceil(math.log(0.001) / math.log(1 - same)))
+
+def sufficient_sets(rows: int, threshold: float) -> int:
+    """Sets in which a pair at the threshold shares a cell with probability 0.999."""
+    same = (1 - math.acos(threshold) / math.pi) ** cell_bits(rows)
+    return max(1, math.ceil(math.log(0.001) / math.log(1 - same)))
+
+
+def random_cells(vectors: DataFrame, rows: int, tables: int, seed: int) -> DataFrame:
+    """Cell numbers of every vector in ``tables`` sets of random hyperplanes."""
+    bits = cell_bits(rows)
 
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -137,15 +148,15 @@ def neighbours_of_neighbours(lists: DataFrame, vectors: DataFrame, threshold: fl
     return joined.mapInPandas(compare, "id long, other long, cosine float")
 
 
-def audited_recall(vectors: DataFrame, label: DataFrame, threshold: float) -> float:
-    """Share of the near-duplicates of ``AUDITED`` vectors that have the same component in ``label``.
+def audited_recall(vectors: DataFrame, label: DataFrame, threshold: float, audited: int = AUDITED) -> float | None:
+    """Share of a sample's near-duplicate pairs that have the same component in ``label``.
 
-    The sample has the smallest hashes of all vectors that have an edge or none, and is
-    compared with every vector.
+    The sample has the smallest hashes of all vectors and is compared with every vector.  It
+    grows until it has ``SEEN`` pairs.  None if there are none in the largest one.
     """
-    sample = vectors.select("id", "dims", "vector").orderBy(F.xxhash64("id"), "id").limit(AUDITED).toPandas()
+    sample = vectors.select("id", "dims", "vector").orderBy(F.xxhash64("id"), "id").limit(audited).toPandas()
     if not len(sample):
-        return 1.0
+        return None
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -160,7 +171,9 @@ def audited_recall(vectors: DataFrame, label: DataFrame, threshold: float) -> fl
     pairs = pairs.join(label.select(F.col("id").alias("_a"), F.col("component").alias("ca")), F.col("a") == F.col("_a"), "left")
     pairs = pairs.join(label.select(F.col("id").alias("_b"), F.col("component").alias("cb")), F.col("b") == F.col("_b"), "left")
     total, hit = pairs.agg(F.count("*"), F.count_if(F.col("ca") == F.col("cb"))).first()
-    return hit / total if total else 1.0
+    if total < SEEN and audited < MOST_AUDITED and len(sample) == audited:
+        return audited_recall(vectors, label, threshold, 8 * audited)
+    return hit / total if total else None
 
 
 def counted_links(threshold: float):
@@ -220,9 +233,11 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataF
     base = stored(by_dimension(copies.select(F.xxhash64("print").alias("id"), "print", "vec_id", "copies", "full", unit.alias("vector"))), "distinct")
     number = base.count()
 
-    edges, lists, seed = None, None, 0
+    edges, lists, used, sets = None, None, 0, FIRST_SETS
+    enough = sufficient_sets(number, threshold)
     while True:
-        cells = random_cells(base, number, threshold, seed).select("id", "vector", F.explode("cell").alias("cell"))
+        sets = min(sets, enough - used)
+        cells = random_cells(base, number, sets, used).select("id", "vector", F.explode("cell").alias("cell"))
         placed = block_pairs(cells.select("cell", "id"), "cell", "id", F.lit(1), CELL_BLOCK)
         placed = placed.join(base.select(F.col("id").alias("_id"), "vector"), F.col("id") == F.col("_id"))
         placed = placed.select("cell", "low", "high", "id", "vector").repartition("cell", "low", "high")
@@ -234,17 +249,19 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataF
         while True:
             better = stored(neighbours_of_neighbours(lists, base, threshold), "better")
             listed = edges_of(lists).select(F.col("id").alias("_id"), F.col("other").alias("_other"))
-            new = better.where(F.col("cosine") >= threshold - SLACK)
-            new = stored(new.join(listed, (F.col("id") == F.col("_id")) & (F.col("other") == F.col("_other")), "left_anti"), "new")
-            edges = edges.union(new.select(F.col("id").alias("a"), F.col("other").alias("b")))
+            new = stored(better.join(listed, (F.col("id") == F.col("_id")) & (F.col("other") == F.col("_other")), "left_anti"), "new")
+            near = new.where(F.col("cosine") >= threshold - SLACK)
+            edges = edges.union(near.select(F.col("id").alias("a"), F.col("other").alias("b")))
             lists = stored(best_neighbours(edges_of(lists).union(better), lists, threshold), "lists")
-            if new.isEmpty():
+            if new.count() <= IMPROVING * number * NEIGHBOURS:
                 break
         edges = stored(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "near")
         label = components(edges)
-        if audited_recall(base, label, threshold) >= RECALL:
+        used += sets
+        recall = None if used >= enough else audited_recall(base, label, threshold)
+        if used >= enough or (recall or 0) >= RECALL:
             break
-        seed += 1
+        sets = enough if recall is None else 2 * sets
 
     family = label.select(F.col("id").alias("_id"), F.col("component").alias("family"))
     members = base.join(family, F.col("id") == F.col("_id")).select("family", "id", "copies", F.col("full").alias("vector"))
