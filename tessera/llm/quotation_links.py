@@ -56,18 +56,26 @@ def quotation_links(messages: DataFrame) -> DataFrame:
 
 
 def thread_places(parents: DataFrame) -> DataFrame:
-    """``root`` and ``depth`` of every message with a parent, by doubling the steps taken."""
+    """``root`` and ``depth`` of every message with a parent, by doubling the steps taken.
+
+    A message that has reached the first one of its thread is done; only the others go on.
+    """
+    columns = ["conv_id", "turn", "root", "depth"]
     steps = stored(parents.select("conv_id", "turn", F.col("parent").alias("root"), F.lit(1).alias("depth")), "threads")
+    under_way, done = steps, None
     while True:
         up = steps.select(F.col("conv_id").alias("_conv"), F.col("turn").alias("_turn"), F.col("root").alias("_root"), F.col("depth").alias("_depth"))
-        further = steps.join(up, (F.col("conv_id") == F.col("_conv")) & (F.col("root") == F.col("_turn")), "left")
-        steps = stored(
+        further = under_way.join(up, (F.col("conv_id") == F.col("_conv")) & (F.col("root") == F.col("_turn")), "left")
+        further = stored(
             further.select("conv_id", "turn", F.coalesce("_root", "root").alias("root"), (F.col("depth") + F.coalesce("_depth", F.lit(0))).alias("depth"),
                            F.col("_root").isNotNull().alias("moved")), "threads"
         )
-        if steps.where("moved").isEmpty():
-            return steps.drop("moved")
-        steps = steps.drop("moved")
+        finished = further.where("not moved").select(*columns)
+        done = finished if done is None else done.union(finished)
+        under_way = further.where("moved").select(*columns)
+        if under_way.isEmpty():
+            return done
+        steps = done.union(under_way)
 
 
 def reply_ordered(messages: DataFrame) -> DataFrame:
