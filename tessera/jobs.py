@@ -234,12 +234,12 @@ def price_history(spark: SparkSession, root: str) -> DataFrame:
 
 def panel_slice(spark: SparkSession, root: str) -> DataFrame:
     """One venue's panel rows under the research filters."""
-    return research.panel_slice(_wh(spark, root).panel, RESEARCH_VENUE, RESEARCH_START)
+    return research.panel_slice(_wh(spark, root).of_venues([RESEARCH_VENUE]).panel, RESEARCH_VENUE, RESEARCH_START)
 
 
 def cross_section_top(spark: SparkSession, root: str) -> DataFrame:
     """Top five returns of one venue in one month."""
-    w = _wh(spark, root)
+    w = _wh(spark, root).of_venues([RESEARCH_VENUE])
     return research.cross_section_top(w.panel, w.dim_asset, RESEARCH_VENUE, RESEARCH_MONTH)
 
 

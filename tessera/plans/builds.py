@@ -28,10 +28,7 @@ def research_build(w, store: TableStore, venues: Sequence[str] | None = None) ->
     """
     venue_of = w.dim_asset.select("asset_id", "exchange_code")
     if venues is not None:
-        own = F.lit(False)
-        for v in venues:  # a prefix filter reaches the Parquet scan
-            own = own | F.col("asset_id").startswith(f"{v}:")
-        w = w.with_raw_prices(w.raw_prices.filter(own))
+        w = w.of_venues(venues)
     built = {
         "trading_calendar": w.trading_calendar,
         "dynamic_screens": screens.dynamic_screens(w.clean_prices),

@@ -10,9 +10,11 @@ reuses the common exchanges.  Nothing runs until an action is called.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.params import DEFAULT_AS_OF, DEFAULT_SETTINGS, PanelSettings
 from tessera.plans import clean as clean_plan
@@ -52,6 +54,16 @@ class Warehouse:
         child.__dict__["raw_prices"] = raw_prices
         return child
 
+    def of_venues(self, venues: Sequence[str]) -> "Warehouse":
+        """A warehouse with the prices of some venues only.
+
+        Instruments are named by venue first, so the choice reaches the scan of the bars.
+        """
+        own = F.lit(False)
+        for v in venues:
+            own = own | F.col("asset_id").startswith(f"{v}:")
+        return self.with_raw_prices(self.raw_prices.filter(own))
+
     def _stored(self, df: DataFrame) -> DataFrame:
         """A table later stages read many times: written once to the checkpoint
         folder, so downstream plans start from it instead of re-planning (and
