@@ -94,6 +94,12 @@ def test_full_load_rerun_and_resume(spark, sf_dir):
     first = {r.table_name: r.row_count for r in run_full_load(w, store).collect()}
     second = {r.table_name: r.row_count for r in run_full_load(w, store).collect()}
     assert first == second and first["price_history_ingest"] == w.raw_prices.count()
+    report = {(r.step, r.scope, r.measure): r.n for r in store.read("load_report").collect()}
+    bars = w.landed.bars
+    assert report["price_history_ingest", None, "n_undated"] == bars.filter("date is null").count()
+    assert sum(n for (step, _, m), n in report.items() if (step, m) == ("price_history_ingest", "n_loaded")) == first["price_history_ingest"]
+    assert sum(n for (step, _, m), n in report.items() if m == "n_events") == first["split_ingest"]
+    assert {step for step, _, _ in report} >= {"universe", "dividend_ingest", "macro_ingest"}
     # A reloaded batch adds nothing under insert-if-absent.
     store.insert_if_absent("price_history_ingest", w.raw_prices, ["asset_id", "date"])
     assert store.read("price_history_ingest").count() == first["price_history_ingest"]

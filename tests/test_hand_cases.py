@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
 
 from tessera.params import PanelSettings
-from tessera.plans import clean, factors, gates, ingest, pit, quality, returns, risk, screens, universe, worklists
+from tessera.plans import clean, factors, fundamentals, gates, ingest, pit, quality, returns, risk, screens, universe, worklists
 from tessera.sources.landed import LANDED_SCHEMAS
 from tessera.sources.legacy import exported_rows, import_exports
 from tessera.sources.store import new_store
@@ -306,3 +307,17 @@ def test_changelog_reads_the_last_snapshot_and_later_changes_only(spark, tmp_pat
     assert {r.k: r.v for r in table.collect()} == wanted
     read = {f.rsplit("/", 2)[-2] for f in table.inputFiles()}
     assert read == {"7", "_epoch=8", "_epoch=9", "_epoch=10"}
+
+
+def test_profile_of_the_latest_usable_document(spark):
+    """Made-up documents: a broken later one, a section that is text, and numbers as text."""
+    old = {"General": {"Name": "Old", "ISIN": "X1"}}
+    new = {"General": {"Name": "Acme", "IPODate": "0000-00-00", "FullTimeEmployees": "N/A", "Sector": None},
+           "Highlights": {"MarketCapitalization": "12.5", "PERatio": "-"}, "Valuation": "none"}
+    rows = [("X:A:equity", dt.datetime(2025, 1, 1), json.dumps(old)), ("X:A:equity", dt.datetime(2025, 2, 1), json.dumps(new)),
+            ("X:A:equity", dt.datetime(2025, 3, 1), json.dumps(new)[:-9]), ("X:B:equity", dt.datetime(2025, 1, 1), "[]")]
+    found = fundamentals.profile_flatten(spark.createDataFrame(rows, LANDED_SCHEMAS["fundamentals"])).collect()
+    assert len(found) == 1 and len(found[0]) == 2 + len(fundamentals.PROFILE_FIELDS)
+    r = found[0]
+    assert (r.name, r.isin, r.ipo_date, r.full_time_employees, r.sector, r.market_cap, r.pe_ratio) == ("Acme", None, None, None, None, 12.5, None)
+    assert r.landed_at == dt.datetime(2025, 2, 1)
