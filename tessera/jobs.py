@@ -17,10 +17,15 @@ from tessera.plans import audit, builds, digests, factors, fixings, fundamentals
 from tessera.sources.archives import archive_lines
 from tessera.sources.commits import new_part_store
 from tessera.sources.legacy import RAW_TABLES, import_exports
-from tessera.sources.store import new_store
+from tessera.sources.store import TableStore, new_store
 from tessera.streaming import loads
 from tessera.warehouse import Warehouse
 
+#: Landed tables that the audit of a build rests on.
+AUDITED_SOURCES = (
+    "bars", "listings", "venues", "fx_quotes", "factor_files", "splits", "dividends", "delistings", "venue_calendar", "fundamentals",
+)
+
 
 def _wh(spark: SparkSession, root: str) -> Warehouse:
     return Warehouse(spark, root)
@@ -522,7 +527,10 @@ def factor_alignment(spark: SparkSession, root: str) -> DataFrame:
 
 def factor_reconstruction(spark: SparkSession, root: str) -> DataFrame:
     """Own market, size and value factors against the published ones."""
-    w = _wh(spark, root)
+    return _own_factors(_wh(spark, root))
+
+
+def _own_factors(w: Warehouse) -> DataFrame:
     fa = w.fundamentals_as_of.filter(
         (F.col("statement_type") == "Balance_Sheet") & (F.col("line_item") == "totalStockholderEquity")
     )
@@ -545,9 +553,13 @@ def bars_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bulk_quotes_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Bulk-quote rows appended by the streaming daily update."""
-    w = _wh(spark, root)
-    table, _ = loads.bulk_quotes_stream(spark, root, w.dim_asset, w.landed.venues, w.raw_prices)
+    """Bulk-quote rows appended by the streaming daily update.
+
+    The keys of the raw price table are stored first, so that no micro-batch builds it again.
+    """
+    w, store = _wh(spark, root), new_store(spark, "raw-keys")
+    store.overwrite("raw_prices", w.raw_prices.select("asset_id", "date"))
+    table, _ = loads.bulk_quotes_stream(spark, root, w.dim_asset, w.landed.venues, store.read("raw_prices"))
     return table
 
 
@@ -601,16 +613,21 @@ def screen_counts(spark: SparkSession, root: str) -> DataFrame:
     return store.read("screen_counts")
 
 
-def benchmark_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Acceptance criteria of a finished build with their evidence and the verdict."""
-    w = _wh(spark, root)
+def benchmark_audit(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """Acceptance criteria of a finished build with their evidence and the verdict.
+
+    The report in ``store`` also holds how the build's own market, size and value factors
+    correlate with the published ones, and a digest of each source for comparison with a rebuild.
+    """
+    w, store = _wh(spark, root), store or new_store(spark, "validation-report")
     criteria = gates.benchmark_audit(
         gates.integrity_gate(w.raw_prices, w.dim_asset, w.raw_splits, w.raw_dividends, w.panel, w.raw_fx),
         gates.factor_alignment(w.panel, w.factors), pit.vendor_return_check(w.pit, w.clean_prices), w.clean_prices,
         pit.delisting_returns(w.panel, w.landed.delistings), gates.coverage_gate(w.clean_prices, w.landed.venue_calendar),
     )
-    store = new_store(spark, "validation-report")
     store.overwrite("criteria", criteria)
+    store.overwrite("factor_correlations", _own_factors(w))
+    store.overwrite("source_digests", digests.source_digests({name: w.landed.table(name) for name in AUDITED_SOURCES}))
     return gates.with_verdict(store.read("criteria"))
 
 

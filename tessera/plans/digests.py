@@ -8,6 +8,7 @@ once stored, a build can be compared with later ones after its tables are gone.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +43,11 @@ def build_digests(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     return out
 
 
+def source_digests(tables: dict[str, DataFrame]) -> DataFrame:
+    """Row count and digest of each table as a whole; a table without rows has none."""
+    return reduce(DataFrame.unionByName, [part_digests(df, {"source": F.lit(name)}) for name, df in tables.items()])
+
+
 def compared(old: DataFrame, new: DataFrame, keys: Sequence[str] = ("table_name", "exchange_code", "year")) -> DataFrame:
     """One row per part of either build, and whether both hold the same rows there."""
     side = lambda df, s: df.select(*keys, F.col("n_rows").alias(f"rows_{s}"), F.col("digest").alias(f"digest_{s}"))

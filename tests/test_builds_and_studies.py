@@ -10,7 +10,8 @@ import datetime as dt
 import numpy as np
 import pytest
 
-from tessera.plans import builds, fundamentals, screens, studies
+from tessera import jobs
+from tessera.plans import builds, fundamentals, gates, screens, studies
 from tessera.sources.store import new_store
 from tessera.warehouse import Warehouse
 
@@ -96,3 +97,46 @@ def test_second_fundamentals_load_and_log_change_nothing(spark, sf_dir):
     log = builds.ingest_log(w, store).collect()
     assert len({(r.data_type, r.asset_id) for r in log}) == len(log) > 0
     assert all(r.status != "ok" for r in builds.ingest_log(w, store).collect())
+
+
+def test_own_factors_against_published_ones(spark):
+    rng = np.random.default_rng(8)
+    ret, cap = rng.normal(0.01, 0.05, (12, 10)), rng.uniform(1, 100, (12, 10))
+    book = cap * rng.uniform(0.1, 2, (12, 10))
+    rf = 0.002
+    own = []
+    for r, c, b in zip(ret, cap, book):
+        mean = lambda chosen: np.average(r[chosen], weights=c[chosen])
+        small, value = c <= np.median(c), b / c
+        low, high = np.quantile(value, [0.3, 0.7])
+        own.append((mean(c > 0) - rf, mean(small) - mean(~small), mean(value >= high) - mean(value <= low)))
+    # The published market equals the own one, size is its mirror image, and value has noise in it.
+    noisy = np.array(own)[:, 2] + rng.normal(0, 0.03, 12)
+    published = [(m, "US", "FF3", "monthly", name, float(v)) for m, o, n in zip(months(12), own, noisy)
+                 for name, v in (("mkt_rf", o[0]), ("smb", -o[1]), ("hml", n))]
+    published.append((months(1)[0], "Europe", "FF3", "monthly", "mkt_rf", 9.0))
+    ids = [(m, i, f"USX:T{i}:equity") for m in range(12) for i in range(10)]
+    panel = [(a, "USX", months(12)[m], "clean", float(ret[m, i]), float(ret[m, i]), float(ret[m, i] - rf)) for m, i, a in ids]
+    panel.append(("LSE:T:equity", "LSE", months(1)[0], "clean", 5.0, 5.0, 5.0))
+    got = {r.factor_name: r for r in gates.factor_reconstruction(
+        spark.createDataFrame(panel, "asset_id string, exchange_code string, month date, data_quality_flag string, return_local double, return_usd double, excess_return_usd double"),
+        spark.createDataFrame([(a, months(12)[m], float(cap[m, i])) for m, i, a in ids], "asset_id string, month date, mktcap_beg double"),
+        spark.createDataFrame([(a, months(12)[m], float(book[m, i])) for m, i, a in ids], "asset_id string, month date, book_equity double"),
+        spark.createDataFrame(published, "date date, region string, model string, frequency string, factor_name string, value double"),
+    ).collect()}
+    expected = {"mkt_rf": 1.0, "smb": -1.0, "hml": np.corrcoef(np.array(own)[:, 2], noisy)[0, 1]}
+    assert {k: r.corr for k, r in got.items()} == pytest.approx(expected, rel=1e-9)
+    assert {k: (r.n_months, r.passed) for k, r in got.items()} == {k: (12, v >= 0.95) for k, v in expected.items()}
+
+
+def test_audit_stores_its_report(spark, sf_dir):
+    store = new_store(spark, "audit-test")
+    rows = {r.criterion: r for r in jobs.benchmark_audit(spark, sf_dir, store).collect()}
+    assert set(rows) == {"integrity", "anchor", "vendor_returns", "delisting_bias", "coverage", "verdict"}
+    failed = [r for c, r in rows.items() if c != "verdict" and r.passed is False]
+    assert rows["verdict"].n == len(failed) and rows["verdict"].passed == (not failed)
+    assert store.read("criteria").count() == 5
+    assert {r.factor_name for r in store.read("factor_correlations").collect()} <= {"mkt_rf", "smb", "hml"}
+    sources = {r.source: r.n_rows for r in store.read("source_digests").collect()}
+    bars = spark.read.parquet(f"{sf_dir}/bars.parquet")
+    assert sources["bars"] == bars.count() and set(sources) <= set(jobs.AUDITED_SOURCES)
