@@ -40,6 +40,21 @@ def test_trailing_sums_match_direct_frames(spark):
             assert ss == pytest.approx(sum(x * x for x in frame), rel=1e-12, abs=1e-9)
 
 
+def test_trailing_sums_of_any_length(spark):
+    rows = [(k, i, float((i * 7919 + len(k)) % 101)) for k, n in (("a", 300), ("bb", 40)) for i in range(n)]
+    df = add_row_index(spark.createDataFrame(rows, "k string, t int, v double"), "k", "t")
+    sizes = (1, 5, 6, 36, 50, 216, 252)
+    for size in sizes:
+        df = trailing_sums(df, "k", size, {f"s{size}": F.col("v")}, "t")
+    got = {(r.k, r.t): r for r in df.collect()}
+    assert len(got) == len(rows)
+    for k in ("a", "bb"):
+        seq = [v for kk, _, v in rows if kk == k]
+        for i in range(len(seq)):
+            for size in sizes:
+                assert got[k, i][f"s{size}"] == sum(seq[max(0, i - size + 1): i + 1]), (k, i, size)
+
+
 def test_order_stats_match_sorted_list(spark):
     rng = random.Random(3)
     vals = [rng.choice([0.0, 0.0, 0.0, 1.5]) if rng.random() < 0.3 else rng.gauss(0, 1) for _ in range(500)]

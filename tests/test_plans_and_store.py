@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 
+from tessera.plans import risk
 from tessera.sources.store import TableStore
 from tessera.warehouse import Warehouse
 
@@ -28,6 +29,17 @@ def test_daily_jobs_stay_in_the_jvm_and_partition_windows(spark, sf_dir):
             assert m and m.group(1).strip(), f"window without a partition key: {line.strip()[-200:]}"
 
 
+def test_betas_sort_the_rows_once(spark):
+    """Every further sort in the stage would hold all rows of a task once more."""
+    clean = spark.createDataFrame([], "asset_id string, date date, adjusted_close double, daily_return double")
+    venues = spark.createDataFrame([], "exchange_code string, beta_region string")
+    market = spark.createDataFrame([], "region string, date date, rf double, r3_mkt double, sigma_m double")
+    # Empty local tables would be optimized away; those of an RDD stay in the plan.
+    clean, venues, market = (spark.createDataFrame(df.rdd, df.schema) for df in (clean, venues, market))
+    plan = _plan(risk.daily_betas(clean, venues, market))
+    assert len(re.findall(r"\bSort \[asset_id", plan)) == 1
+
+
 def test_scan_prunes_columns_and_pushes_filters(spark, sf_dir):
     plan = _plan(Warehouse(spark, sf_dir, materialize=False).raw_prices)
     scan = next(line for line in plan.splitlines() if "FileScan parquet" in line and "bars.parquet" in line)
